@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from metricwatch import METRICS
 from metricwatch.functions.metrics import is_known_metric
+from metricwatch.functions.time import utc_text
 from metricwatch.functions.text import comma_fields, is_number, lenient_number, plain_decimal, strip_blanks
 
 # Substrings that tag an archive file with a metric, tested case-sensitively in
@@ -104,12 +105,12 @@ def format_metric_lines(df: DataFrame, type_col: str = "type", value_col: str =
 
 def format_timed_lines(df: DataFrame, type_col: str = "type", ts_col: str = "ts", value_col: str = "value",
                        out_col: str = "line") -> DataFrame:
-    """Render ``type,yyyy-MM-dd HH:mm:ss,value`` in the session time zone (UTC).
+    """Render ``type,yyyy-MM-dd HH:mm:ss,value`` with the time in UTC.
 
     The value is printed in plain decimal with the fewest digits that read
     back to the same double; NULL fields render empty.
     """
-    ts = F.coalesce(F.date_format(F.col(ts_col), "yyyy-MM-dd HH:mm:ss"), F.lit(""))
+    ts = F.coalesce(utc_text(F.col(ts_col)), F.lit(""))
     value = F.coalesce(plain_decimal(F.col(value_col)), F.lit(""))
     return df.withColumn(out_col, F.concat(F.coalesce(F.col(type_col), F.lit("")), F.lit(","), ts,
                                            F.lit(","), value))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch import METRICS
+from metricwatch.functions.time import utc_instant
 from metricwatch.operators.clustering import CentroidModel, flag_anomalies
 from metricwatch.operators.features import window_feature_rows
 from metricwatch.sources.tables import read_table
@@ -33,7 +34,7 @@ def events_as_readings(events: DataFrame) -> DataFrame:
         cond = F.col("event_type") == event_type
         mapping = F.when(cond, F.lit(metric)) if mapping is None else mapping.when(cond, F.lit(metric))
     return (events.where(F.col("event_type").isin(*EVENT_METRICS))
-            .select(mapping.alias("type"), F.col("ts").cast("timestamp").alias("ts"), F.col("value")))
+            .select(mapping.alias("type"), utc_instant(F.col("ts")).alias("ts"), F.col("value")))
 
 
 def events_hourly_verdicts(spark: SparkSession, data_dir: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch import METRICS
-from metricwatch.functions.metrics import is_known_metric
+from metricwatch.functions.time import floor_time, utc_day
 from metricwatch.operators import features, quality, records
 from metricwatch.operators.clustering import CentroidModel, flag_anomalies
 from metricwatch.plans.model_jobs import catalog_model
@@ -149,7 +149,7 @@ def flag_anomalies_daily(spark: SparkSession, data_dir: str, model_id: int = DAI
     """Per-host daily means scored against a catalog model, features bound by name."""
     model = catalog_model(spark, data_dir, model_id)
     kept = _readings(spark, data_dir).where(F.col("ts").isNotNull())
-    rows = features.feature_rows(kept, ["host", F.to_date("ts").alias("day")])
+    rows = features.feature_rows(kept, ["host", utc_day(F.col("ts")).alias("day")])
     return flag_anomalies(rows, model).select("host", "day", *METRICS, "cluster", "distance", "status", "missing")
 
 
@@ -167,7 +167,7 @@ def arrival_watermarks(readings: DataFrame, delay_seconds: int = WATERMARK_SECON
     the delay; the first batch has none.  One small row per arrival hour.
     """
     from pyspark.sql import Window
-    per_batch = (readings.groupBy(F.date_trunc("hour", "arrived_at").alias("batch"))
+    per_batch = (readings.groupBy(floor_time(F.col("arrived_at"), 3600).alias("batch"))
                  .agg(F.max("ts").alias("max_ts")))
     # One row per arrival hour: a single ordered window over it is cheap.
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
@@ -184,7 +184,7 @@ def late_readings(spark: SparkSession, data_dir: str, delay_seconds: int = WATER
     readings = _readings(spark, data_dir)
     marks = arrival_watermarks(readings, delay_seconds)
     kept = (records.filter_known_metrics(readings).where(F.col("ts").isNotNull())
-            .withColumn("batch", F.date_trunc("hour", "arrived_at")))
+            .withColumn("batch", floor_time(F.col("arrived_at"), 3600)))
     return (kept.join(F.broadcast(marks), "batch")
             .where(F.col("ts") < F.col("watermark"))
             .select("reading_id", "host", "type", "ts", "arrived_at", "watermark"))

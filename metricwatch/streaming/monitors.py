@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricwatch import METRICS
 from metricwatch.functions.metrics import is_known_metric, metric_columns
+from metricwatch.functions.time import floor_time
 from metricwatch.operators.clustering import CentroidModel, flag_anomalies
 from metricwatch.operators.features import event_window
 from metricwatch.operators.records import filter_known_metrics, invalid_lines, parse_metric_lines
@@ -45,7 +46,7 @@ def _start(df: DataFrame, sink: BatchSink, checkpoint: str, trigger: dict | None
 
 def slot_start(col: str, seconds: int):
     """``col`` rounded down to a multiple of ``seconds`` since the epoch."""
-    return F.timestamp_seconds(F.floor(F.unix_micros(F.col(col)) / F.lit(1_000_000 * seconds)) * F.lit(seconds))
+    return floor_time(F.col(col), seconds)
 
 
 def batch_verdicts(lines: DataFrame, model: CentroidModel, seconds: int = 3, keys: Sequence[str] = ("host",),
@@ -76,10 +77,7 @@ def monitor_batches(lines: DataFrame, model: CentroidModel, verdict_path: str, c
     batch's lines are grouped by their arrival slot and key.  Malformed lines
     are written to ``quarantine_path`` per batch.
     """
-    side = {}
-    if quarantine_path:
-        side[quarantine_path] = lambda b: invalid_lines(b).select(
-            *[c for c in ("line_id", "host", "feed", "file_name", "line", "reason") if c in b.columns or c == "reason"])
+    side = {quarantine_path: invalid_lines} if quarantine_path else {}
     sink = BatchSink(verdict_path, lambda b: batch_verdicts(b, model, seconds, keys, time_col), on_alert, side)
     return _start(lines, sink, checkpoint, trigger or {"processingTime": f"{seconds} seconds"}, "append")
 
@@ -119,9 +117,23 @@ def running_means(readings: DataFrame, out_path: str, checkpoint: str, keys: Seq
     return _start(rows, BatchSink(out_path), checkpoint, trigger, "complete")
 
 
+def current_watermark_filtering(spark) -> None:
+    """Drop late rows by the current batch's watermark, not the previous batch's.
+
+    Spark 3.4+ filters late rows with the watermark of the batch before when
+    several stateful operators may be chained; a monitor has one, and the
+    current watermark is the documented semantics: a row skips every window
+    that ends at or before the watermark of the batch it arrives in.  The
+    setting applies to the whole session and must stay the same on restart.
+    """
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+
+
 def _windowed(readings: DataFrame, length: str, slide: str | None, watermark: str | None):
     # The watermark follows the largest time of every row the stream delivers, so it is
     # set before any filtering.
+    if watermark:
+        current_watermark_filtering(readings.sparkSession)
     source = readings.withWatermark("ts", watermark) if watermark else readings
     return source.where(F.col("ts").isNotNull()), event_window("ts", length, slide).alias("w")
 
@@ -136,7 +148,7 @@ def window_means_live(readings: DataFrame, out_path: str, checkpoint: str, lengt
     rows = (kept.groupBy(*keys, "type", w).agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n"))
             .select(*keys, "type", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "mean", "n"))
-    return _start(rows, BatchSink(out_path), checkpoint, trigger, "append")
+    return copy_stream(rows, out_path, checkpoint, trigger)
 
 
 def monitor_windows_live(readings: DataFrame, model: CentroidModel, verdict_path: str, checkpoint: str,
@@ -149,6 +161,10 @@ def monitor_windows_live(readings: DataFrame, model: CentroidModel, verdict_path
     kept = kept.where(is_known_metric(F.col("type"), metrics))
     rows = (kept.groupBy(*keys, w).agg(*metric_columns("type", "value", metrics))
             .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *metrics))
+    if on_alert is None:
+        # Scoring is stateless after the aggregate, so without a hook the verdicts go
+        # straight to the exactly-once file sink, with no Python round trip per batch.
+        return copy_stream(flag_anomalies(rows, model, metrics), verdict_path, checkpoint, trigger)
     sink = BatchSink(verdict_path, lambda b: flag_anomalies(b, model, metrics), on_alert)
     return _start(rows, sink, checkpoint, trigger, "append")
 
