@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.operators import records, series
+from metricwatch.plans.reference_sql import series_sql
 from metricwatch.session import fresh_dir
 from metricwatch.sources.feeds import read_feed_folders, write_feed_folders
 from metricwatch.sources.tables import read_table
@@ -135,3 +136,72 @@ def write_metric_feeds(spark: SparkSession, data_dir: str, out_root: str | None
     rows = format_metric_lines(spark, data_dir).select(F.col("type").alias("feed"), "pos", "line", "host")
     write_feed_folders(rows, root, folder_cols=("feed",), order_col=None)
     return read_feed_folders(spark, root).select("feed", "line")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+_CSV_VALUE = r"""
+  CASE WHEN len(string_split(line, ',')) < 2 THEN NULL
+       ELSE nullif(regexp_replace(regexp_replace(string_split(line, ',')[2], '^[ \t]+|[ \t]+$', '', 'g'),
+                                  '^"(.*)"$', '\1'), '') END"""
+
+SCAN_METRIC_ARCHIVE_SQL = f"""
+SELECT file_path, line_no, {_CSV_VALUE} AS raw_value
+FROM archive_lines
+WHERE len(string_split(file_path, '/')) = 2 AND split_part(file_path, '/', 2) LIKE '%.csv'
+  AND NOT starts_with(split_part(file_path, '/', 2), '_') AND NOT starts_with(split_part(file_path, '/', 2), '.')
+  AND line_no > 0 AND NOT regexp_full_match(line, '[\\x00-\\x20]*')"""
+
+_TAGS = """
+  list_filter([CASE WHEN contains({t}, 'cpu') THEN 'cpu' END, CASE WHEN contains({t}, 'disk') THEN 'disk' END,
+               CASE WHEN contains({t}, 'network') THEN 'net' END], lambda x: x IS NOT NULL)"""
+
+CLASSIFY_BY_PATH_SQL = f"""
+SELECT file_path, line_no, unnest({_TAGS.format(t="split_part(file_path, '/', -1)")}) AS type, raw_value
+FROM ({SCAN_METRIC_ARCHIVE_SQL})"""
+
+CLASSIFY_BY_FULL_PATH_SQL = f"""
+SELECT file_path, line_no, unnest({_TAGS.format(t="file_path")}) AS type, raw_value
+FROM ({SCAN_METRIC_ARCHIVE_SQL})"""
+
+EXTRACT_VALUE_FIELD_SQL = r"""
+SELECT line_id, CASE WHEN len(string_split(line, ',')) >= 2
+                     THEN regexp_replace(string_split(line, ',')[2], '^[ \t]+|[ \t]+$', '', 'g') END AS raw_value
+FROM archive_lines"""
+
+SCAN_SERIES_SQL = series_sql()
+
+SERIES_LENGTHS_SQL = f"""
+SELECT host, type, count(*) AS n, max(count(*)) OVER (PARTITION BY host) AS max_n
+FROM ({SCAN_SERIES_SQL}) GROUP BY host, type"""
+
+
+def _aligned_sql(fill: str, only_full: bool = False) -> str:
+    cols = ", ".join(
+        f"CASE WHEN bool_or(type = '{m}') THEN max(raw_value) FILTER (type = '{m}') ELSE {fill} END AS {m}"
+        for m in ("cpu", "disk", "net"))
+    having = "HAVING bool_or(type = 'cpu') AND bool_or(type = 'disk') AND bool_or(type = 'net')" if only_full else ""
+    return f"SELECT host, pos, {cols} FROM ({SCAN_SERIES_SQL}) GROUP BY host, pos {having}"
+
+
+ALIGN_AND_PAD_SQL = _aligned_sql("'0'")
+ALIGN_AND_PAD_NULLS_SQL = _aligned_sql("NULL")
+ZIP_BY_POSITION_SQL = _aligned_sql("NULL", only_full=True)
+
+TO_LONG_SQL = f"""
+SELECT host, pos, type, value FROM ({ALIGN_AND_PAD_SQL})
+UNPIVOT INCLUDE NULLS (value FOR type IN (cpu, disk, net))"""
+
+FORMAT_METRIC_LINES_SQL = f"SELECT host, pos, type, type || ',' || coalesce(value, '') AS line FROM ({TO_LONG_SQL})"
+
+PROFILE_ARCHIVE_SQL = f"""
+WITH files AS (
+  SELECT file_path, {_TAGS.format(t="split_part(file_path, '/', -1)")} AS tags FROM archive_files
+  WHERE len(string_split(file_path, '/')) = 2 AND split_part(file_path, '/', 2) LIKE '%.csv'
+    AND NOT starts_with(split_part(file_path, '/', 2), '_') AND NOT starts_with(split_part(file_path, '/', 2), '.')),
+recs AS (SELECT type, count(*) AS n FROM ({CLASSIFY_BY_PATH_SQL}) GROUP BY type),
+m(type) AS (VALUES ('cpu'), ('disk'), ('net'))
+SELECT m.type, (SELECT count(*) FROM files WHERE list_contains(tags, m.type)) AS n_files,
+       coalesce((SELECT n FROM recs WHERE recs.type = m.type), 0) AS n_records,
+       (SELECT count(*) FROM files) AS total_files
+FROM m"""

@@ -44,3 +44,27 @@ def events_hourly_verdicts(spark: SparkSession, data_dir: str,
     rows = window_feature_rows(readings, "1 hour", keys=())
     return flag_anomalies(rows, model).select("window_start", "window_end", *METRICS, "cluster", "distance",
                                               "status", "missing")
+
+
+# Reference SQL (DuckDB): hourly means of the mapped events scored against the fixed model.
+EVENTS_HOURLY_VERDICTS_SQL = """
+WITH r AS (
+  SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start,
+         to_timestamp(floor(epoch(ts) / 3600) * 3600) + INTERVAL 1 HOUR AS window_end,
+         avg(value) FILTER (event_type = 'click') AS cpu,
+         avg(value) FILTER (event_type = 'view') AS disk,
+         avg(value) FILTER (event_type = 'purchase') AS net
+  FROM events WHERE event_type IN ('click', 'view', 'purchase') AND ts IS NOT NULL GROUP BY 1, 2),
+c(cluster, c_cpu, c_disk, c_net) AS (
+  VALUES (0, 40.0, 40.0, 40.0), (1, 130.0, 45.0, 45.0), (2, 45.0, 130.0, 45.0), (3, 45.0, 45.0, 130.0)),
+b AS (
+  SELECT window_start, arg_min(c.cluster, struct_pack(d := (cpu - c_cpu) ^ 2 + (disk - c_disk) ^ 2
+         + (net - c_net) ^ 2, l := c.cluster)) AS cluster,
+         sqrt(min((cpu - c_cpu) ^ 2 + (disk - c_disk) ^ 2 + (net - c_net) ^ 2)) AS distance
+  FROM r, c WHERE cpu IS NOT NULL AND disk IS NOT NULL AND net IS NOT NULL GROUP BY window_start)
+SELECT r.window_start, r.window_end, r.cpu, r.disk, r.net, b.cluster, b.distance,
+       CASE WHEN b.cluster IS NULL THEN 'incomplete' WHEN b.cluster <> 0 THEN 'anomaly' ELSE 'normal' END AS status,
+       list_filter(['cpu', 'disk', 'net'], lambda x: (CASE x WHEN 'cpu' THEN r.cpu WHEN 'disk' THEN r.disk
+                   ELSE r.net END) IS NULL) AS missing
+FROM r LEFT JOIN b USING (window_start)
+"""

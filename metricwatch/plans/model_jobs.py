@@ -15,6 +15,7 @@ from metricwatch import METRICS
 from metricwatch.operators import clustering
 from metricwatch.operators.clustering import CentroidModel, model_from_catalog, nearest_centre
 from metricwatch.operators.kmeans import fit_kmeans as fit
+from metricwatch.plans.reference_sql import NORMALS, point_scores_sql
 from metricwatch.session import fresh_dir
 from metricwatch.sources.models import load_model as load_saved
 from metricwatch.sources.models import save_model as save_saved
@@ -183,3 +184,40 @@ def load_model(spark: SparkSession, data_dir: str, model_id: int = NET_FIRST_MOD
 def load_saved_model(spark: SparkSession, path: str) -> CentroidModel:
     """Load a model saved by ``train_baseline`` or ``save_model``."""
     return load_saved(spark, path)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+ASSIGN_CLUSTER_SQL = f"SELECT point_id, cluster FROM ({point_scores_sql(SCORING_MODEL)})"
+
+CENTROID_DISTANCE_SQL = f"SELECT point_id, cluster, distance FROM ({point_scores_sql(SCORING_MODEL)})"
+
+CLUSTERING_COST_SQL = f"""
+SELECT sum(distance) AS sum_distance, sum(squared) AS sum_squared_distance
+FROM ({point_scores_sql(SCORING_MODEL)})"""
+
+CLUSTER_SIZES_SQL = f"SELECT cluster, count(*) AS size FROM ({point_scores_sql(SCORING_MODEL)}) GROUP BY cluster"
+
+NORMAL_CLUSTER_SQL = f"""
+SELECT n.model_id, n.normal, ce.size
+FROM ({NORMALS}) n LEFT JOIN centroids ce ON ce.model_id = n.model_id AND ce.cluster = n.normal"""
+
+SCORE_TRAINING_POINTS_SQL = f"""
+SELECT p.point_id, p.cluster, p.distance,
+       CASE WHEN p.cluster <> (SELECT normal FROM ({NORMALS}) WHERE model_id = {SCORING_MODEL})
+            THEN 'anomaly' ELSE 'normal' END AS status
+FROM ({point_scores_sql(SCORING_MODEL)}) p"""
+
+MODEL_CATALOG_SQL = f"""
+SELECT m.model_id, m.name, m.k, n.n_centers, m.features, n.normal,
+       CASE WHEN m.normal_label IS NOT NULL THEN 'hand' ELSE 'largest' END AS normal_source
+FROM models m JOIN ({NORMALS}) n USING (model_id)"""
+
+SCAN_FEATURE_TABLE_SQL = "SELECT point_id, cpu, disk, net FROM training_points"
+
+LOAD_MODEL_SQL = f"""
+SELECT ce.cluster, ce.center[list_position(m.features, 'cpu')] AS cpu,
+       ce.center[list_position(m.features, 'disk')] AS disk, ce.center[list_position(m.features, 'net')] AS net,
+       ce.size, ce.cluster = n.normal AS is_normal
+FROM centroids ce JOIN models m USING (model_id) JOIN ({NORMALS}) n USING (model_id)
+WHERE model_id = {NET_FIRST_MODEL}"""

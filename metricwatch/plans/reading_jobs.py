@@ -16,6 +16,7 @@ from metricwatch.functions.time import floor_time, utc_day
 from metricwatch.operators import features, quality, records
 from metricwatch.operators.clustering import CentroidModel, flag_anomalies
 from metricwatch.plans.model_jobs import catalog_model
+from metricwatch.plans.reference_sql import HOUR, KNOWN, NUMBER_REGEX, hourly_feature_rows_sql, strip, verdicts_sql
 from metricwatch.session import fresh_dir
 from metricwatch.sources.feeds import read_feed_folders, write_feed_folders
 from metricwatch.sources.tables import read_table
@@ -188,3 +189,115 @@ def late_readings(spark: SparkSession, data_dir: str, delay_seconds: int = WATER
     return (kept.join(F.broadcast(marks), "batch")
             .where(F.col("ts") < F.col("watermark"))
             .select("reading_id", "host", "type", "ts", "arrived_at", "watermark"))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+
+
+FILTER_KNOWN_METRICS_SQL = f"SELECT * FROM readings WHERE {KNOWN}"
+
+MEAN_BY_METRIC_SQL = """
+SELECT host, type, avg(value) AS mean, count(value) AS n
+FROM readings WHERE type IS NOT NULL GROUP BY host, type"""
+
+MEAN_OF_MEANS_SQL = f"""
+SELECT type, avg(mean) AS mean, count(mean) AS n_hosts
+FROM ({MEAN_BY_METRIC_SQL}) WHERE {KNOWN} GROUP BY type"""
+
+TUMBLING_MEANS_HOURLY_SQL = f"""
+SELECT host, type, {HOUR} AS window_start, {HOUR} + INTERVAL 1 HOUR AS window_end,
+       avg(value) AS mean, count(*) AS n
+FROM readings WHERE {KNOWN} AND ts IS NOT NULL GROUP BY host, type, {HOUR}"""
+
+SLIDING_MEANS_SQL = f"""
+WITH w AS (
+  SELECT host, type, value,
+         to_timestamp(floor(epoch(ts)) - s) AS window_start
+  FROM readings, range(0, 3) AS t(s)
+  WHERE {KNOWN} AND ts IS NOT NULL)
+SELECT host, type, window_start, window_start + INTERVAL 3 SECOND AS window_end, avg(value) AS mean,
+       count(*) AS n
+FROM w GROUP BY host, type, window_start"""
+
+TO_FEATURE_ROW_SQL = f"SELECT host, window_start, cpu, disk, net FROM ({hourly_feature_rows_sql()})"
+
+CHECK_COMPLETENESS_SQL = f"""
+SELECT host, window_start,
+       list_filter(['cpu', 'disk', 'net'], lambda x: NOT coalesce(isfinite(CASE x WHEN 'cpu' THEN cpu
+                   WHEN 'disk' THEN disk ELSE net END), false)) AS missing,
+       coalesce(isfinite(cpu), false) AND coalesce(isfinite(disk), false) AND coalesce(isfinite(net), false)
+         AS complete
+FROM ({hourly_feature_rows_sql()})"""
+
+MONITOR_WINDOWS_HOURLY_SQL = verdicts_sql(hourly_feature_rows_sql(), ["host", "window_start", "window_end"],
+                                          HOURLY_MODEL)
+
+ANOMALY_HOURS_BY_HOST_SQL = f"""
+SELECT host, count(*) AS n_windows, count(*) FILTER (status = 'normal') AS n_normal,
+       count(*) FILTER (status = 'anomaly') AS n_anomaly, count(*) FILTER (status = 'incomplete') AS n_incomplete,
+       min(window_start) FILTER (status = 'anomaly') AS first_anomaly
+FROM ({MONITOR_WINDOWS_HOURLY_SQL}) GROUP BY host"""
+
+_DAILY_ROWS = f"""
+SELECT host, CAST(to_timestamp(floor(epoch(ts) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+       avg(CASE WHEN type = 'cpu' THEN value END) AS cpu,
+       avg(CASE WHEN type = 'disk' THEN value END) AS disk,
+       avg(CASE WHEN type = 'net' THEN value END) AS net
+FROM readings WHERE {KNOWN} AND ts IS NOT NULL GROUP BY 1, 2"""
+
+FLAG_ANOMALIES_DAILY_SQL = verdicts_sql(_DAILY_ROWS, ["host", "day"], DAILY_MODEL)
+
+_SLIDING_ROWS = f"""
+SELECT host, window_start, window_start + INTERVAL 3 SECOND AS window_end,
+       avg(CASE WHEN type = 'cpu' THEN value END) AS cpu,
+       avg(CASE WHEN type = 'disk' THEN value END) AS disk,
+       avg(CASE WHEN type = 'net' THEN value END) AS net
+FROM (SELECT host, type, value, to_timestamp(floor(epoch(ts)) - s) AS window_start
+      FROM readings, range(0, 3) AS t(s) WHERE {KNOWN} AND ts IS NOT NULL)
+GROUP BY host, window_start"""
+
+MONITOR_WINDOWS_SQL = verdicts_sql(_SLIDING_ROWS, ["host", "window_start", "window_end"], SCORING_MODEL)
+
+READINGS_QUALITY_REPORT_SQL = f"""
+SELECT host, count(*) AS n_rows,
+       count(*) FILTER (type IS NULL OR NOT ({KNOWN})) AS n_unknown_type,
+       count(*) FILTER (ts IS NULL) AS n_null_ts,
+       count(*) FILTER (value IS NULL) AS n_null_value,
+       count(*) FILTER (value IS NOT NULL AND NOT isfinite(value)) AS n_nonfinite,
+       count(*) - count(DISTINCT reading_id) AS n_repeated,
+       count(*) FILTER (ts IS NOT NULL AND arrived_at > ts + INTERVAL 10 MINUTE) AS n_late
+FROM readings GROUP BY host"""
+
+LATE_READINGS_SQL = f"""
+WITH b AS (
+  SELECT floor(epoch(arrived_at) / 3600) AS batch, max(ts) AS max_ts FROM readings GROUP BY 1),
+w AS (
+  SELECT batch, max(max_ts) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         - INTERVAL 10 MINUTE AS watermark
+  FROM b)
+SELECT r.reading_id, r.host, r.type, r.ts, r.arrived_at, w.watermark
+FROM readings r JOIN w ON floor(epoch(r.arrived_at) / 3600) = w.batch
+WHERE r.{KNOWN} AND r.ts IS NOT NULL AND r.ts < w.watermark"""
+
+_PARTS = "string_split(line, ',')"
+
+PARSE_METRIC_LINES_SQL = f"""
+SELECT line_id, host, arrived_at, {_PARTS}[1] AS type,
+       CASE WHEN regexp_full_match({strip(_PARTS + '[2]')}, '{NUMBER_REGEX}')
+            THEN CAST({strip(_PARTS + '[2]')} AS DOUBLE) ELSE 0.0 END AS value
+FROM feed_lines WHERE len({_PARTS}) = 2"""
+
+INVALID_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT line_id, feed, file_name, line,
+         CASE WHEN len({_PARTS}) <> 2 THEN 'bad_arity'
+              WHEN NOT regexp_full_match({strip(_PARTS + '[2]')}, '{NUMBER_REGEX}') THEN 'bad_value' END AS reason
+  FROM feed_lines) WHERE reason IS NOT NULL"""
+
+FEED_QUALITY_REPORT_SQL = f"""
+SELECT feed, count(*) AS n_lines,
+       count(*) FILTER (len({_PARTS}) <> 2) AS n_bad_arity,
+       count(*) FILTER (len({_PARTS}) = 2 AND NOT regexp_full_match({strip(_PARTS + '[2]')}, '{NUMBER_REGEX}'))
+         AS n_bad_value,
+       count(*) FILTER (len({_PARTS}) = 2 AND {_PARTS}[1] NOT IN ('cpu', 'disk', 'net')) AS n_unknown_tag
+FROM feed_lines GROUP BY feed"""
