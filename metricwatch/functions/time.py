@@ -22,7 +22,7 @@ def utc_day(col: Column) -> Column:
 
 def utc_text(col: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Render a timestamp's UTC wall clock."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), col.cast("timestamp_ntz")), pattern)
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), col.cast("timestamp_ntz")), pattern)
 
 
 def utc_instant(naive: Column) -> Column:

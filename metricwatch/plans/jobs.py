@@ -61,7 +61,7 @@ def monitor_feed_batches(spark: SparkSession, feed_root: str, model_path: str, v
     """Per-batch monitor on untimed feed folders ``<root>/host=<h>/feed=<f>/``, one batch every ``seconds``."""
     model = load_model(spark, model_path)
     lines = stream_text_lines(spark, feed_root)
-    sink_lines = lines.drop("scan_id", "file_block_start", "file_path")
+    sink_lines = lines.drop("file_block_start", "file_path")
     return monitors.monitor_batches(sink_lines, model, verdict_path, checkpoint, seconds=seconds,
                                     quarantine_path=quarantine_path, on_alert=on_alert)
 

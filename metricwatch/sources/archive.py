@@ -15,11 +15,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def _root_path(spark: SparkSession, path: str) -> str:
+    """The path component of ``path`` once qualified, without scheme or authority."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toUri().toString()).rstrip("/")
+    return str(fs.makeQualified(hpath).toUri().getPath()).rstrip("/")
+
+
+def _relative(spark: SparkSession, col: str, root: str):
+    """``col`` (a file URI) relative to ``root``, whatever form the scheme and authority take."""
+    prefix = _root_path(spark, root) + "/"
+    path = F.regexp_extract(F.col(col), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?(/.*)$", 1)
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(F.col(col))
 
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +36,6 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     ``file_path`` is relative to ``root``.  Empty lines are kept; Spark's
     listing skips names starting with ``_`` or ``.``.
     """
-    prefix = _qualified(spark, root) + "/"
     raw = (spark.read.option("recursiveFileLookup", "true").text(root)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("__path"),
@@ -39,19 +46,30 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     before = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     lines = raw.join(splits.select("__path", "__block", "__first", "__offset"), ["__path", "__block"])
-    rel = F.when(F.col("__path").startswith(prefix), F.substring(F.col("__path"), len(prefix) + 1, 1 << 20)) \
-        .otherwise(F.col("__path"))
-    return lines.select(rel.alias("file_path"),
+    return lines.select(_relative(spark, "__path", root).alias("file_path"),
                         (F.col("__id") - F.col("__first") + F.col("__offset")).cast("int").alias("line_no"),
                         "line")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Listing of every file under ``root``: ``(file_path, size_bytes, modified_at)``; contents are not read."""
-    prefix = _qualified(spark, root) + "/"
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-               .select("path", "length", "modificationTime"))
-    rel = F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 20)) \
-        .otherwise(F.col("path"))
-    return listing.select(rel.alias("file_path"), F.col("length").alias("size_bytes"),
-                          F.col("modificationTime").alias("modified_at"))
+    """Listing of every file under ``root``: ``(file_path, size_bytes, modified_at)``; contents are not read.
+
+    Listed through the Hadoop file system, as Spark lists its own inputs, so
+    zero-byte and ``_``-prefixed files appear too (a scan would skip them).
+    One small row per file.
+    """
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = _root_path(spark, root) + "/"
+    rows = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        path = str(status.getPath().toUri().getPath())
+        rel = path[len(prefix):] if path.startswith(prefix) else path
+        stamp = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+        rows.append((rel, int(status.getLen()), stamp))
+    return spark.createDataFrame(rows, "file_path string, size_bytes bigint, modified_at timestamp")

@@ -34,8 +34,9 @@ def stream_text_lines(spark: SparkSession, root: str, max_files_per_trigger: int
                       options: dict | None = None) -> DataFrame:
     """Untimed feed: every line of every newly landed file, in arrival order.
 
-    Columns ``host, feed, file_name, arrived_at, line``.  Line positions are
-    numbered per micro-batch by ``number_lines``.
+    Columns ``host, feed, file_name, arrived_at, file_path, file_block_start,
+    line``.  Line positions are numbered per micro-batch by ``number_lines``
+    (a streaming plan cannot number rows itself).
     """
     schema = T.StructType([T.StructField("value", T.StringType()), *_PARTS])
     df = _stream(spark, max_files_per_trigger, options).schema(schema).text(root)
@@ -43,18 +44,24 @@ def stream_text_lines(spark: SparkSession, root: str, max_files_per_trigger: int
                      F.col("_metadata.file_modification_time").alias("arrived_at"),
                      F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_block_start").alias("file_block_start"),
-                     F.monotonically_increasing_id().alias("scan_id"),
                      F.col("value").alias("line"))
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
     """Add each line's zero-based ``line_no`` within its file to one micro-batch of ``stream_text_lines``.
 
-    A landed file is read whole within one micro-batch, split by split, and the
-    scan id counts lines consecutively within a task, so a line's position is
-    its id minus its split's first id plus the lines of earlier splits.
+    A landed file is read whole within one micro-batch, split by split, and
+    ``monotonically_increasing_id`` taken directly on the batch's scan counts
+    lines consecutively within a task, so a line's position is its id minus
+    its split's first id plus the lines of earlier splits.  The numbered
+    batch is persisted so the per-split aggregate and the lines see the same
+    ids; a lost block is recomputed from the same splits with the same ids.
     """
+    from pyspark import StorageLevel
     from pyspark.sql import Window
+    if "scan_id" not in batch.columns:
+        batch = batch.withColumn("scan_id", F.monotonically_increasing_id())
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     splits = batch.groupBy("file_path", "file_block_start").agg(F.min("scan_id").alias("__first"),
                                                                 F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
