@@ -20,11 +20,22 @@ def utc_day(col: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(86400)).cast("int"))
 
 
-def utc_text(col: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render a timestamp's UTC wall clock."""
+def utc_text(col: Column, pattern: str = "yyyy-MM-dd HH:mm:ss", session_zone: str | None = None) -> Column:
+    """Render a timestamp's UTC wall clock.
+
+    When the caller knows the session zone is UTC, the plain ``date_format``
+    is used; otherwise the wall clock is converted to UTC first.
+    """
+    if session_zone in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+        return F.date_format(col, pattern)
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), col.cast("timestamp_ntz")), pattern)
 
 
 def utc_instant(naive: Column) -> Column:
-    """Read a zone-less timestamp as UTC."""
-    return F.to_utc_timestamp(naive.cast("timestamp"), F.current_timezone())
+    """Read a zone-less timestamp as UTC.
+
+    The instant is rebuilt from the wall-clock fields in UTC, so no session
+    zone or daylight-saving gap takes part.
+    """
+    return F.make_timestamp(F.year(naive), F.month(naive), F.dayofmonth(naive), F.hour(naive), F.minute(naive),
+                            F.date_part(F.lit("SECOND"), naive), F.lit("UTC"))

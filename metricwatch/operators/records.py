@@ -110,7 +110,8 @@ def format_timed_lines(df: DataFrame, type_col: str = "type", ts_col: str = "ts"
     The value is printed in plain decimal with the fewest digits that read
     back to the same double; NULL fields render empty.
     """
-    ts = F.coalesce(utc_text(F.col(ts_col)), F.lit(""))
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone", None)
+    ts = F.coalesce(utc_text(F.col(ts_col), session_zone=zone), F.lit(""))
     value = F.coalesce(plain_decimal(F.col(value_col)), F.lit(""))
     return df.withColumn(out_col, F.concat(F.coalesce(F.col(type_col), F.lit("")), F.lit(","), ts,
                                            F.lit(","), value))

@@ -111,11 +111,16 @@ def build_training_set(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE,
         report["profile"] = [r.asDict() for r in profile.collect()]
     sample = series.sample_exact(series.archive_candidates(lines), n, seed)
     rows = series.training_rows(sample).select("pos", "cpu", "disk", "net")
+    # Land the draws once as a table in the shared folder; the text file and the
+    # returned rows are both read from it, so the sample is computed once.
+    landed = fresh_dir(spark, "training-draws")
+    rows.write.parquet(landed)
+    drawn = spark.read.parquet(landed)
     path = out_path or fresh_dir(spark, "training-set")
-    write_text_rows(rows.orderBy("pos"), path)
+    write_text_rows(drawn.orderBy("pos"), path)
     if report is not None:
         report["path"] = path
-    return rows
+    return drawn
 
 
 def export_metric_feeds(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
