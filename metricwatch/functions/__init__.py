@@ -8,7 +8,7 @@ from metricwatch.functions.text import (
     plain_decimal,
     strip_blanks,
 )
-from metricwatch.functions.metrics import is_finite, is_known_metric, metric_columns
+from metricwatch.functions.metrics import is_finite, is_known_metric, is_unknown_metric, metric_columns
 
 __all__ = [
     "NUMBER_PATTERN",
@@ -19,5 +19,6 @@ __all__ = [
     "strip_blanks",
     "is_finite",
     "is_known_metric",
+    "is_unknown_metric",
     "metric_columns",
 ]

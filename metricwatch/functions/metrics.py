@@ -11,8 +11,17 @@ from metricwatch import METRICS
 
 
 def is_known_metric(col: Column, metrics: Sequence[str] = METRICS) -> Column:
-    """Exact tag match: case, spaces and no-break spaces count; NULL is not known."""
-    return F.coalesce(col.isin(*metrics), F.lit(False))
+    """Exact tag match for filters: case, spaces and no-break spaces count.
+
+    A NULL tag gives NULL, which a filter drops; kept as a plain ``IN`` so it
+    is pushed into the Parquet scan.
+    """
+    return col.isin(*metrics)
+
+
+def is_unknown_metric(col: Column, metrics: Sequence[str] = METRICS) -> Column:
+    """True for any tag that is not exactly one of ``metrics``, NULL included."""
+    return ~F.coalesce(col.isin(*metrics), F.lit(False))
 
 
 def is_finite(col: Column) -> Column:

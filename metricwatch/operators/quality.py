@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch import METRICS
-from metricwatch.functions.metrics import is_known_metric
+from metricwatch.functions.metrics import is_unknown_metric
 
 LATE_AFTER_SECONDS = 600
 
@@ -26,7 +26,7 @@ def readings_quality_report(readings: DataFrame, metrics: Sequence[str] = METRIC
         F.col("arrived_at") > F.col("ts") + F.expr(f"INTERVAL {int(late_after_seconds)} SECONDS"))
     return (readings.groupBy("host")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count(F.when(~is_known_metric(F.col("type"), metrics), 1)).alias("n_unknown_type"),
+                 F.count(F.when(is_unknown_metric(F.col("type"), metrics), 1)).alias("n_unknown_type"),
                  F.count(F.when(F.col("ts").isNull(), 1)).alias("n_null_ts"),
                  F.count(F.when(v.isNull(), 1)).alias("n_null_value"),
                  F.count(F.when(v.isNotNull() & (F.isnan(v) | (F.abs(v) == float("inf"))), 1)).alias("n_nonfinite"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch import METRICS
-from metricwatch.functions.metrics import is_known_metric
+from metricwatch.functions.metrics import is_known_metric, is_unknown_metric
 from metricwatch.functions.time import utc_text
 from metricwatch.functions.text import comma_fields, is_number, lenient_number, plain_decimal, strip_blanks
 
@@ -122,7 +122,7 @@ def feed_quality_report(lines: DataFrame, feed_col: str = "feed", line_col: str
     """Per feed folder: all lines, wrong-arity lines, bad values and well-formed lines with an unknown tag."""
     parts = comma_fields(F.col(line_col))
     reason = line_reason(line_col)
-    unknown = (F.size(parts) == 2) & ~is_known_metric(parts[0], metrics)
+    unknown = (F.size(parts) == 2) & is_unknown_metric(parts[0], metrics)
     return (lines.groupBy(feed_col)
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count(F.when(reason == "bad_arity", 1)).alias("n_bad_arity"),
