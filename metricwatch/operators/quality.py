@@ -45,3 +45,29 @@ def verdict_summary(verdicts: DataFrame, keys: Sequence[str] = ("host",), time_c
                  F.count(F.when(status == "anomaly", 1)).alias("n_anomaly"),
                  F.count(F.when(status == "incomplete", 1)).alias("n_incomplete"),
                  F.min(F.when(status == "anomaly", F.col(time_col))).alias("first_anomaly")))
+
+
+def alert_episodes(verdicts: DataFrame, keys: Sequence[str] = ("host",), start_col: str = "window_start",
+                   end_col: str = "window_end") -> DataFrame:
+    """Merge back-to-back anomalous windows of a key into episodes.
+
+    An episode is a run of anomalous windows in which each starts where the
+    previous one ended; a normal, incomplete or missing window ends it.  The
+    ordered window runs per key over verdict rows (one per key and window),
+    not raw readings, so even the busiest host holds only its own windows.
+    Returns keys, ``episode_start``, ``episode_end``, ``n_windows``,
+    ``peak_distance`` and the distinct ``clusters`` seen.
+    """
+    from pyspark.sql import Window
+
+    anomalous = verdicts.where(F.col("status") == "anomaly")
+    ordered = Window.partitionBy(*keys).orderBy(start_col)
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    starts = anomalous.withColumn(
+        "__new", F.coalesce((F.lag(end_col).over(ordered) != F.col(start_col)).cast("int"), F.lit(1)))
+    numbered = starts.withColumn("__episode", F.sum("__new").over(running))
+    return (numbered.groupBy(*keys, "__episode")
+            .agg(F.min(start_col).alias("episode_start"), F.max(end_col).alias("episode_end"),
+                 F.count(F.lit(1)).alias("n_windows"), F.max("distance").alias("peak_distance"),
+                 F.array_sort(F.collect_set("cluster")).alias("clusters"))
+            .drop("__episode"))

@@ -8,6 +8,8 @@ frames.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from metricwatch.sources.feeds import read_feed_folders, write_feed_folders
 from metricwatch.sources.tables import read_table
 from metricwatch.sources.training import write_text_rows
 
+LOG = logging.getLogger("metricwatch")
+
 SAMPLE_SIZE = 5000
 SAMPLE_SEED = 42
 
@@ -106,9 +110,11 @@ def build_training_set(spark: SparkSession, data_dir: str, n: int = SAMPLE_SIZE,
     fewer than n values.
     """
     lines = _lines(spark, data_dir)
-    profile = series.profile_archive(read_table(spark, data_dir, "archive_files"), lines)
+    profile = [r.asDict() for r in
+               series.profile_archive(read_table(spark, data_dir, "archive_files"), lines).collect()]
+    LOG.info("archive profile: %s", profile)
     if report is not None:
-        report["profile"] = [r.asDict() for r in profile.collect()]
+        report["profile"] = profile
     sample = series.sample_exact(series.archive_candidates(lines), n, seed)
     rows = series.training_rows(sample).select("pos", "cpu", "disk", "net")
     # Land the draws once as a table in the shared folder; the text file and the

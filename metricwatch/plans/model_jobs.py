@@ -8,6 +8,8 @@ into column expressions.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from metricwatch.sources.tables import read_table
 from metricwatch.sources.training import scan_feature_table as strict_rows
 from metricwatch.sources.training import training_lines
 
+LOG = logging.getLogger("metricwatch")
+
 K = 10
 MAX_ITER = 1000
 SCORING_MODEL = 2
@@ -77,10 +81,12 @@ def train_baseline(spark: SparkSession, data_dir: str, k: int = K, max_iter: int
     result = fit(points, METRICS, k=k, max_iter=max_iter)
     model = result.model
     cost = clustering.clustering_cost(points, model).collect()[0]
+    summary = dict(sum_distance=cost["sum_distance"], sum_squared_distance=cost["sum_squared_distance"],
+                   sizes=dict(zip(model.labels, model.sizes)), normal=model.normal, iterations=result.iterations,
+                   converged=result.converged, path=path)
+    LOG.info("trained k-means: %s", summary)
     if report is not None:
-        report.update(sum_distance=cost["sum_distance"], sum_squared_distance=cost["sum_squared_distance"],
-                      sizes=dict(zip(model.labels, model.sizes)), iterations=result.iterations,
-                      converged=result.converged, path=path)
+        report.update(summary)
     save_saved(spark, model, path)
     saved = saved_centres(spark, path)
     return saved.select("cluster", "center", "size", (F.col("cluster") == F.col("normal")).alias("is_normal"))

@@ -147,6 +147,11 @@ def anomaly_hours_by_host(spark: SparkSession, data_dir: str, model_id: int = HO
     return quality.verdict_summary(monitor_windows_hourly(spark, data_dir, model_id))
 
 
+def alert_episodes(spark: SparkSession, data_dir: str, model_id: int = HOURLY_MODEL) -> DataFrame:
+    """Per host, runs of back-to-back anomalous hours as incidents, with their peak distance."""
+    return quality.alert_episodes(monitor_windows_hourly(spark, data_dir, model_id))
+
+
 def flag_anomalies_daily(spark: SparkSession, data_dir: str, model_id: int = DAILY_MODEL) -> DataFrame:
     """Per-host daily means scored against a catalog model, features bound by name."""
     model = catalog_model(spark, data_dir, model_id)
@@ -177,17 +182,25 @@ def arrival_watermarks(readings: DataFrame, delay_seconds: int = WATERMARK_SECON
                                       - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark"))
 
 
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
 def late_readings(spark: SparkSession, data_dir: str, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """Known-tag readings whose event time is behind their arrival batch's watermark.
 
     These are the rows a windowed stream with that watermark drops.  The
-    watermark table has one row per arrival hour, so it is broadcast.
+    watermark table has one row per arrival hour (8,760 a year), computed from
+    two columns and persisted; it is broadcast after its size is counted, and
+    joined by a shuffle beyond ``BROADCAST_ROW_LIMIT`` rows.
     """
+    from pyspark import StorageLevel
+
     readings = _readings(spark, data_dir)
-    marks = arrival_watermarks(readings, delay_seconds)
+    marks = arrival_watermarks(readings, delay_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+    small = marks.count() <= BROADCAST_ROW_LIMIT
     kept = (records.filter_known_metrics(readings).where(F.col("ts").isNotNull())
             .withColumn("batch", floor_time(F.col("arrived_at"), 3600)))
-    return (kept.join(F.broadcast(marks), "batch")
+    return (kept.join(F.broadcast(marks) if small else marks, "batch")
             .where(F.col("ts") < F.col("watermark"))
             .select("reading_id", "host", "type", "ts", "arrived_at", "watermark"))
 
@@ -302,3 +315,15 @@ SELECT feed, count(*) AS n_lines,
          AS n_bad_value,
        count(*) FILTER (len({_PARTS}) = 2 AND {_PARTS}[1] NOT IN ('cpu', 'disk', 'net')) AS n_unknown_tag
 FROM feed_lines GROUP BY feed"""
+
+ALERT_EPISODES_SQL = f"""
+WITH a AS (SELECT * FROM ({MONITOR_WINDOWS_HOURLY_SQL}) WHERE status = 'anomaly'),
+s AS (
+  SELECT *, CASE WHEN lag(window_end) OVER (PARTITION BY host ORDER BY window_start) = window_start
+                 THEN 0 ELSE 1 END AS new_episode
+  FROM a),
+e AS (SELECT *, sum(new_episode) OVER (PARTITION BY host ORDER BY window_start
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM s)
+SELECT host, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS n_windows,
+       max(distance) AS peak_distance, list_sort(list_distinct(list(cluster))) AS clusters
+FROM e GROUP BY host, episode"""

@@ -36,13 +36,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stream checkpoints, staged files and lineage cuts live under it, so they
-    survive the loss of any executor.  It is never chosen here: the cluster (or
-    a test) must set it.
+    survive the loss of any executor.  On a cluster it must be set.  Only a
+    single-machine ``local`` session without one gets a new temporary folder,
+    which is then set on the session, because there every task shares that
+    machine's disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="metricwatch-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder every executor can reach")
     return path.rstrip("/")

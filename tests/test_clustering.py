@@ -124,3 +124,20 @@ def test_fit_kmeans_laws(spark):
         assert n == model.sizes[i]
         for got, want in zip(model.centers[i], (a, b, c)):
             assert abs(got - want) <= 1e-4 * max(1.0, abs(want))
+
+
+def test_alert_episodes_merge_back_to_back_hours(spark):
+    from metricwatch.operators.quality import alert_episodes
+
+    rows = [("h", f"2024-01-01 0{i}:00:00", f"2024-01-01 0{i + 1}:00:00", s, float(i), c)
+            for i, (s, c) in enumerate([("anomaly", 1), ("anomaly", 2), ("normal", 0), ("anomaly", 1),
+                                        ("incomplete", None), ("anomaly", 3)])]
+    rows.append(("g", "2024-01-01 00:00:00", "2024-01-01 01:00:00", "anomaly", 9.0, 1))
+    rows.append(("g", "2024-01-01 02:00:00", "2024-01-01 03:00:00", "anomaly", 1.0, 1))
+    df = spark.createDataFrame(rows, "host string, window_start string, window_end string, status string, "
+                                     "distance double, cluster int")
+    got = sorted((r["host"], r["episode_start"], r["n_windows"], r["peak_distance"], r["clusters"])
+                 for r in alert_episodes(df).collect())
+    assert got == [("g", "2024-01-01 00:00:00", 1, 9.0, [1]), ("g", "2024-01-01 02:00:00", 1, 1.0, [1]),
+                   ("h", "2024-01-01 00:00:00", 2, 1.0, [1, 2]), ("h", "2024-01-01 03:00:00", 1, 3.0, [1]),
+                   ("h", "2024-01-01 05:00:00", 1, 5.0, [3])]

@@ -23,6 +23,7 @@ CASES = {
     "monitor_windows_hourly": (reading_jobs.monitor_windows_hourly, reading_jobs.MONITOR_WINDOWS_HOURLY_SQL),
     "monitor_windows": (reading_jobs.monitor_windows, reading_jobs.MONITOR_WINDOWS_SQL),
     "anomaly_hours_by_host": (reading_jobs.anomaly_hours_by_host, reading_jobs.ANOMALY_HOURS_BY_HOST_SQL),
+    "alert_episodes": (reading_jobs.alert_episodes, reading_jobs.ALERT_EPISODES_SQL),
     "flag_anomalies": (reading_jobs.flag_anomalies_daily, reading_jobs.FLAG_ANOMALIES_DAILY_SQL),
     "readings_quality_report": (reading_jobs.readings_quality_report, reading_jobs.READINGS_QUALITY_REPORT_SQL),
     "late_readings": (reading_jobs.late_readings, reading_jobs.LATE_READINGS_SQL),
