@@ -17,7 +17,7 @@ NUMBER_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)$"
 
 def strip_blanks(col: Column) -> Column:
     """Remove leading and trailing spaces and tabs (``trim`` alone keeps tabs)."""
-    return F.regexp_replace(col, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(col, F.lit(" \t"))
 
 
 def comma_fields(col: Column) -> Column:
