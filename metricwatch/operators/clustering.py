@@ -246,3 +246,21 @@ def centres_frame(spark, model: CentroidModel, by_name: bool = False) -> DataFra
     else:
         schema = "cluster int, center array<double>, size bigint, features array<string>, normal int"
     return spark.createDataFrame(rows, schema)
+
+
+def distance_quantiles(df: DataFrame, model: CentroidModel, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
+                       accuracy: int = 10000, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Per cluster: points, mean, quantiles and maximum of the distance to the centre.
+
+    Quantiles come from ``percentile_approx``, a bounded sketch merged across
+    tasks (relative rank error about 1/accuracy), so a cluster holding most
+    points is never gathered in one place.  Returns ``cluster, n_points,
+    mean_distance, q<pct>... , max_distance``.
+    """
+    scored = nearest_centre(df, model, columns)
+    qs = F.percentile_approx("distance", list(quantiles), accuracy)
+    out = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_points"), F.avg("distance").alias("mean_distance"),
+                                        qs.alias("__q"), F.max("distance").alias("max_distance"))
+    names = [f"p{round(q * 100):02d}" for q in quantiles]
+    return out.select("cluster", "n_points", "mean_distance",
+                      *[F.col("__q")[i].alias(n) for i, n in enumerate(names)], "max_distance")

@@ -134,6 +134,13 @@ def score_training_points(spark: SparkSession, data_dir: str, model_id: int = SC
                                                                              "status")
 
 
+def distance_thresholds(spark: SparkSession, data_dir: str, model_id: int = SCORING_MODEL) -> DataFrame:
+    """Per cluster of a catalog model: the training points' distance quantiles, a basis for alert thresholds."""
+    model = catalog_model(spark, data_dir, model_id)
+    out = clustering.distance_quantiles(_points(spark, data_dir), model)
+    return out.select(F.lit(model_id).cast("long").alias("model_id"), "*")
+
+
 def normal_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog model's normal cluster and its size."""
     return clustering.normal_cluster(read_table(spark, data_dir, "models"),

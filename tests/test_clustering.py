@@ -141,3 +141,21 @@ def test_alert_episodes_merge_back_to_back_hours(spark):
     assert got == [("g", "2024-01-01 00:00:00", 1, 9.0, [1]), ("g", "2024-01-01 02:00:00", 1, 1.0, [1]),
                    ("h", "2024-01-01 00:00:00", 2, 1.0, [1, 2]), ("h", "2024-01-01 03:00:00", 1, 3.0, [1]),
                    ("h", "2024-01-01 05:00:00", 1, 5.0, [3])]
+
+
+def test_distance_quantiles_match_exact_ones(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    pts = [(float(x), 0.0, 0.0) for x in rng.normal(0, 5, 2000)] + [(100.0 + float(x), 100.0, 100.0)
+                                                                     for x in rng.normal(0, 2, 500)]
+    df = spark.createDataFrame(pts, "cpu double, disk double, net double")
+    got = {r["cluster"]: r for r in clustering.distance_quantiles(df, TWO).collect()}
+    for label, sel in ((0, slice(0, 2000)), (1, slice(2000, 2500))):
+        d = np.array([np.sqrt(sum((a - b) ** 2 for a, b in zip(p, TWO.centers[label]))) for p in pts[sel]])
+        row = got[label]
+        assert row["n_points"] == len(d) and abs(row["max_distance"] - d.max()) < 1e-9
+        assert abs(row["mean_distance"] - d.mean()) < 1e-9
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            ranks = np.searchsorted(np.sort(d), row[name], side="right") / len(d)
+            assert abs(ranks - q) <= 0.01, (label, name)
