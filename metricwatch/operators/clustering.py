@@ -126,7 +126,7 @@ def centroid_distance(df: DataFrame, model: CentroidModel, columns: Mapping[str,
 def clustering_cost(df: DataFrame, model: CentroidModel, columns: Mapping[str, str] | None = None) -> DataFrame:
     """One row: the sum of distances to the nearest centres and the sum of their squares.
 
-    The plain sum is what the original trainer printed as its "squared error";
+    The plain sum is the figure simple k-means scripts often print as their "squared error";
     the squared sum is what Spark's ``trainingCost`` reports.  Both are one
     global aggregate with map-side partial sums.
     """

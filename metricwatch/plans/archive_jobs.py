@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.operators import records, series
-from metricwatch.plans.reference_sql import series_sql
+from metricwatch.plans.expected_sql import series_sql
 from metricwatch.session import fresh_dir
 from metricwatch.sources.feeds import read_feed_folders, write_feed_folders
 from metricwatch.sources.tables import read_table
@@ -149,7 +149,7 @@ def write_metric_feeds(spark: SparkSession, data_dir: str, out_root: str | None
     return read_feed_folders(spark, root).select("feed", "line")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results in SQL (DuckDB) ----------------------------------------------
 
 _CSV_VALUE = r"""
   CASE WHEN len(string_split(line, ',')) < 2 THEN NULL

@@ -46,7 +46,7 @@ def events_hourly_verdicts(spark: SparkSession, data_dir: str,
                                               "status", "missing")
 
 
-# Reference SQL (DuckDB): hourly means of the mapped events scored against the fixed model.
+# Expected result in SQL (DuckDB): hourly means of the mapped events scored against the fixed model.
 EVENTS_HOURLY_VERDICTS_SQL = """
 WITH r AS (
   SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start,

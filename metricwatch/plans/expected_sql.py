@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that states what the table jobs return.
+"""Building blocks of the SQL statements (DuckDB dialect) of what the table jobs return.
 
 The statements themselves are top-level constants next to each job; each is
 an independent, row-by-row statement over the same Parquet tables registered

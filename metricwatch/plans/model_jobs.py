@@ -17,7 +17,7 @@ from metricwatch import METRICS
 from metricwatch.operators import clustering
 from metricwatch.operators.clustering import CentroidModel, model_from_catalog, nearest_centre
 from metricwatch.operators.kmeans import fit_kmeans as fit
-from metricwatch.plans.reference_sql import NORMALS, point_scores_sql
+from metricwatch.plans.expected_sql import NORMALS, point_scores_sql
 from metricwatch.session import fresh_dir
 from metricwatch.sources.models import load_model as load_saved
 from metricwatch.sources.models import save_model as save_saved
@@ -199,7 +199,7 @@ def load_saved_model(spark: SparkSession, path: str) -> CentroidModel:
     return load_saved(spark, path)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results in SQL (DuckDB) ----------------------------------------------
 
 ASSIGN_CLUSTER_SQL = f"SELECT point_id, cluster FROM ({point_scores_sql(SCORING_MODEL)})"
 

@@ -16,7 +16,7 @@ from metricwatch.functions.time import floor_time, utc_day
 from metricwatch.operators import features, quality, records
 from metricwatch.operators.clustering import CentroidModel, flag_anomalies
 from metricwatch.plans.model_jobs import catalog_model
-from metricwatch.plans.reference_sql import HOUR, KNOWN, NUMBER_REGEX, hourly_feature_rows_sql, strip, verdicts_sql
+from metricwatch.plans.expected_sql import HOUR, KNOWN, NUMBER_REGEX, hourly_feature_rows_sql, strip, verdicts_sql
 from metricwatch.session import fresh_dir
 from metricwatch.sources.feeds import read_feed_folders, write_feed_folders
 from metricwatch.sources.tables import read_table
@@ -205,7 +205,7 @@ def late_readings(spark: SparkSession, data_dir: str, delay_seconds: int = WATER
             .select("reading_id", "host", "type", "ts", "arrived_at", "watermark"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results in SQL (DuckDB) ----------------------------------------------
 
 
 FILTER_KNOWN_METRICS_SQL = f"SELECT * FROM readings WHERE {KNOWN}"

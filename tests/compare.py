@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference result as multisets, with a relative float tolerance."""
+"""Compare a Spark result with an expected result as multisets, with a relative float tolerance."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each table job equals its reference SQL statement, run by DuckDB over the same tables."""
+"""Each table job equals the SQL statement of its expected result, run by DuckDB over the same tables."""
 
 import os
 
@@ -68,7 +68,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     got = spark_rows(job(spark, folder))
