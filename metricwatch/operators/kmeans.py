@@ -42,14 +42,17 @@ def _close(a: Sequence[float], b: Sequence[float], rel: float) -> bool:
 
 def fit_kmeans(df: DataFrame, cols: Sequence[str] = METRICS, k: int = 10, max_iter: int = 1000,
                seed: int | None = None, tol: float = 1e-4, init_mode: str = "random",
-               settle_steps: int = 50, settle_rel: float = 1e-9) -> FitResult:
+               settle_steps: int = 50, settle_rel: float = 1e-9, persist: bool = True) -> FitResult:
     """Euclidean k-means with random initial centres on the raw feature columns.
 
-    The points are persisted for the iterations and released afterwards.  A fit
+    The points are persisted for the iterations and released afterwards
+    (``persist=False`` when the caller already holds them persisted).  A fit
     may return fewer than k centres (repeated values make repeated starts).
     """
     cols = list(cols)
-    points = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    points = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    if persist:
+        points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vectors = VectorAssembler(inputCols=cols, outputCol="__features").transform(points)
         km = KMeans(k=k, maxIter=max_iter, tol=tol, initMode=init_mode, featuresCol="__features",
@@ -77,4 +80,5 @@ def fit_kmeans(df: DataFrame, cols: Sequence[str] = METRICS, k: int = 10, max_it
             steps += 1
         return FitResult(final.with_normal(None), iterations, iterations < max_iter, steps)
     finally:
-        points.unpersist()
+        if persist:
+            points.unpersist()

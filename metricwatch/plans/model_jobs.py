@@ -92,15 +92,30 @@ def train_baseline(spark: SparkSession, data_dir: str, k: int = K, max_iter: int
     return saved.select("cluster", "center", "size", (F.col("cluster") == F.col("normal")).alias("is_normal"))
 
 
-def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 13), max_iter: int = MAX_ITER) -> DataFrame:
-    """Fit k-means for every k and report each fit's distance sums and centre count, to choose k."""
-    points = strict_rows(_points(spark, data_dir))
-    rows = []
-    for k in ks:
-        result = fit(points, METRICS, k=k, max_iter=max_iter)
+def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 13), max_iter: int = MAX_ITER,
+            parallel_fits: int = 4) -> DataFrame:
+    """Fit k-means for every k and report each fit's distance sums and centre count, to choose k.
+
+    The points are persisted once and the fits run as concurrent Spark jobs
+    (``parallel_fits`` at a time), so small fits fill the cluster together.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import StorageLevel
+
+    points = strict_rows(_points(spark, data_dir)).select(*METRICS).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(k: int):
+        result = fit(points, METRICS, k=k, max_iter=max_iter, persist=False)
         cost = clustering.clustering_cost(points, result.model).collect()[0]
-        rows.append((k, len(result.model.labels), float(cost["sum_distance"]), float(cost["sum_squared_distance"]),
-                     result.iterations, result.converged))
+        return (k, len(result.model.labels), float(cost["sum_distance"]), float(cost["sum_squared_distance"]),
+                result.iterations, result.converged)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            rows = list(pool.map(one, ks))
+    finally:
+        points.unpersist()
     return spark.createDataFrame(rows, "k int, n_centers int, sum_distance double, sum_squared_distance double, "
                                        "iterations int, converged boolean")
 
