@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "metricwatch",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create (or reuse) a session pinned to UTC with adaptive execution on.
 
     On a cluster leave ``master`` unset so spark-submit decides; pass
-    ``shuffle_partitions`` sized to the data (roughly input bytes / 128 MB).
+    ``shuffle_partitions`` sized to the data (roughly shuffled bytes / 128 MB).
+    ``rocksdb_state`` keeps streaming state in RocksDB instead of executor
+    memory, for window monitors over many hosts; choose it before a query's
+    first run, since a checkpoint keeps its state format.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +30,9 @@ def build_session(master: str | None = None, app_name: str = "metricwatch",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = \
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
