@@ -68,23 +68,25 @@ def format_timed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_timed_feeds(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Write rendered timed lines into one folder per metric, check the folders, return the exported rows.
 
-    The folders hold exactly the feed format (``feed=<metric>/``), so the timed
-    monitor's fixed schema reads them.  The written lines are read back and
+    The folders (``host=<h>/feed=<metric>/``) hold exactly the feed format, so
+    the timed monitor's fixed schema reads them and takes the host from the
+    path.  The written lines are read back and
     counted per (feed, line) against the rendered rows; any difference fails
     the job.  The count is an aggregate, so even a line repeated millions of
     times is checked with partial sums.  Returns ``(feed, reading_id, line)``.
     """
     root = out_root or fresh_dir(spark, "timed-feeds")
     kept = records.filter_known_metrics(_readings(spark, data_dir))
-    rendered = records.format_timed_lines(kept).select(F.col("type").alias("feed"), "reading_id", "line")
-    write_feed_folders(rendered, root, folder_cols=("feed",), order_col=None)
-    written = read_feed_folders(spark, root).groupBy("feed", "line").agg(F.count(F.lit(1)).alias("n_written"))
-    source = rendered.groupBy("feed", "line").agg(F.count(F.lit(1)).alias("n_source"))
-    diff = (written.join(source, ["feed", "line"], "full")
+    rendered = records.format_timed_lines(kept).select("host", F.col("type").alias("feed"), "reading_id", "line")
+    write_feed_folders(rendered, root, folder_cols=("host", "feed"), order_col=None)
+    keys = ["host", "feed", "line"]
+    written = read_feed_folders(spark, root).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_written"))
+    source = rendered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_source"))
+    diff = (written.join(source, keys, "full")
             .where(~F.col("n_written").eqNullSafe(F.col("n_source"))))
     if diff.limit(1).count():
         raise RuntimeError(f"feed folders at {root} do not hold the rendered lines")
-    return rendered
+    return rendered.select("feed", "reading_id", "line")
 
 
 # --- means -----------------------------------------------------------------------------
