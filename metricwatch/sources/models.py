@@ -8,7 +8,6 @@ name and never relies on a hand-copied label.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metricwatch.operators.clustering import CentroidModel
 from metricwatch.session import path_exists

@@ -102,3 +102,21 @@ def test_malformed_timed_rows_stay_null(spark, scratch):
                  key=repr)
     assert got == sorted([("cpu", False, None), ("cpu", True, 20.0), ("cpu", True, None), ("disk", False, 1.0)],
                          key=repr)
+
+
+def test_live_batch_monitor_job_with_saved_model(spark, scratch):
+    from metricwatch.plans import jobs
+    from metricwatch.sources.models import save_model
+
+    root, out, ckpt, model_path = (os.path.join(scratch, p) for p in ("feed", "out", "ckpt", "model"))
+    save_model(spark, MODEL, model_path)
+    for i in range(3):
+        _land(root, i, timed=False)
+    query = jobs.monitor_feed_batches(spark, root, model_path, out, ckpt)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r["cpu"], r["disk"], r["net"], r["status"]) for r in read_batches(spark, out).collect())
+    assert got == sorted([(15.0, 100.0, 200.0, "normal"), (90.0, 700.0, 800.0, "anomaly"),
+                          (40.0, 100.0, None, "incomplete")])
