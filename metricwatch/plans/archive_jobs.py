@@ -216,3 +216,7 @@ SELECT m.type, (SELECT count(*) FROM files WHERE list_contains(tags, m.type)) AS
        coalesce((SELECT n FROM recs WHERE recs.type = m.type), 0) AS n_records,
        (SELECT count(*) FROM files) AS total_files
 FROM m"""
+
+EXPORT_METRIC_FEEDS_SQL = f"SELECT host, type AS feed, pos, line FROM ({FORMAT_METRIC_LINES_SQL})"
+
+WRITE_METRIC_FEEDS_SQL = f"SELECT type AS feed, line FROM ({FORMAT_METRIC_LINES_SQL})"

@@ -249,3 +249,32 @@ SELECT ce.cluster, ce.center[list_position(m.features, 'cpu')] AS cpu,
        ce.size, ce.cluster = n.normal AS is_normal
 FROM centroids ce JOIN models m USING (model_id) JOIN ({NORMALS}) n USING (model_id)
 WHERE model_id = {NET_FIRST_MODEL}"""
+
+# DuckDB prints the training values (finite, three decimals) in the same plain decimal form.
+WRITE_TRAINING_SET_SQL = """
+SELECT CAST(cpu AS VARCHAR) || ',' || CAST(disk AS VARCHAR) || ',' || CAST(net AS VARCHAR) AS line
+FROM training_points"""
+
+EVALUATE_SAVED_MODELS_SQL = f"""
+WITH c AS (
+  SELECT ce.model_id, ce.cluster,
+         ce.center[list_position(m.features, 'cpu')] AS c_cpu,
+         ce.center[list_position(m.features, 'disk')] AS c_disk,
+         ce.center[list_position(m.features, 'net')] AS c_net
+  FROM centroids ce JOIN models m ON ce.model_id = m.model_id),
+d AS (
+  SELECT c.model_id, p.point_id, c.cluster,
+         (p.cpu - c.c_cpu) ^ 2 + (p.disk - c.c_disk) ^ 2 + (p.net - c.c_net) ^ 2 AS d2
+  FROM training_points p, c),
+b AS (
+  SELECT model_id, point_id, arg_min(cluster, struct_pack(d := d2, l := cluster)) AS cluster, min(d2) AS d2
+  FROM d GROUP BY model_id, point_id)
+SELECT b.model_id, count(*) AS n_points, sum(sqrt(b.d2)) AS sum_distance, sum(b.d2) AS sum_squared_distance,
+       n.normal, avg(CASE WHEN b.cluster = n.normal THEN 1.0 ELSE 0.0 END) AS normal_share
+FROM b JOIN ({NORMALS}) n ON b.model_id = n.model_id
+GROUP BY b.model_id, n.normal"""
+
+SAVE_MODEL_SQL = f"""
+SELECT ce.cluster, ce.center, ce.size, m.features, n.normal
+FROM centroids ce JOIN models m ON ce.model_id = m.model_id JOIN ({NORMALS}) n ON n.model_id = m.model_id
+WHERE m.model_id = {SCORING_MODEL}"""

@@ -329,3 +329,11 @@ e AS (SELECT *, sum(new_episode) OVER (PARTITION BY host ORDER BY window_start
 SELECT host, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS n_windows,
        max(distance) AS peak_distance, list_sort(list_distinct(list(cluster))) AS clusters
 FROM e GROUP BY host, episode"""
+
+_TIMED_LINE = ("type || ',' || coalesce(strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '') || ',' || "
+               "coalesce(CASE WHEN isnan(value) THEN 'NaN' ELSE CAST(value AS VARCHAR) END, '')")
+
+# DuckDB prints doubles in plain decimal across the readings' range, except NaN, mapped here.
+FORMAT_TIMED_LINES_SQL = f"SELECT reading_id, {_TIMED_LINE} AS line FROM readings WHERE {KNOWN}"
+
+EXPORT_TIMED_FEEDS_SQL = f"SELECT type AS feed, reading_id, {_TIMED_LINE} AS line FROM readings WHERE {KNOWN}"

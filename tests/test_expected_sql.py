@@ -51,6 +51,13 @@ CASES = {
     "model_catalog": (model_jobs.model_catalog, model_jobs.MODEL_CATALOG_SQL),
     "scan_feature_table": (model_jobs.scan_feature_table, model_jobs.SCAN_FEATURE_TABLE_SQL),
     "load_model": (model_jobs.load_model, model_jobs.LOAD_MODEL_SQL),
+    "write_training_set": (model_jobs.write_training_set, model_jobs.WRITE_TRAINING_SET_SQL),
+    "evaluate_saved_models": (model_jobs.evaluate_saved_models, model_jobs.EVALUATE_SAVED_MODELS_SQL),
+    "format_timed_lines": (reading_jobs.format_timed_lines, reading_jobs.FORMAT_TIMED_LINES_SQL),
+    "export_timed_feeds": (reading_jobs.export_timed_feeds, reading_jobs.EXPORT_TIMED_FEEDS_SQL),
+    "export_metric_feeds": (archive_jobs.export_metric_feeds, archive_jobs.EXPORT_METRIC_FEEDS_SQL),
+    "write_metric_feeds": (archive_jobs.write_metric_feeds, archive_jobs.WRITE_METRIC_FEEDS_SQL),
+    "save_model": (model_jobs.save_model, model_jobs.SAVE_MODEL_SQL),
 }
 
 
