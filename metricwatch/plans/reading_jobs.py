@@ -16,7 +16,8 @@ from metricwatch.functions.time import floor_time, utc_day
 from metricwatch.operators import features, quality, records
 from metricwatch.operators.clustering import CentroidModel, flag_anomalies
 from metricwatch.plans.model_jobs import catalog_model
-from metricwatch.plans.expected_sql import HOUR, KNOWN, NUMBER_REGEX, hourly_feature_rows_sql, strip, verdicts_sql
+from metricwatch.plans.expected_sql import (HOUR, KNOWN, NORMALS, NUMBER_REGEX, hourly_feature_rows_sql,
+                                            point_scores_sql, strip, verdicts_sql)
 from metricwatch.session import fresh_dir
 from metricwatch.sources.feeds import read_feed_folders, write_feed_folders
 from metricwatch.sources.tables import read_table
@@ -154,6 +155,27 @@ def alert_episodes(spark: SparkSession, data_dir: str, model_id: int = HOURLY_MO
     return quality.alert_episodes(monitor_windows_hourly(spark, data_dir, model_id))
 
 
+def monitor_drift(spark: SparkSession, data_dir: str, model_id: int = HOURLY_MODEL) -> DataFrame:
+    """Per host and UTC day: share of complete hours outside the normal cluster against the training share.
+
+    The training share is the fraction of training points whose nearest centre
+    is not the normal one; a day whose ratio is far above 1 suggests the model
+    no longer describes the host.  The training share is one number from one
+    global aggregate.
+    """
+    from metricwatch.operators.clustering import assign_cluster
+
+    model = catalog_model(spark, data_dir, model_id)
+    points = assign_cluster(read_table(spark, data_dir, "training_points"), model)
+    share = points.agg(F.avg((F.col("cluster") != F.lit(int(model.normal))).cast("double"))).collect()[0][0]
+    hours = monitor_windows_hourly(spark, data_dir, model_id).where(F.col("status") != "incomplete")
+    daily = (hours.groupBy("host", utc_day(F.col("window_start")).alias("day"))
+             .agg(F.count(F.lit(1)).alias("n_hours"), F.count(F.when(F.col("status") == "anomaly", 1)).alias("n_anomaly")))
+    return (daily.withColumn("anomaly_share", F.col("n_anomaly") / F.col("n_hours"))
+            .withColumn("training_share", F.lit(share).cast("double"))
+            .withColumn("ratio", F.when(F.col("training_share") > 0, F.col("anomaly_share") / F.col("training_share"))))
+
+
 def flag_anomalies_daily(spark: SparkSession, data_dir: str, model_id: int = DAILY_MODEL) -> DataFrame:
     """Per-host daily means scored against a catalog model, features bound by name."""
     model = catalog_model(spark, data_dir, model_id)
@@ -337,3 +359,17 @@ _TIMED_LINE = ("type || ',' || coalesce(strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%
 FORMAT_TIMED_LINES_SQL = f"SELECT reading_id, {_TIMED_LINE} AS line FROM readings WHERE {KNOWN}"
 
 EXPORT_TIMED_FEEDS_SQL = f"SELECT type AS feed, reading_id, {_TIMED_LINE} AS line FROM readings WHERE {KNOWN}"
+
+MONITOR_DRIFT_SQL = f"""
+WITH h AS (SELECT * FROM ({MONITOR_WINDOWS_HOURLY_SQL}) WHERE status <> 'incomplete'),
+t AS (
+  SELECT avg(CASE WHEN p.cluster <> (SELECT normal FROM ({NORMALS}) WHERE model_id = {HOURLY_MODEL})
+                  THEN 1.0 ELSE 0.0 END) AS share
+  FROM ({point_scores_sql(HOURLY_MODEL)}) p),
+d AS (
+  SELECT host, CAST(to_timestamp(floor(epoch(window_start) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+         count(*) AS n_hours, count(*) FILTER (status = 'anomaly') AS n_anomaly
+  FROM h GROUP BY 1, 2)
+SELECT host, day, n_hours, n_anomaly, n_anomaly / n_hours AS anomaly_share, t.share AS training_share,
+       CASE WHEN t.share > 0 THEN (n_anomaly / n_hours) / t.share END AS ratio
+FROM d, t"""
