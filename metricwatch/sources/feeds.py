@@ -75,12 +75,14 @@ def stream_metric_csv(spark: SparkSession, root: str, max_files_per_trigger: int
                       options: dict | None = None) -> DataFrame:
     """Timed feed with the fixed schema ``type, timestamp, value`` (no inference, bad fields NULL).
 
+    Times in the files are UTC wall clock, whatever the session zone.
+
     Columns ``host, type, ts, value, feed, file_name, arrived_at``.
     """
     schema = T.StructType([*TIMED_LINE.fields, *_PARTS])
     df = (_stream(spark, max_files_per_trigger, options).schema(schema)
           .option("mode", "PERMISSIVE").option("header", "false")
-          .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(root))
+          .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("timeZone", "UTC").csv(root))
     return df.select("host", "type", F.col("timestamp").alias("ts"), "value", "feed",
                      F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("arrived_at"))

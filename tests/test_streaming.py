@@ -120,3 +120,16 @@ def test_live_batch_monitor_job_with_saved_model(spark, scratch):
     got = sorted((r["cpu"], r["disk"], r["net"], r["status"]) for r in read_batches(spark, out).collect())
     assert got == sorted([(15.0, 100.0, 200.0, "normal"), (90.0, 700.0, 800.0, "anomaly"),
                           (40.0, 100.0, None, "incomplete")])
+
+
+def test_timed_feed_times_are_utc_in_any_session(spark, scratch):
+    root, out, ckpt = (os.path.join(scratch, p) for p in ("feed", "out", "ckpt"))
+    _land(root, 0)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        _run(monitors.copy_stream(stream_metric_csv(spark, root), out, ckpt, trigger={"availableNow": True}))
+        stamps = {r["t"] for r in spark.read.parquet(out).selectExpr("unix_seconds(ts) AS t").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert stamps == {BASE}
