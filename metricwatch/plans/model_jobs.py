@@ -9,7 +9,9 @@ into column expressions.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from metricwatch.operators import clustering
 from metricwatch.operators.clustering import CentroidModel, model_from_catalog, nearest_centre
 from metricwatch.operators.kmeans import fit_kmeans as fit
 from metricwatch.plans.expected_sql import NORMALS, point_scores_sql
-from metricwatch.session import fresh_dir
+from metricwatch.session import fresh_dir, path_exists
 from metricwatch.sources.models import load_model as load_saved
 from metricwatch.sources.models import save_model as save_saved
 from metricwatch.sources.models import saved_centres
@@ -73,7 +75,6 @@ def train_baseline(spark: SparkSession, data_dir: str, k: int = K, max_iter: int
     An existing ``model_path`` is refused before training starts.  ``report``
     receives the sums, sizes, iteration count and the saved path.
     """
-    from metricwatch.session import path_exists
     path = model_path or fresh_dir(spark, "model")
     if path_exists(spark, path):
         raise FileExistsError(f"model location already exists: {path}")
@@ -99,10 +100,6 @@ def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 13), max_it
     The points are persisted once and the fits run as concurrent Spark jobs
     (``parallel_fits`` at a time), so small fits fill the cluster together.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark import StorageLevel
-
     points = strict_rows(_points(spark, data_dir)).select(*METRICS).persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(k: int):

@@ -8,13 +8,14 @@ streaming monitors in ``metricwatch.streaming`` do the same on live folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricwatch import METRICS
 from metricwatch.functions.time import floor_time, utc_day
 from metricwatch.operators import features, quality, records
-from metricwatch.operators.clustering import CentroidModel, flag_anomalies
+from metricwatch.operators.clustering import CentroidModel, assign_cluster, flag_anomalies
 from metricwatch.plans.model_jobs import catalog_model
 from metricwatch.plans.expected_sql import (HOUR, KNOWN, NORMALS, NUMBER_REGEX, hourly_feature_rows_sql,
                                             point_scores_sql, strip, verdicts_sql)
@@ -163,8 +164,6 @@ def monitor_drift(spark: SparkSession, data_dir: str, model_id: int = HOURLY_MOD
     no longer describes the host.  The training share is one number from one
     global aggregate.
     """
-    from metricwatch.operators.clustering import assign_cluster
-
     model = catalog_model(spark, data_dir, model_id)
     points = assign_cluster(read_table(spark, data_dir, "training_points"), model)
     share = points.agg(F.avg((F.col("cluster") != F.lit(int(model.normal))).cast("double"))).collect()[0][0]
@@ -197,7 +196,6 @@ def arrival_watermarks(readings: DataFrame, delay_seconds: int = WATERMARK_SECON
     A batch's watermark is the largest event time of all earlier batches minus
     the delay; the first batch has none.  One small row per arrival hour.
     """
-    from pyspark.sql import Window
     per_batch = (readings.groupBy(floor_time(F.col("arrived_at"), 3600).alias("batch"))
                  .agg(F.max("ts").alias("max_ts")))
     # One row per arrival hour: a single ordered window over it is cheap.
@@ -217,8 +215,6 @@ def late_readings(spark: SparkSession, data_dir: str, delay_seconds: int = WATER
     two columns and persisted; it is broadcast after its size is counted, and
     joined by a shuffle beyond ``BROADCAST_ROW_LIMIT`` rows.
     """
-    from pyspark import StorageLevel
-
     readings = _readings(spark, data_dir)
     marks = arrival_watermarks(readings, delay_seconds).persist(StorageLevel.MEMORY_AND_DISK)
     small = marks.count() <= BROADCAST_ROW_LIMIT
