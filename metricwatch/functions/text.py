@@ -36,29 +36,31 @@ def lenient_number(text: Column, default: float = 0.0) -> Column:
     return F.when(is_number(stripped), stripped.try_cast("double")).otherwise(F.lit(default))
 
 
+def _without_trailing_zeros(text: Column) -> Column:
+    trimmed = F.regexp_replace(text, "0+$", "")
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+
+
 def plain_decimal(col: Column) -> Column:
     """Render a double in plain decimal notation with no exponent.
 
     Spark prints doubles with the shortest digits that read back to the same
-    value, switching to ``d.dddE±n`` outside [1e-3, 1e7).  This shifts the
-    decimal point of that form back into place, so 5.47457001E8 becomes
-    547457001.0 and 1.0E-5 becomes 0.00001.  At least one fraction digit is
-    kept; NaN stays NaN.
+    value, switching to ``d.dddE±n`` outside [1e-3, 1e7).  Those digits are
+    re-read as an exact decimal of a scale that holds them (integers from 1e20,
+    18 fraction digits from 1e7, 38 below 1e-3), so 5.47457001E8 becomes
+    547457001.0 and 1.0E-5 becomes 0.00001; beyond that range the digits are
+    padded with zeros.  At least one fraction digit is kept; NaN stays NaN.
+    The expression is kept small so it compiles to fast code.
     """
     s = col.cast("string")
-    neg = s.startswith("-")
-    mantissa = F.regexp_replace(F.substring_index(s, "E", 1), "^-", "")
+    a = F.abs(col)
     exp = F.substring_index(s, "E", -1).cast("int")
-    digits = F.regexp_replace(mantissa, r"\.", "")
-    int_len = exp + F.lit(1)
-    big_int = F.when(F.length(digits) > int_len, F.substring(digits, F.lit(1), int_len)).otherwise(
-        F.rpad(digits, int_len, "0"))
-    big_frac = F.when(F.length(digits) > int_len, F.substring(digits, int_len + F.lit(1), F.lit(1 << 20))).otherwise(
-        F.lit("0"))
-    small_frac = F.concat(F.repeat(F.lit("0"), F.lit(-1) - exp), digits)
-    frac = F.when(exp >= 0, big_frac).otherwise(small_frac)
-    frac = F.regexp_replace(frac, "0+$", "")
-    frac = F.when(frac == "", F.lit("0")).otherwise(frac)
-    whole = F.when(exp >= 0, big_int).otherwise(F.lit("0"))
-    shifted = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), whole, F.lit("."), frac)
-    return F.when(col.isNull(), F.lit(None).cast("string")).when(s.contains("E"), shifted).otherwise(s)
+    digits = F.regexp_replace(F.substring_index(s, "E", 1), r"[-.]", "")
+    sign = F.when(col < 0, F.lit("-")).otherwise(F.lit(""))
+    return (F.when(~s.contains("E"), s)
+            .when(a >= 1e38, F.concat(sign, F.rpad(digits, exp + F.lit(1), "0"), F.lit(".0")))
+            .when(a >= 1e20, F.concat(s.try_cast("decimal(38,0)").cast("string"), F.lit(".0")))
+            .when(a >= 1e7, _without_trailing_zeros(s.try_cast("decimal(38,18)").cast("string")))
+            .when(a >= 1e-21, _without_trailing_zeros(s.try_cast("decimal(38,38)").cast("string")))
+            .otherwise(F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), F.lit(-1) - exp),
+                                F.regexp_replace(digits, "0+$", ""))))

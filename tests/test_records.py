@@ -80,3 +80,12 @@ def test_feed_quality_report(spark):
     df = spark.createDataFrame(rows, "feed string, line string")
     got = {r["feed"]: tuple(r)[1:] for r in records.feed_quality_report(df).collect()}
     assert got == {"stream_cpu": (4, 1, 1, 1), "stream_mem": (2, 1, 0, 1)}
+
+
+def test_plain_decimal_at_extreme_magnitudes(spark):
+    values = [1e20, -1e20, 1e38, 1e300, 1.7976931348623157e308, 1e-21, -1e-22, 5e-324, 1.2345678901234567e-5,
+              9.999999e6, 1.0000001e7, 0.0, -0.001]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", plain_decimal(F.col("x")).alias("s")).collect():
+        assert "E" not in r["s"] and "." in r["s"], r
+        assert float(r["s"]) == r["x"], r
