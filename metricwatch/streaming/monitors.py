@@ -10,9 +10,11 @@ Three meanings of "the mean" are offered, each one stateful step at most:
   sliding or tumbling windows with a watermark, append mode, so a window is
   emitted once when it closes and its state is then dropped.
 
-Scoring happens inside ``foreachBatch`` with the model compiled to column
-expressions, then the verdicts go to the idempotent batch sink.  Every query
-checkpoints, so a restart resumes from the last committed batch.
+The model is compiled to column expressions.  Scoring runs inside
+``foreachBatch`` and the verdicts go to the idempotent batch sink, which also
+hands anomalies to the alert hook; a windowed monitor without a hook scores
+in the plan itself and writes through Spark's exactly-once file sink.  Every
+query checkpoints, so a restart resumes from the last committed batch.
 """
 
 from __future__ import annotations
