@@ -133,3 +133,36 @@ def test_timed_feed_times_are_utc_in_any_session(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert stamps == {BASE}
+
+
+def test_replayed_batch_realerts_without_duplicating_rows(spark, scratch):
+    root, out, ckpt, alerts = (os.path.join(scratch, p) for p in ("feed", "out", "ckpt", "alerts"))
+    # Land the anomalous batch last, so it is the one a crash leaves uncommitted.
+    for order, index in enumerate((0, 2, 1)):
+        ts, rows = BATCHES[index]
+        folder = os.path.join(root, "host=h1", "feed=mixed")
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, f"b{index}.csv")
+        with open(path, "w") as f:
+            f.write("\n".join(f"{t},{v}" for t, v in rows))
+        os.utime(path, (BASE + 3 * order, BASE + 3 * order))
+    calls = []
+    table = AlertTable(alerts)
+
+    def hook(anomalies, batch_id):
+        calls.append((batch_id, anomalies.count()))
+        table(anomalies, batch_id)
+
+    def run():
+        lines = stream_text_lines(spark, root, max_files_per_trigger=1).drop("file_block_start", "file_path")
+        _run(monitors.monitor_batches(lines, MODEL, out, ckpt, on_alert=hook, trigger={"availableNow": True}))
+
+    run()
+    for name in ("2", ".2.crc"):
+        path = os.path.join(ckpt, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    run()
+    assert calls == [(0, 0), (1, 0), (2, 1), (2, 1)]
+    assert read_batches(spark, out).count() == 3
+    assert [r["batch_id"] for r in read_batches(spark, alerts).collect()] == [2]
