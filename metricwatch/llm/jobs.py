@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from metricwatch.llm import bpe, language, mixing, simhash, toxicity
+from metricwatch.llm import bpe, language, mixing, simhash, toxicity, word_repeats
 from metricwatch.llm.folds import held_out
 from metricwatch.sources.tables import read_table
 
@@ -38,3 +39,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     return bpe.encoding_digests(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document occur earlier in a passage of 20 or more, and a digest of the rest."""
+    found = word_repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
