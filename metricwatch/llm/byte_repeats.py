@@ -199,3 +199,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     return texts.join(repeats, "doc_id", "left").select("doc_id", "text", "spans") \
         .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns and rows, and in ``text`` only what ``without_repeats`` keeps.
+
+    Characters of which a part was cut are dropped.  A column ``n_chars``
+    follows the new text.  A text of repeats only becomes empty.
+    """
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    kept = without_repeats(docs).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("kept_id"), whole.alias("kept_text"))
+    cut = docs.drop("text").join(kept, F.col("doc_id") == F.col("kept_id")).withColumn("text", F.col("kept_text"))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)

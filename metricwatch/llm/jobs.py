@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.llm import bpe, byte_repeats, language, mixing, simhash, toxicity, word_repeats
+from metricwatch.llm import bpe, byte_repeats, language, mixing, pivots, simhash, toxicity, word_repeats
 from metricwatch.llm.folds import held_out
 from metricwatch.sources.tables import read_table
 
@@ -51,3 +51,8 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
     """How many bytes of every document occur earlier in a passage of 100 or more, and a digest of the rest."""
     found = byte_repeats.without_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near duplicates and component of every embedding."""
+    return pivots.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
