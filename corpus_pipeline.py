@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricwatch.llm import bpe, mixing, simhash, toxicity
+from metricwatch.llm import bpe, byte_repeats, mixing, simhash, toxicity
 from metricwatch.llm.folds import held_out
 from metricwatch.llm.scratch import Scratch
 from metricwatch.sources.tables import read_table
@@ -23,6 +23,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.one_per_group(docs)
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages of 100 bytes or more that occur earlier."""
+    return byte_repeats.cut_repeats(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their target weights."""
     return mixing.mixed_documents(docs)
@@ -36,6 +41,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
+    ("repeated_passages", cut_repeated_passages),
     ("source_mix", mix),
     ("tokens", tokenise),
 ]
