@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricwatch.llm.repeats import covered, repeated_places, runs, salt_repeats, texts_of
+from metricwatch.llm.repeats import ANCHOR_COLUMNS, anchor_rows, covered, repeated_places, runs, texts_of
 from metricwatch.llm.suffix_sort import sorted_suffixes
 
 #: Bytes of a passage that counts as repeated, and of the mark that stands for it.
@@ -24,8 +24,8 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 _PLACE = np.uint64((1 << 23) - 1)
 
 
-def marked_stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same mark, as ``(mark's hash, first window's start, number of windows)``.
+def marked_stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with the same mark: its hash, the first window's start, the number of windows and the mark's start.
 
     A window's mark is the MARK bytes in it with the smallest hash, the last
     ones of equal hashes.  So equal windows have equal marks, wherever they
@@ -51,23 +51,25 @@ def marked_stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[:len(part) - WINDOW + 1], least[wide - width:][:len(part) - WINDOW + 1])
         heads = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         at = (_PLACE - (least[heads] & _PLACE)).astype(np.int64)
-        found.append((hashes[at], heads + start, np.diff(np.append(heads, len(least)))))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
+        found.append((hashes[at], heads + start, np.diff(np.append(heads, len(least))), at + start))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+
+
+#: A stretch as one number: its start, then 8 bits each for the number of windows and the mark's distance from the start.
+def _pack(start: np.ndarray, n: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    return start << 16 | n << 8 | mark - start
 
 
 def marks_of(docs: DataFrame) -> DataFrame:
-    """``(key, doc_id, start, n, known)``: the marked stretches of every text."""
+    """``(key, salt, doc_id, place)``: the marked stretches of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in texts_of(batches):
-            found = [(*marked_stretches(text or b""), doc_id) for doc_id, text in group]
-            keys, starts, sizes = (np.concatenate([f[i] for f in found]) for i in range(3))
-            ids = np.repeat(np.array([f[3] for f in found], np.int64), [len(f[0]) for f in found])
-            salted, known = salt_repeats(keys)
-            yield pa.record_batch([pa.array(salted.view(np.int64)), pa.array(ids), pa.array(starts.astype(np.int32)),
-                                   pa.array(sizes.astype(np.int32)), pa.array(known), pa.array(keys.view(np.int64))],
-                                  names=["key", "doc_id", "start", "n", "known", "mark"])
+            found = [marked_stretches(text or b"") for _, text in group]
+            keys, starts, sizes, marks = (np.concatenate(f) for f in zip(*found))
+            ids = np.repeat(np.array([r[0] for r in group], np.int64), [len(f[0]) for f in found])
+            yield anchor_rows(keys, ids, _pack(starts, sizes, marks))
 
-    return docs.mapInArrow(run, "key long, doc_id long, start int, n int, known boolean, mark long")
+    return docs.mapInArrow(run, ANCHOR_COLUMNS)
 
 
 def _spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
@@ -77,7 +79,7 @@ def _spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
 
 
 def stretches_to_compare(near: DataFrame) -> DataFrame:
-    """``(mark, doc_id, start, n, piece)``: text of the stretches whose mark repeats.
+    """``(mark, doc_id, start, n, at, piece)``: text of the stretches whose mark repeats, and where in it the mark is.
 
     Of equal pieces in a group of texts only the earliest is kept for
     comparison; the others repeat it whole and have a NULL ``piece``.
@@ -86,18 +88,19 @@ def stretches_to_compare(near: DataFrame) -> DataFrame:
         for group in texts_of(batches):
             first: dict[tuple[int, bytes], tuple[int, int]] = {}
             rows = []
-            for doc_id, text, places in sorted(group, key=lambda r: r[0]):
-                for p in sorted(places, key=lambda p: p["start"]):
-                    piece = text[p["start"]:p["start"] + p["n"] + WINDOW - 1]
-                    here = (doc_id, p["start"])
-                    again = first.setdefault((p["mark"], blake2b(piece, digest_size=16).digest()), here) < here
-                    rows.append((p["mark"], *here, p["n"], None if again else piece))
-            marks, ids, starts, sizes, pieces = zip(*rows)
-            yield pa.record_batch([pa.array(marks, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()),
-                                   pa.array(sizes, pa.int32()), pa.array(pieces, pa.binary())],
-                                  names=["mark", "doc_id", "start", "n", "piece"])
+            for doc_id, text, places in sorted((r for r in group if r[2]), key=lambda r: r[0]):
+                for mark, place in sorted(((p["key"], p["place"]) for p in places), key=lambda p: p[1]):
+                    start, n, at = place >> 16, place >> 8 & 255, place & 255
+                    piece = text[start:start + n + WINDOW - 1]
+                    here = (doc_id, start)
+                    again = first.setdefault((mark, blake2b(piece, digest_size=16).digest()), here) < here
+                    rows.append((mark, doc_id, start, n, at, None if again else piece))
+            columns = zip(*rows) if rows else [()] * 6
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names)
 
-    return near.mapInArrow(run, "mark long, doc_id long, start int, n int, piece binary")
+    names = ["mark", "doc_id", "start", "n", "at", "piece"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+    return near.mapInArrow(run, "mark long, doc_id long, start int, n int, at int, piece binary")
 
 
 def repeats_in_shard(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]:
@@ -131,37 +134,77 @@ def repeats_in_shard(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, in
     return [tuple(x) for x in joined]
 
 
+def _reach(parts: list[bytes]) -> list[int]:
+    """How far each text agrees from its start with the one among the others that agrees longest."""
+    reach = [0] * len(parts)
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    for a, b in zip(order, order[1:]):
+        shared = common_prefix_of(parts[a], parts[b])
+        reach[a], reach[b] = max(reach[a], shared), max(reach[b], shared)
+    return reach
+
+
+def common_prefix_of(a: bytes, b: bytes) -> int:
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def narrowed(pieces: dict[bytes, tuple[int, int, int]]) -> tuple[list[tuple[int, int, bytes]], list[tuple[int, int, int]]]:
+    """Of the different pieces with one mark, what may hold a window that another has too, and runs known to repeat.
+
+    Before and behind the mark, a piece is cut where it stops to agree with
+    any other piece.  Of pieces that are then equal, the earliest is kept.
+    """
+    texts = list(pieces)
+    before = _reach([t[:pieces[t][2]][::-1] for t in texts])
+    behind = _reach([t[pieces[t][2] + MARK:] for t in texts])
+    kept: dict[bytes, tuple[int, int]] = {}
+    again = []
+    for doc_id, start, text in sorted((pieces[t][0], pieces[t][1] + pieces[t][2] - b,
+                                       t[pieces[t][2] - b:pieces[t][2] + MARK + e]) for t, b, e in zip(texts, before, behind)):
+        if len(text) >= WINDOW and kept.setdefault(text, (doc_id, start)) != (doc_id, start):
+            again.append((doc_id, start, len(text) - WINDOW + 1))
+    return [(*place, text) for text, place in kept.items()], again
+
+
 def repeated_windows(stretches: DataFrame) -> DataFrame:
     """``(doc_id, start, n)``: runs of windows that start earlier in the corpus.
 
     All pieces with one mark meet in one partition.  Equal pieces are one
-    piece there, the earliest, and a mark with a single piece left holds no
-    other repeats.  The rest is sorted by suffix, shard by shard.
+    piece there, the earliest, and parts that no other piece has are cut off.
+    The rest is sorted by suffix, shard by shard.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, size = [], 0
+        shard, size, rows = [], 0, []
         mark, own = None, {}
 
         def close() -> int:
-            if len(own) > 1:
-                shard.extend((*place, piece) for piece, place in own.items())
-                return sum(map(len, own))
-            return 0
+            if len(own) < 2:
+                return 0
+            left, again = narrowed(own)
+            rows.extend(again)
+            if len(left) < 2 and not again:
+                return 0
+            shard.extend(left)
+            return sum(len(x[2]) for x in left)
 
         for batch in batches:
-            rows = []
-            for new, doc_id, start, n, piece in zip(*(c.to_pylist() for c in batch.columns)):
+            for new, doc_id, start, n, at, piece in zip(*(c.to_pylist() for c in batch.columns)):
                 if new != mark:
                     size += close()
                     mark, own = new, {}
                     if size >= SHARD:
-                        rows += repeats_in_shard(shard)
+                        rows.extend(repeats_in_shard(shard))
                         shard, size = [], 0
-                if own.setdefault(piece, (doc_id, start)) < (doc_id, start):
+                if own.setdefault(piece, (doc_id, start, at))[:2] < (doc_id, start):
                     rows.append((doc_id, start, n))
             yield _spans(rows)
+            rows.clear()
         close()
-        yield _spans(repeats_in_shard(shard) if shard else [])
+        yield _spans(rows + (repeats_in_shard(shard) if shard else []))
 
     compared = (stretches.where("piece IS NOT NULL").repartition("mark").sortWithinPartitions("mark", "doc_id", "start")
                 .mapInArrow(run, "doc_id long, start int, n int"))
@@ -180,7 +223,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     equal rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    near = texts.join(repeated_places(marks_of(texts), F.struct("start", "n", "mark")), "doc_id") \
+    # Left joins, so that both read the same exchange of the texts.
+    near = texts.join(repeated_places(marks_of(texts), F.struct("key", "place")), "doc_id", "left") \
         .select("doc_id", "text", "places")
     repeats = repeated_windows(stretches_to_compare(near)).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 

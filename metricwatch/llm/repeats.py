@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that a task works on at a time; a longer text is one piece.
 TEXT_AT_ONCE = 4 << 20
-_SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
 def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -28,25 +27,31 @@ def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield held
 
 
-def salt_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which each is left once and its repeats are spread, and whether a key occurs repeatedly here.
+def anchor_rows(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """``(key, salt, doc_id, place)`` of anchors; the place's lowest bit says if the key occurs repeatedly here.
 
-    A key that is everywhere then reaches a shuffle once per group of texts.
+    One anchor of each key has the salt 0 and is compared with the rest of the
+    corpus.  Its repeats have salts of their own, so a key that is everywhere
+    reaches one partition of a shuffle only once per group of texts.
     """
     order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    same = np.concatenate([[False], ranked[1:] == ranked[:-1]]) if len(keys) else np.zeros(0, bool)
-    twin = same | np.concatenate([same[1:], [False]]) if len(keys) else same
-    salted, known = np.empty_like(keys), np.empty(len(keys), bool)
-    salted[order] = np.where(same, ranked + _SALT * np.arange(1, len(keys) + 1, dtype=np.uint64), ranked)
-    known[order] = twin
-    return salted, known
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[order][1:] == keys[order][:-1]
+    salt, known = np.zeros(len(keys), np.int64), np.empty(len(keys), np.int64)
+    salt[order] = np.where(same[:-1], np.arange(len(keys)), 0)
+    known[order] = same[:-1] | same[1:]
+    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(salt), pa.array(ids), pa.array(places << 1 | known)],
+                           names=["key", "salt", "doc_id", "place"])
+
+
+ANCHOR_COLUMNS = "key long, salt long, doc_id long, place long"
 
 
 def repeated_places(anchors: DataFrame, place: Column) -> DataFrame:
-    """``(doc_id, places)``: per document, the places whose ``key`` occurs more than once in the corpus."""
-    times = F.count("*").over(Window.partitionBy("key"))
-    return (anchors.withColumn("times", times).where("known OR times > 1")
+    """``(doc_id, places)``: per document, the anchors whose key occurs more than once in the corpus."""
+    times = F.count("*").over(Window.partitionBy("key", "salt"))
+    return (anchors.withColumn("times", times).where("place % 2 = 1 OR times > 1")
+            .withColumn("place", F.shiftright("place", 1))
             .groupBy("doc_id").agg(F.collect_list(place).alias("places")))
 
 

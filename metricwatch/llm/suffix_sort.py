@@ -6,7 +6,9 @@ import heapq
 import pickle
 import tempfile
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
 
 #: Queue entries held in memory; the rest wait in sorted runs on the task's own disk until they are due.
 IN_MEMORY = 1_000_000
@@ -14,57 +16,87 @@ IN_MEMORY = 1_000_000
 BLOCK = 10_000
 
 
+def _stored(items: list) -> Iterator:
+    """Items from a file of blocks, which ends with the iteration."""
+    with tempfile.TemporaryFile() as file:
+        for start in range(0, len(items), BLOCK):
+            pickle.dump(items[start:start + BLOCK], file)
+        count = len(items)
+        del items
+        file.seek(0)
+        for _ in range(0, count, BLOCK):
+            yield from pickle.load(file)
+
+
+def disk_sorted(items: Iterable[tuple], in_memory: int = IN_MEMORY) -> Iterator[tuple]:
+    """Sort more items than memory holds, by merging sorted runs from disk."""
+    runs, held = [], []
+    for item in items:
+        held.append(item)
+        if len(held) == in_memory:
+            held.sort()
+            run = _stored(held)
+            held = []
+            runs.append(chain([next(run)], run))  # the first item makes it write its file
+    held.sort()
+    return heapq.merge(held, *runs) if runs else iter(held)
+
+
 class DiskQueue:
-    """A priority queue of tuples, smallest first, whose size memory doesn't limit."""
+    """A priority queue of suffixes by first letter; under one letter, first in is first out.
+
+    When it holds too much, the fullest letter's suffixes go to disk in
+    blocks, of which only the place stays in memory until they are due.
+    """
 
     def __init__(self, in_memory: int = IN_MEMORY):
         self.in_memory = in_memory
-        self.heap: list[tuple] = []
-        self.runs: list[tuple[tuple, int]] = []
-        self.sources: list[Iterator[tuple]] = []
-        self.files: list = []
-
-    def push(self, item: tuple) -> None:
-        heapq.heappush(self.heap, item)
-        if len(self.heap) > self.in_memory:
+        self.held = 0
+        self.letters: list[int] = []
+        self.waiting: dict[int, deque] = {}
+        self.file = None
+
+    def push(self, letter: int, item: tuple) -> None:
+        waiting = self.waiting.get(letter)
+        if waiting is None:
+            waiting = self.waiting[letter] = deque()
+            heapq.heappush(self.letters, letter)
+        waiting.append(item)
+        self.held += 1
+        if self.held > self.in_memory:
             self._spill()
 
     def _spill(self) -> None:
-        file = tempfile.TemporaryFile()
-        self.heap.sort()
-        for start in range(0, len(self.heap), BLOCK):
-            pickle.dump(self.heap[start:start + BLOCK], file)
-        file.seek(0)
-        self.heap = []
-        self.files.append(file)
-        self.sources.append(self._read(file))
-        self._refill(len(self.sources) - 1)
-
-    @staticmethod
-    def _read(file) -> Iterator[tuple]:
-        with file:
-            while True:
-                try:
-                    yield from pickle.load(file)
-                except EOFError:
-                    return
-
-    def _refill(self, source: int) -> None:
-        if (item := next(self.sources[source], None)) is not None:
-            heapq.heappush(self.runs, (item, source))
-
-    def peek(self) -> tuple | None:
-        """The smallest item, or None if the queue is empty."""
-        if self.runs and (not self.heap or self.runs[0][0] < self.heap[0]):
-            return self.runs[0][0]
-        return self.heap[0] if self.heap else None
-
-    def pop(self) -> tuple:
-        if self.runs and (not self.heap or self.runs[0][0] < self.heap[0]):
-            item, source = heapq.heappop(self.runs)
-            self._refill(source)
-            return item
-        return heapq.heappop(self.heap)
+        self.file = self.file or tempfile.TemporaryFile()
+        fullest = max(self.waiting.values(), key=len)
+        items = list(fullest)
+        fullest.clear()
+        for on_disk, group in groupby(items, lambda item: type(item) is int):
+            group = list(group)
+            if on_disk:
+                fullest.extend(group)
+                continue
+            self.held -= len(group)
+            for start in range(0, len(group), BLOCK):
+                fullest.append(self.file.seek(0, 2))
+                pickle.dump(group[start:start + BLOCK], self.file)
+
+    def pop(self, last: int | None) -> tuple | None:
+        """The next item, or None if no letter up to ``last`` waits."""
+        if not self.letters or (last is not None and self.letters[0] > last):
+            return None
+        waiting = self.waiting[self.letters[0]]
+        item = waiting.popleft()
+        if type(item) is int:
+            self.file.seek(item)
+            block = pickle.load(self.file)
+            self.held += len(block)
+            waiting.extendleft(reversed(block))
+            item = waiting.popleft()
+        self.held -= 1
+        if not waiting:
+            del self.waiting[heapq.heappop(self.letters)]
+        return item
 
 
 class DiskStack:
@@ -112,9 +144,8 @@ def _induce(text: Sequence[int], smaller: bytearray, seeds: Iterator[tuple[int,
     ``(position, shared, induced)`` in that order, ``shared`` with the suffix
     scanned before.
 
-    A queue tuple holds the first letter, its order of arrival, the position
-    and the prefix shared with the tuple that arrived before under the same
-    letter.  That is one more than what their sources share, the least shared
+    A queue tuple holds the position and the prefix shared with the tuple that
+    arrived before under the same letter.  That is one more than what their sources share, the least shared
     prefix on the way from one source to the other, which a stack of minima
     answers.
     """
@@ -125,11 +156,13 @@ def _induce(text: Sequence[int], smaller: bytearray, seeds: Iterator[tuple[int,
     least: list[int] = []
     before, step = -1, 0
     seed = next(seeds, None)
-    while (head := queue.peek()) is not None or seed is not None:
+    while True:
         # Under one letter, induced suffixes come before the seeds.
-        induced = head is not None and (seed is None or head[0] <= sign * text[seed[0]])
-        if induced:
-            _, _, at, shared = queue.pop()
+        item = queue.pop(None if seed is None else sign * text[seed[0]])
+        if induced := item is not None:
+            at, shared = item
+        elif seed is None:
+            return
         else:
             at, shared = seed
             seed = next(seeds, None)
@@ -147,7 +180,7 @@ def _induce(text: Sequence[int], smaller: bytearray, seeds: Iterator[tuple[int,
             letter = text[at - 1]
             common = min(limit, 1 + least[bisect_right(steps, source[letter])]) if letter in source else 0
             source[letter] = step
-            queue.push((sign * letter, step, at - 1, common))
+            queue.push(sign * letter, (at - 1, common))
         before = at
         step += 1
 
@@ -167,17 +200,16 @@ def sorted_suffixes(text: Sequence[int], limit: int, in_memory: int = IN_MEMORY)
     for i in range(len(text) - 2, -1, -1):
         smaller[i] = text[i] < text[i + 1] or (text[i] == text[i + 1] and smaller[i + 1])
     turns = [i for i in range(1, len(text)) if smaller[i] and not smaller[i - 1]] or [len(text) - 1]
-    stretches = DiskQueue(in_memory)
-    for i, start in enumerate(turns):
-        end = turns[i + 1] if i + 1 < len(turns) else start
-        stretches.push((tuple(2 * text[k] + smaller[k] for k in range(start, end + 1)), i))
+    typed = [2 * letter + s for letter, s in zip(text, smaller)]
+    ends = turns[1:] + turns[-1:]
     order, ranks, rank, last = [], [0] * len(turns), -1, None
-    while stretches.peek() is not None:
-        stretch, i = stretches.pop()
-        rank += stretch != last
-        last = stretch
+    for stretch, i in disk_sorted(((typed[a:b + 1], i) for i, (a, b) in enumerate(zip(turns, ends))), in_memory):
+        if stretch != last:
+            rank += 1
+            last = stretch
         ranks[i] = rank
         order.append(i)
+    del typed
     if rank + 1 < len(turns):
         order = [len(turns) - 1, *reversed([at for at, _ in sorted_suffixes(ranks, 1, in_memory)])]
     seeds = ((turns[i], common_prefix(text, turns[order[k - 1]], turns[i], limit) if k else 0) for k, i in enumerate(order))

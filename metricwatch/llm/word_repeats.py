@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricwatch.llm.repeats import covered, repeated_places, salt_repeats, texts_of
+from metricwatch.llm.repeats import ANCHOR_COLUMNS, anchor_rows, covered, repeated_places, texts_of
 
 #: Any two positions reach the cover together within PERIOD - 1 steps: each difference modulo PERIOD occurs in it.
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -37,21 +37,15 @@ def window_hashes(words: np.ndarray, size: int, which: int = 0) -> np.ndarray:
 
 
 def anchors_of(docs: DataFrame) -> DataFrame:
-    """``(key, doc_id, at, known)``: the anchors at cover positions of every text."""
+    """``(key, salt, doc_id, place)``: the anchors at cover positions of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in texts_of(batches):
-            keys, ids, places = [], [], []
-            for doc_id, text in group:
-                hashes = window_hashes(word_hashes(text), ANCHOR)
-                at = np.flatnonzero(np.isin(np.arange(len(hashes)) % PERIOD, COVER))
-                keys.append(hashes[at])
-                ids.append(np.full(len(at), doc_id, np.int64))
-                places.append(at.astype(np.int32))
-            key, known = salt_repeats(np.concatenate(keys))
-            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(np.concatenate(ids)),
-                                   pa.array(np.concatenate(places)), pa.array(known)], names=["key", "doc_id", "at", "known"])
+            hashes = [window_hashes(word_hashes(text), ANCHOR) for _, text in group]
+            places = [np.flatnonzero(np.isin(np.arange(len(h)) % PERIOD, COVER)) for h in hashes]
+            ids = np.repeat(np.array([r[0] for r in group], np.int64), list(map(len, places)))
+            yield anchor_rows(np.concatenate([h[at] for h, at in zip(hashes, places)]), ids, np.concatenate(places))
 
-    return docs.mapInArrow(run, "key long, doc_id long, at int, known boolean")
+    return docs.mapInArrow(run, ANCHOR_COLUMNS)
 
 
 def candidate_windows(texts: DataFrame) -> DataFrame:
@@ -67,7 +61,7 @@ def candidate_windows(texts: DataFrame) -> DataFrame:
             for doc_id, text, places in group:
                 words = word_hashes(text)
                 n = len(words) - WINDOW + 1
-                if n <= 0:
+                if n <= 0 or not places:
                     continue
                 near = np.zeros(n + PERIOD, bool)
                 for back in range(PERIOD):
@@ -113,7 +107,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     document count as one document and give equal rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    near = texts.join(repeated_places(anchors_of(texts), F.col("at")), "doc_id").select("doc_id", "text", "places")
+    # Left joins, so that both read the same exchange of the texts.
+    near = texts.join(repeated_places(anchors_of(texts), F.col("place")), "doc_id", "left").select("doc_id", "text", "places")
     here = F.struct("doc_id", "start")
     repeats = (candidate_windows(near).withColumn("first", F.min(here).over(Window.partitionBy("key", "check")))
                .where(F.col("later") | (F.col("first") < here))
