@@ -15,7 +15,7 @@ from metricwatch.llm.repeats import ANCHOR_COLUMNS, anchor_rows, covered, repeat
 from metricwatch.llm.suffix_sort import sorted_suffixes
 
 #: Bytes of a passage that counts as repeated, and of the mark that stands for it.
-WINDOW, MARK = 100, 32
+WINDOW, MARK = 100, 24
 #: Bytes of text whose suffixes are sorted together, unless one mark has more.
 SHARD = 1 << 20
 #: Window starts whose marks are chosen at a time.
@@ -193,6 +193,9 @@ def repeated_windows(stretches: DataFrame) -> DataFrame:
 
         for batch in batches:
             for new, doc_id, start, n, at, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                if piece is None:
+                    rows.append((doc_id, start, n))
+                    continue
                 if new != mark:
                     size += close()
                     mark, own = new, {}
@@ -206,9 +209,10 @@ def repeated_windows(stretches: DataFrame) -> DataFrame:
         close()
         yield _spans(rows + (repeats_in_shard(shard) if shard else []))
 
-    compared = (stretches.where("piece IS NOT NULL").repartition("mark").sortWithinPartitions("mark", "doc_id", "start")
-                .mapInArrow(run, "doc_id long, start int, n int"))
-    return compared.unionByName(stretches.where("piece IS NULL").select("doc_id", "start", "n"))
+    # Stretches known to repeat need no comparison and are spread over all partitions.
+    spread = F.when(F.col("piece").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("mark"))
+    return (stretches.withColumn("mark", spread).repartition("mark").sortWithinPartitions("mark", "doc_id", "start")
+            .mapInArrow(run, "doc_id long, start int, n int"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -25,11 +25,11 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """Component of every node that has a link: ``(node, component)``, the component being its smallest node.
+    """Component of every linked node but the smallest of each: ``(node, component)``, the component being that smallest node.
 
     Nodes are integers.  Links have no direction; repeated links, links of a
-    node to itself and links with a NULL end change nothing.  A node whose only
-    link is to itself, like one without links, is not in the result.  Both
+    node to itself and links with a NULL end change nothing.  Nodes without links to
+    others are not in the result.  Both
     contractions keep the number of links from growing, and each round's links
     are written to the shared folder.
     """
