@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A feed value is a number when, once spaces and tabs around it are removed, it is
 # an optional sign, digits with an optional decimal point and fraction, and an
 # optional exponent; or the word NaN.
-NUMBER_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)$"
+NUMBER_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)\z"
 
 
 def strip_blanks(col: Column) -> Column:

@@ -42,12 +42,14 @@ def _close(a: Sequence[float], b: Sequence[float], rel: float) -> bool:
 
 def fit_kmeans(df: DataFrame, cols: Sequence[str] = METRICS, k: int = 10, max_iter: int = 1000,
                seed: int | None = None, tol: float = 1e-4, init_mode: str = "random",
-               settle_steps: int = 50, settle_rel: float = 1e-9, persist: bool = True) -> FitResult:
+               settle_rel: float = 1e-4, persist: bool = True) -> FitResult:
     """Euclidean k-means with random initial centres on the raw feature columns.
 
     The points are persisted for the iterations and released afterwards
     (``persist=False`` when the caller already holds them persisted).  A fit
     may return fewer than k centres (repeated values make repeated starts).
+    ``max_iter`` bounds all steps together; ``converged`` says whether every
+    centre is the mean of its points within ``settle_rel``.
     """
     cols = list(cols)
     points = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
@@ -71,14 +73,14 @@ def fit_kmeans(df: DataFrame, cols: Sequence[str] = METRICS, k: int = 10, max_it
             current = [model.centers[model.labels.index(lab)] for lab in labels]
             settled = len(labels) == len(model.labels) and all(
                 _close(m, c, settle_rel) for m, c in zip(means, current))
-            if settled or steps >= settle_steps:
+            if settled or iterations + steps >= max_iter:
                 final = CentroidModel(features=tuple(cols), labels=tuple(range(len(labels))),
                                       centers=tuple(current), sizes=tuple(stats[lab][0] for lab in labels),
                                       k=k)
                 break
             model = CentroidModel(features=tuple(cols), labels=tuple(range(len(labels))), centers=tuple(means))
             steps += 1
-        return FitResult(final.with_normal(None), iterations, iterations < max_iter, steps)
+        return FitResult(final.with_normal(None), iterations, settled, steps)
     finally:
         if persist:
             points.unpersist()

@@ -32,11 +32,11 @@ def archive_file_filter(path_col: str = "file_path"):
 def scan_metric_archive(lines: DataFrame) -> DataFrame:
     """Archive rows ``(file_path, line_no, raw_value)``, each file's first line dropped as a header.
 
-    Blank lines are skipped.  ``raw_value`` is the second CSV field with quotes
+    Empty lines are skipped.  ``raw_value`` is the second CSV field with quotes
     removed and spaces and tabs stripped, NULL when absent or empty.
     """
     return (lines.where(archive_file_filter() & (F.col("line_no") > 0)
-                        & ~F.col("line").rlike(r"^[\x00-\x20]*$"))
+                        & (F.length("line") > 0))
             .select("file_path", "line_no", csv_value_field("line").alias("raw_value")))
 
 

@@ -142,10 +142,13 @@ def export_metric_feeds(spark: SparkSession, data_dir: str, out_root: str | None
 
 
 def write_metric_feeds(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Route rendered feed lines to one folder per metric, then read the folders back as ``(feed, line)``."""
+    """Route rendered feed lines to one folder per host and metric, then read the folders back as ``(feed, line)``.
+
+    The per-batch monitor reads the folders as they are.
+    """
     root = out_root or fresh_dir(spark, "metric-feeds")
     rows = format_metric_lines(spark, data_dir).select(F.col("type").alias("feed"), "pos", "line", "host")
-    write_feed_folders(rows, root, folder_cols=("feed",), order_col=None)
+    write_feed_folders(rows, root, order_col=None)
     return read_feed_folders(spark, root).select("feed", "line")
 
 
@@ -161,7 +164,7 @@ SELECT file_path, line_no, {_CSV_VALUE} AS raw_value
 FROM archive_lines
 WHERE len(string_split(file_path, '/')) = 2 AND split_part(file_path, '/', 2) LIKE '%.csv'
   AND NOT starts_with(split_part(file_path, '/', 2), '_') AND NOT starts_with(split_part(file_path, '/', 2), '.')
-  AND line_no > 0 AND NOT regexp_full_match(line, '[\\x00-\\x20]*')"""
+  AND line_no > 0 AND line <> ''"""
 
 _TAGS = """
   list_filter([CASE WHEN contains({t}, 'cpu') THEN 'cpu' END, CASE WHEN contains({t}, 'disk') THEN 'disk' END,

@@ -8,7 +8,6 @@ streaming monitors in ``metricwatch.streaming`` do the same on live folders.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -204,23 +203,16 @@ def arrival_watermarks(readings: DataFrame, delay_seconds: int = WATERMARK_SECON
                                       - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark"))
 
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def late_readings(spark: SparkSession, data_dir: str, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """Known-tag readings whose event time is behind their arrival batch's watermark.
 
-    These are the rows a windowed stream with that watermark drops.  The
-    watermark table has one row per arrival hour (8,760 a year), computed from
-    two columns and persisted; it is broadcast after its size is counted, and
-    joined by a shuffle beyond ``BROADCAST_ROW_LIMIT`` rows.
+    These are the rows a windowed stream with that watermark drops.
     """
     readings = _readings(spark, data_dir)
-    marks = arrival_watermarks(readings, delay_seconds).persist(StorageLevel.MEMORY_AND_DISK)
-    small = marks.count() <= BROADCAST_ROW_LIMIT
+    marks = arrival_watermarks(readings, delay_seconds)
     kept = (records.filter_known_metrics(readings).where(F.col("ts").isNotNull())
             .withColumn("batch", floor_time(F.col("arrived_at"), 3600)))
-    return (kept.join(F.broadcast(marks) if small else marks, "batch")
+    return (kept.join(marks, "batch")
             .where(F.col("ts") < F.col("watermark"))
             .select("reading_id", "host", "type", "ts", "arrived_at", "watermark"))
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +21,13 @@ from metricwatch.schemas import TIMED_LINE
 _PARTS = [T.StructField("host", T.StringType()), T.StructField("feed", T.StringType())]
 
 
+#: Files that are older than the newest one by more than this are not read; a running query remembers younger ones.
+#: Pass another ``maxFileAge`` in ``options`` to read older files, or to remember fewer.
+MAX_FILE_AGE = "3650d"
+
+
 def _stream(spark: SparkSession, max_files_per_trigger: int | None, options: dict | None):
-    reader = spark.readStream.option("maxFileAge", "3650d")
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     for key, value in (options or {}).items():
@@ -54,13 +58,12 @@ def number_lines(batch: DataFrame) -> DataFrame:
     A landed file is read whole within one micro-batch, split by split, and
     ``monotonically_increasing_id`` taken directly on the batch's scan counts
     lines consecutively within a task, so a line's position is its id minus
-    its split's first id plus the lines of earlier splits.  The numbered
-    batch is persisted so the per-split aggregate and the lines see the same
-    ids; a lost block is recomputed from the same splits with the same ids.
+    its split's first id plus the lines of earlier splits.  The
+    per-split aggregate and the lines read the same splits in the same order,
+    so they see the same ids.
     """
     if "scan_id" not in batch.columns:
         batch = batch.withColumn("scan_id", F.monotonically_increasing_id())
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     splits = batch.groupBy("file_path", "file_block_start").agg(F.min("scan_id").alias("__first"),
                                                                 F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,15 +107,17 @@ def write_feed_folders(lines: DataFrame, root: str, folder_cols: Sequence[str] =
                        order_col: str | None = "pos", mode: str = "errorifexists") -> None:
     """Write ``line`` text into one folder per value of ``folder_cols`` (``host=../feed=..``).
 
-    Rows are clustered by folder before writing, so each task writes whole
-    folders and lines keep their order within a file.  The folder column must
+    With ``order_col``, each task writes whole folders and lines keep their
+    order within a file.  Without, a folder with many lines is spread over
+    several tasks and files.  The folder column must
     not be called ``type``: a reader of the root would take it for a field.
     """
     if "type" in folder_cols:
         raise ValueError("name the folder column 'feed', not 'type'")
-    ordered = lines.repartition(*folder_cols)
     if order_col:
-        ordered = ordered.sortWithinPartitions(*folder_cols, order_col)
+        ordered = lines.repartition(*folder_cols).sortWithinPartitions(*folder_cols, order_col)
+    else:
+        ordered = lines.hint("rebalance", *folder_cols)
     ordered.select(*folder_cols, "line").write.mode(mode).partitionBy(*folder_cols).text(root)
 
 

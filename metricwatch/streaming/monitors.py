@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -140,13 +140,22 @@ def _windowed(readings: DataFrame, length: str, slide: str | None, watermark: st
     return source.where(F.col("ts").isNotNull()), event_window("ts", length, slide).alias("w")
 
 
+def _timed_metric(metrics: Sequence[str]) -> Column:
+    """The tag filter of the windowed monitors.
+
+    It names the time column, so the optimizer keeps it above the watermark
+    and rows with other tags advance the watermark too.
+    """
+    return F.when(F.col("ts").isNotNull(), is_known_metric(F.col("type"), metrics))
+
+
 def window_means_live(readings: DataFrame, out_path: str, checkpoint: str, length: str = "3 seconds",
                       slide: str | None = "1 second", watermark: str = "10 minutes",
                       keys: Sequence[str] = ("host",), trigger: dict | None = None,
                       metrics: Sequence[str] = METRICS) -> StreamingQuery:
     """Event-time window means per key and metric; closed windows only (append), bounded state."""
     kept, w = _windowed(readings, length, slide, watermark)
-    kept = kept.where(is_known_metric(F.col("type"), metrics))
+    kept = kept.where(_timed_metric(metrics))
     rows = (kept.groupBy(*keys, "type", w).agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n"))
             .select(*keys, "type", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "mean", "n"))
@@ -156,19 +165,27 @@ def window_means_live(readings: DataFrame, out_path: str, checkpoint: str, lengt
 def monitor_windows_live(readings: DataFrame, model: CentroidModel, verdict_path: str, checkpoint: str,
                          length: str = "3 seconds", slide: str | None = "1 second",
                          watermark: str = "10 minutes", keys: Sequence[str] = ("host",),
-                         on_alert: AlertHook | None = None, trigger: dict | None = None,
-                         metrics: Sequence[str] = METRICS) -> StreamingQuery:
-    """Score each closed event-time window per key; late contributions behind the watermark are dropped."""
+                         trigger: dict | None = None, metrics: Sequence[str] = METRICS) -> StreamingQuery:
+    """Score each closed event-time window per key; late contributions behind the watermark are dropped.
+
+    Scoring is stateless after the aggregate, so the verdicts go straight to
+    the exactly-once file sink.  ``alert_on_verdicts`` watches that table and
+    calls an alert hook.
+    """
     kept, w = _windowed(readings, length, slide, watermark)
-    kept = kept.where(is_known_metric(F.col("type"), metrics))
+    kept = kept.where(_timed_metric(metrics))
     rows = (kept.groupBy(*keys, w).agg(*metric_columns("type", "value", metrics))
             .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *metrics))
-    if on_alert is None:
-        # Scoring is stateless after the aggregate, so without a hook the verdicts go
-        # straight to the exactly-once file sink, with no Python round trip per batch.
-        return copy_stream(flag_anomalies(rows, model, metrics), verdict_path, checkpoint, trigger)
-    sink = BatchSink(verdict_path, lambda b: flag_anomalies(b, model, metrics), on_alert)
-    return _start(rows, sink, checkpoint, trigger, "append")
+    return copy_stream(flag_anomalies(rows, model, metrics), verdict_path, checkpoint, trigger)
+
+
+def alert_on_verdicts(spark: SparkSession, verdict_path: str, checkpoint: str, on_alert: AlertHook,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Watch a table of verdicts and hand the anomalies of newly written rows to a hook, many files at a time."""
+    verdicts = spark.readStream.schema(spark.read.parquet(verdict_path).schema).parquet(verdict_path)
+    writer = (verdicts.where(F.col("status") == "anomaly").writeStream.foreachBatch(on_alert)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def copy_stream(df: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -1,8 +1,8 @@
 """The verdict sink: every micro-batch's rows in a queryable Parquet table.
 
-Rows are written under ``batch_id=<id>`` with dynamic partition overwrite, so
-a batch replayed after a failure replaces its own rows and never duplicates
-them.  ``foreachBatch`` delivers at least once, so the alert hook receives the
+Each batch has a folder of its own, ``batch_id=<id>``.  A batch replayed after
+a failure replaces what its folder holds, also when it yields no rows now, and
+never duplicates any.  ``foreachBatch`` delivers at least once, so the alert hook receives the
 batch id and may be called again for a replayed batch.
 """
 
@@ -18,10 +18,8 @@ AlertHook = Callable[[DataFrame, int], None]
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the rows of ``batch_id`` in the table at ``path``."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    """Replace the rows of ``batch_id`` in the table at ``path``; without rows, a file with the columns remains."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
 class BatchSink:

@@ -159,3 +159,12 @@ def test_distance_quantiles_match_exact_ones(spark):
         for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             ranks = np.searchsorted(np.sort(d), row[name], side="right") / len(d)
             assert abs(ranks - q) <= 0.01, (label, name)
+
+
+def test_iterations_are_bounded(spark):
+    from metricwatch.operators.kmeans import fit_kmeans
+
+    points = spark.range(500).selectExpr("rand(1) * 100 AS cpu", "rand(2) * 100 AS disk", "rand(3) * 100 AS net")
+    short = fit_kmeans(points, k=8, max_iter=1, seed=1)
+    assert short.iterations + short.settle_steps == 1 and not short.converged
+    assert fit_kmeans(points, k=8, seed=1).converged

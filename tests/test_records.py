@@ -89,3 +89,10 @@ def test_plain_decimal_at_extreme_magnitudes(spark):
     for r in df.select("x", plain_decimal(F.col("x")).alias("s")).collect():
         assert "E" not in r["s"] and "." in r["s"], r
         assert float(r["s"]) == r["x"], r
+
+
+def test_a_line_terminator_after_the_number_makes_it_bad(spark):
+    from metricwatch.operators.records import parse_metric_lines
+
+    lines = spark.createDataFrame([("cpu,5\r",), ("cpu,5\u0085",), ("cpu,5",)], "line string")
+    assert sorted(r["value"] for r in parse_metric_lines(lines).collect()) == [0.0, 0.0, 5.0]

@@ -166,3 +166,28 @@ def test_replayed_batch_realerts_without_duplicating_rows(spark, scratch):
     assert calls == [(0, 0), (1, 0), (2, 1), (2, 1)]
     assert read_batches(spark, out).count() == 3
     assert [r["batch_id"] for r in read_batches(spark, alerts).collect()] == [2]
+
+
+def test_rows_of_other_tags_advance_the_watermark(spark, scratch):
+    root, out, ckpt = (os.path.join(scratch, p) for p in ("feed", "out", "ckpt"))
+    schema = "host string, type string, ts timestamp, value double"
+    batches = [[("h1", "mem", "2024-01-01 01:00:00", 1.0)], [("h1", "cpu", "2024-01-01 00:00:00", 5.0)],
+               [("h1", "cpu", "2024-01-01 01:00:00", 7.0)], [("h1", "mem", "2024-01-01 03:00:00", 1.0)]]
+    for rows in batches:
+        frame = spark.createDataFrame(rows, "host string, type string, ts string, value double")
+        frame.withColumn("ts", frame.ts.cast("timestamp")).coalesce(1).write.mode("append").parquet(root)
+        _run(monitors.window_means_live(spark.readStream.schema(schema).parquet(root), out, ckpt,
+                                        trigger={"availableNow": True}))
+    assert {r["mean"] for r in spark.read.parquet(out).collect()} == {7.0}
+
+
+def test_a_replay_without_rows_clears_its_batch(spark, scratch):
+    from metricwatch.streaming.sink import write_batch
+
+    rows = spark.range(3)
+    write_batch(rows, scratch + "/t", 0)
+    write_batch(rows, scratch + "/t", 1)
+    write_batch(rows.where("id > 5"), scratch + "/t", 1)
+    assert spark.read.parquet(scratch + "/t").groupBy("batch_id").count().collect() == [(0, 3)]
+    write_batch(rows.where("id > 5"), scratch + "/none", 0)
+    assert spark.read.parquet(scratch + "/none").count() == 0
