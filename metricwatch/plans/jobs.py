@@ -56,14 +56,17 @@ def archive_to_model(spark: SparkSession, lines: DataFrame, files: DataFrame, tr
 
 
 def monitor_feed_batches(spark: SparkSession, feed_root: str, model_path: str, verdict_path: str, checkpoint: str,
-                         seconds: int = 3, quarantine_path: str | None = None,
-                         on_alert: AlertHook | None = None) -> StreamingQuery:
+                         seconds: int = 3, on_alert: AlertHook | None = None) -> StreamingQuery:
     """Per-batch monitor on untimed feed folders ``<root>/host=<h>/feed=<f>/``, one batch every ``seconds``."""
     model = load_model(spark, model_path)
     lines = stream_text_lines(spark, feed_root)
-    sink_lines = lines.drop("file_block_start", "file_path")
-    return monitors.monitor_batches(sink_lines, model, verdict_path, checkpoint, seconds=seconds,
-                                    quarantine_path=quarantine_path, on_alert=on_alert)
+    return monitors.monitor_batches(lines, model, verdict_path, checkpoint, seconds=seconds, on_alert=on_alert)
+
+
+def quarantine_feed_lines(spark: SparkSession, feed_root: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
+    """Collect the malformed lines of untimed feed folders next to the per-batch monitor."""
+    lines = stream_text_lines(spark, feed_root).drop("file_block_start", "file_path")
+    return monitors.quarantine_lines(lines, quarantine_path, checkpoint)
 
 
 def monitor_feed_running(spark: SparkSession, feed_root: str, model_path: str, verdict_path: str, checkpoint: str,

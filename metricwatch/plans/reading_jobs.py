@@ -8,6 +8,9 @@ streaming monitors in ``metricwatch.streaming`` do the same on live folders.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,27 +70,26 @@ def format_timed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_timed_feeds(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Write rendered timed lines into one folder per metric, check the folders, return the exported rows.
+    """Write rendered timed lines into one folder per metric and return them as read back.
 
     The folders (``host=<h>/feed=<metric>/``) hold exactly the feed format, so
     the timed monitor's fixed schema reads them and takes the host from the
-    path.  The written lines are read back and
-    counted per (feed, line) against the rendered rows; any difference fails
-    the job.  The count is an aggregate, so even a line repeated millions of
-    times is checked with partial sums.  Returns ``(feed, reading_id, line)``.
+    path.  The format has no room for ids: equal lines of a folder are counted
+    on both sides, any difference fails the job, and each line read back then
+    gets the ids of the readings it renders.  Returns ``(feed, reading_id, line)``.
     """
     root = out_root or fresh_dir(spark, "timed-feeds")
     kept = records.filter_known_metrics(_readings(spark, data_dir))
     rendered = records.format_timed_lines(kept).select("host", F.col("type").alias("feed"), "reading_id", "line")
     write_feed_folders(rendered, root, folder_cols=("host", "feed"), order_col=None)
     keys = ["host", "feed", "line"]
-    written = read_feed_folders(spark, root).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_written"))
-    source = rendered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_source"))
-    diff = (written.join(source, keys, "full")
-            .where(~F.col("n_written").eqNullSafe(F.col("n_source"))))
-    if diff.limit(1).count():
+    written = read_feed_folders(spark, root).select(*keys)
+    both = written.withColumn("n", F.lit(1)).unionByName(rendered.select(*keys).withColumn("n", F.lit(-1)))
+    if not both.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0").isEmpty():
         raise RuntimeError(f"feed folders at {root} do not hold the rendered lines")
-    return rendered.select("feed", "reading_id", "line")
+    lines, source = written.distinct().alias("w"), rendered.alias("r")
+    same = reduce(and_, (F.col(f"w.{key}").eqNullSafe(F.col(f"r.{key}")) for key in keys))
+    return lines.join(source, same).select("w.feed", "r.reading_id", "w.line")
 
 
 # --- means -----------------------------------------------------------------------------

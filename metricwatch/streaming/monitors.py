@@ -3,7 +3,9 @@
 Three meanings of "the mean" are offered, each one stateful step at most:
 
 * per batch (``monitor_batches``, ``batch_means``): the files that landed in
-  one processing-time interval, with no carried state;
+  one slot of some seconds.  Update mode: files of a slot that a later trigger
+  picks up revise the slot's row, and ``read_newest_rows`` returns the last
+  one.  A slot's sums are dropped once newer files make it old enough;
 * running (``monitor_running``, ``running_means``): everything since start-up,
   a complete-mode aggregate whose state is one row per key;
 * event-time windows (``monitor_windows_live``, ``window_means_live``):
@@ -19,7 +21,8 @@ query checkpoints, so a restart resumes from the last committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricwatch import METRICS
 from metricwatch.functions.metrics import is_known_metric, metric_columns
-from metricwatch.functions.time import floor_time
 from metricwatch.operators.clustering import CentroidModel, flag_anomalies
 from metricwatch.operators.features import event_window
 from metricwatch.operators.records import filter_known_metrics, invalid_lines, parse_metric_lines
@@ -46,50 +48,76 @@ def _start(df: DataFrame, sink: BatchSink, checkpoint: str, trigger: dict | None
     return writer.start()
 
 
-def slot_start(col: str, seconds: int):
-    """``col`` rounded down to a multiple of ``seconds`` since the epoch."""
-    return floor_time(F.col(col), seconds)
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings for the streams started inside; a stream keeps the settings that it started with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _slots(lines: DataFrame, seconds: int, time_col: str, metrics: Sequence[str]) -> DataFrame:
+    """Parsed lines of known metrics with their arrival slot ``w``."""
+    parsed = filter_known_metrics(parse_metric_lines(lines), metrics=metrics)
+    return parsed.withColumn("w", F.window(time_col, f"{seconds} seconds"))
 
 
-def batch_verdicts(lines: DataFrame, model: CentroidModel, seconds: int = 3, keys: Sequence[str] = ("host",),
-                   time_col: str = "arrived_at", metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Verdicts of one batch of untimed lines: parse, keep known tags, mean per slot and key, score."""
-    parsed = filter_known_metrics(parse_metric_lines(lines), metrics=metrics)
-    parsed = parsed.withColumn("batch_start", slot_start(time_col, seconds))
-    rows = parsed.groupBy("batch_start", *keys).agg(*metric_columns("type", "value", metrics))
-    return flag_anomalies(rows, model, metrics)
+def batch_feature_rows(lines: DataFrame, seconds: int = 3, keys: Sequence[str] = ("host",),
+                       time_col: str = "arrived_at", metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Means of untimed lines per arrival slot and key, one column per metric."""
+    rows = _slots(lines, seconds, time_col, metrics).groupBy("w", *keys).agg(*metric_columns("type", "value", metrics))
+    return rows.select(F.col("w.start").alias("batch_start"), *keys, *metrics)
 
 
-def batch_means_frame(lines: DataFrame, seconds: int = 3, keys: Sequence[str] = ("host",),
-                      time_col: str = "arrived_at", metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Means per slot, key and metric of one batch of untimed lines; zeros from bad values count."""
-    parsed = filter_known_metrics(parse_metric_lines(lines), metrics=metrics)
-    parsed = parsed.withColumn("batch_start", slot_start(time_col, seconds))
-    return parsed.groupBy("batch_start", *keys, "type").agg(F.avg("value").alias("mean"),
-                                                           F.count(F.lit(1)).alias("n"))
+def batch_metric_means(lines: DataFrame, seconds: int = 3, keys: Sequence[str] = ("host",),
+                       time_col: str = "arrived_at", metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Means of untimed lines per arrival slot, key and metric; zeros from bad values count."""
+    rows = _slots(lines, seconds, time_col, metrics).groupBy("w", *keys, "type") \
+        .agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n"))
+    return rows.select(F.col("w.start").alias("batch_start"), *keys, "type", "mean", "n")
+
+
+def _start_slots(rows: DataFrame, sink: BatchSink, checkpoint: str, seconds: int, trigger: dict | None) -> StreamingQuery:
+    # Without new files no slot changes, so no batch is run only to drop old slots.
+    with _session_settings(rows.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return _start(rows, sink, checkpoint, trigger or {"processingTime": f"{seconds} seconds"}, "update")
 
 
 def monitor_batches(lines: DataFrame, model: CentroidModel, verdict_path: str, checkpoint: str,
-                    seconds: int = 3, keys: Sequence[str] = ("host",), quarantine_path: str | None = None,
-                    on_alert: AlertHook | None = None, trigger: dict | None = None,
-                    time_col: str = "arrived_at") -> StreamingQuery:
-    """Score every processing-time batch of the untimed feed on its own.
-
-    The default trigger is a processing-time trigger of ``seconds``; each
-    batch's lines are grouped by their arrival slot and key.  Malformed lines
-    are written to ``quarantine_path`` per batch.
+                    seconds: int = 3, keys: Sequence[str] = ("host",), on_alert: AlertHook | None = None,
+                    trigger: dict | None = None, time_col: str = "arrived_at", lateness: str = "1 hour") -> StreamingQuery:
+    """Score every arrival slot of the untimed feed on its own.
+
+    The default trigger is a processing-time trigger of ``seconds``; lines are
+    grouped by their arrival slot and key.  If two triggers share the files of
+    a slot, the second writes the verdict on all of them, under its own batch
+    id, and alerts again if that is an anomaly.  Files that arrived more than
+    ``lateness`` before the newest one are not read into closed slots.
     """
-    side = {quarantine_path: invalid_lines} if quarantine_path else {}
-    sink = BatchSink(verdict_path, lambda b: batch_verdicts(b, model, seconds, keys, time_col), on_alert, side)
-    return _start(lines, sink, checkpoint, trigger or {"processingTime": f"{seconds} seconds"}, "append")
+    rows = batch_feature_rows(lines.withWatermark(time_col, lateness), seconds, keys, time_col, METRICS)
+    sink = BatchSink(verdict_path, lambda b: flag_anomalies(b, model), on_alert)
+    return _start_slots(rows, sink, checkpoint, seconds, trigger)
 
 
 def batch_means(lines: DataFrame, out_path: str, checkpoint: str, seconds: int = 3,
                 keys: Sequence[str] = ("host",), trigger: dict | None = None,
-                time_col: str = "arrived_at") -> StreamingQuery:
-    """Per-batch means per slot, key and metric, with no carried state."""
-    sink = BatchSink(out_path, lambda b: batch_means_frame(b, seconds, keys, time_col))
-    return _start(lines, sink, checkpoint, trigger or {"processingTime": f"{seconds} seconds"}, "append")
+                time_col: str = "arrived_at", lateness: str = "1 hour") -> StreamingQuery:
+    """Means per arrival slot, key and metric; slots shared by two triggers are revised as in ``monitor_batches``."""
+    rows = batch_metric_means(lines.withWatermark(time_col, lateness), seconds, keys, time_col)
+    return _start_slots(rows, BatchSink(out_path), checkpoint, seconds, trigger)
+
+
+def quarantine_lines(lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the malformed lines of the untimed feed, with the reason, in a table of their own."""
+    return copy_stream(invalid_lines(lines), out_path, checkpoint, trigger)
 
 
 def running_feature_rows(readings: DataFrame, keys: Sequence[str] = ("host",),
@@ -119,24 +147,16 @@ def running_means(readings: DataFrame, out_path: str, checkpoint: str, keys: Seq
     return _start(rows, BatchSink(out_path), checkpoint, trigger, "complete")
 
 
-def current_watermark_filtering(spark) -> None:
-    """Drop late rows by the current batch's watermark, not the previous batch's.
-
-    Spark 3.4+ filters late rows with the watermark of the batch before when
-    several stateful operators may be chained; a monitor has one, and the
-    current watermark is the documented semantics: a row skips every window
-    that ends at or before the watermark of the batch it arrives in.  The
-    setting applies to the whole session and must stay the same on restart.
-    """
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+#: Drop late rows by the current batch's watermark, not the previous batch's.  Spark 3.4+ uses the latter when several
+#: stateful operators may be chained; a monitor has one, and a row skips every window that ends at or before the
+#: watermark of the batch it arrives in.
+CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def _windowed(readings: DataFrame, length: str, slide: str | None, watermark: str | None):
+def _windowed(readings: DataFrame, length: str, slide: str | None, watermark: str):
     # The watermark follows the largest time of every row the stream delivers, so it is
     # set before any filtering.
-    if watermark:
-        current_watermark_filtering(readings.sparkSession)
-    source = readings.withWatermark("ts", watermark) if watermark else readings
+    source = readings.withWatermark("ts", watermark)
     return source.where(F.col("ts").isNotNull()), event_window("ts", length, slide).alias("w")
 
 
@@ -159,7 +179,8 @@ def window_means_live(readings: DataFrame, out_path: str, checkpoint: str, lengt
     rows = (kept.groupBy(*keys, "type", w).agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n"))
             .select(*keys, "type", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "mean", "n"))
-    return copy_stream(rows, out_path, checkpoint, trigger)
+    with _session_settings(readings.sparkSession, CURRENT_WATERMARK):
+        return copy_stream(rows, out_path, checkpoint, trigger)
 
 
 def monitor_windows_live(readings: DataFrame, model: CentroidModel, verdict_path: str, checkpoint: str,
@@ -176,7 +197,8 @@ def monitor_windows_live(readings: DataFrame, model: CentroidModel, verdict_path
     kept = kept.where(_timed_metric(metrics))
     rows = (kept.groupBy(*keys, w).agg(*metric_columns("type", "value", metrics))
             .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *metrics))
-    return copy_stream(flag_anomalies(rows, model, metrics), verdict_path, checkpoint, trigger)
+    with _session_settings(readings.sparkSession, CURRENT_WATERMARK):
+        return copy_stream(flag_anomalies(rows, model, metrics), verdict_path, checkpoint, trigger)
 
 
 def alert_on_verdicts(spark: SparkSession, verdict_path: str, checkpoint: str, on_alert: AlertHook,

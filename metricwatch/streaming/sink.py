@@ -8,7 +8,7 @@ batch id and may be called again for a replayed batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,30 +26,22 @@ class BatchSink:
     """``foreachBatch`` target: transform the batch, store it by batch id, hand anomalies to a hook."""
 
     def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                 on_alert: AlertHook | None = None, side_outputs: dict | None = None):
+                 on_alert: AlertHook | None = None):
         self.path = path
         self.transform = transform
         self.on_alert = on_alert
-        self.side_outputs = side_outputs or {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        source = batch.persist(StorageLevel.MEMORY_AND_DISK) if self.side_outputs else batch
+        rows = self.transform(batch) if self.transform else batch
+        if self.on_alert is None:
+            write_batch(rows, self.path, batch_id)
+            return
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for out_path, fn in self.side_outputs.items():
-                write_batch(fn(source), out_path, batch_id)
-            rows = self.transform(source) if self.transform else source
-            if self.on_alert is None:
-                write_batch(rows, self.path, batch_id)
-                return
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                write_batch(rows, self.path, batch_id)
-                self.on_alert(rows.where(F.col("status") == "anomaly"), batch_id)
-            finally:
-                rows.unpersist()
+            write_batch(rows, self.path, batch_id)
+            self.on_alert(rows.where(F.col("status") == "anomaly"), batch_id)
         finally:
-            if self.side_outputs:
-                source.unpersist()
+            rows.unpersist()
 
 
 class AlertTable:
@@ -74,3 +66,10 @@ def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     last = table.agg(F.max("batch_id")).collect()[0][0]
     return table.where(F.col("batch_id") == F.lit(last))
+
+
+def read_newest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The last row written for each key: the current state of an update-mode query."""
+    table = spark.read.parquet(path)
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*table.columns), "batch_id").alias("newest"))
+    return newest.select("newest.*")

@@ -6,7 +6,7 @@ from metricwatch.operators.clustering import CentroidModel
 from metricwatch.plans import reading_jobs
 from metricwatch.sources.feeds import stream_metric_csv, stream_text_lines
 from metricwatch.streaming import monitors
-from metricwatch.streaming.sink import AlertTable, read_batches, read_latest_batch
+from metricwatch.streaming.sink import AlertTable, read_batches, read_latest_batch, read_newest_rows
 
 MODEL = CentroidModel(features=("cpu", "disk", "net"), labels=(0, 1),
                       centers=((15.0, 100.0, 200.0), (90.0, 700.0, 800.0)), normal=0)
@@ -56,8 +56,9 @@ def test_batch_monitor_scores_each_batch_alone(spark, scratch):
     for i in range(3):
         _land(root, i, timed=False)
     lines = stream_text_lines(spark, root, max_files_per_trigger=1).drop("file_block_start", "file_path")
-    _run(monitors.monitor_batches(lines, MODEL, out, ckpt, quarantine_path=bad, on_alert=AlertTable(alerts),
-                                  trigger={"availableNow": True}))
+    _run(monitors.monitor_batches(lines, MODEL, out, ckpt, on_alert=AlertTable(alerts), trigger={"availableNow": True}))
+    _run(monitors.quarantine_lines(lines, bad, ckpt + "-bad", trigger={"availableNow": True}))
+    assert spark.read.parquet(bad).count() == 0
     got = {r["batch_id"]: (r["cpu"], r["disk"], r["net"], r["status"], r["missing"])
            for r in read_batches(spark, out).collect()}
     assert got == {0: (15.0, 100.0, 200.0, "normal", []), 1: (90.0, 700.0, 800.0, "anomaly", []),
@@ -65,6 +66,28 @@ def test_batch_monitor_scores_each_batch_alone(spark, scratch):
     assert [r["batch_id"] for r in read_batches(spark, alerts).collect()] == [1]
 
 
+def test_files_of_one_slot_in_two_triggers_give_one_verdict(spark, scratch):
+    root, out, means = (os.path.join(scratch, p) for p in ("feed", "out", "means"))
+    folder = os.path.join(root, "host=h1", "feed=mixed")
+    os.makedirs(folder)
+    for i, lines in enumerate(("cpu,80\ndisk,700", "cpu,100\nnet,800\nnet", "cpu,10\ndisk,100\nnet,200")):
+        path = os.path.join(folder, f"{i}.csv")
+        with open(path, "w") as f:
+            f.write(lines)
+        os.utime(path, (BASE + (0, 1, 3)[i],) * 2)
+    lines = stream_text_lines(spark, root, max_files_per_trigger=1)
+    once = {"availableNow": True}
+    _run(monitors.monitor_batches(lines, MODEL, out, out + "-ckpt", trigger=once))
+    got = read_newest_rows(spark, out, ["batch_start", "host"]).orderBy("batch_start").collect()
+    assert [(r["batch_id"], r["cpu"], r["disk"], r["net"], r["status"]) for r in got] == \
+        [(1, 90.0, 700.0, 800.0, "anomaly"), (2, 10.0, 100.0, 200.0, "normal")]
+    _run(monitors.batch_means(lines, means, means + "-ckpt", trigger=once))
+    got = read_newest_rows(spark, means, ["batch_start", "host", "type"]).where("type = 'cpu'").orderBy("batch_start").collect()
+    assert [(r["mean"], r["n"]) for r in got] == [(90.0, 2), (10.0, 1)]
+    _run(monitors.quarantine_lines(lines.drop("file_block_start", "file_path"), out + "-bad", out + "-bad-ckpt", once))
+    assert [r["line"] for r in spark.read.parquet(out + "-bad").collect()] == ["net"]
+
+
 def test_window_monitor_emits_closed_windows(spark, scratch):
     root, out, ckpt = (os.path.join(scratch, p) for p in ("feed", "out", "ckpt"))
     for i in range(3):
