@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -47,39 +48,50 @@ class Identifier:
     """Scores texts with a model and remembers the words met so far."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
+        self.languages = model.languages
+        self.word_at = {word: i for i, word in enumerate(model.words)}
+        self.gram_at = {gram: i for i, gram in enumerate(model.grams, len(model.words))}
+        self.unknown = [len(model.words) + len(model.grams)]
+        self.table = np.array([*model.words.values(), *model.grams.values(), np.zeros(len(model.languages))])
         self.rows: dict[str, int] = {}
         self.scores = np.zeros((REMEMBERED, len(model.languages)))
 
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequencies of a known word, else the mean over its longest n-grams that are known."""
-        if (known := self.model.words.get(word)) is not None:
-            return known
+    def _parts(self, word: str) -> list[int]:
+        """Where the table has a known word, else its longest n-grams that are known."""
+        if (known := self.word_at.get(word)) is not None:
+            return [known]
         for n in range(LONGEST_GRAM, 0, -1):
-            if found := [g for g in map(self.model.grams.get, grams_of(word, n)) if g is not None]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.model.languages))
-
-    def _row(self, word: str) -> int:
-        if (row := self.rows.get(word)) is None:
-            row = self.rows[word] = len(self.rows)
-            self.scores[row] = self.word_score(word)
-        return row
+            if found := [at for at in map(self.gram_at.get, grams_of(word, n)) if at is not None]:
+                return found
+        return self.unknown
+
+    def _learn(self, words: list[str]) -> None:
+        """Score words not met before, each with the mean log frequencies of its parts."""
+        parts = list(map(self._parts, words))
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        sums = np.add.reduceat(self.table[np.fromiter(chain.from_iterable(parts), np.int64)], np.cumsum(sizes) - sizes)
+        at = len(self.rows)
+        self.scores[at:at + len(words)] = sums / sizes[:, None]
+        self.rows.update(zip(words, range(at, at + len(words))))
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
         words = words_of(text or "")
-        if not words or not self.model.languages:
+        if not words or not self.languages:
             return UNDETERMINED, 0.0
-        total = np.zeros(len(self.model.languages))
+        total = np.zeros(len(self.languages))
         for start in range(0, len(words), REMEMBERED // 2):
             part = words[start:start + REMEMBERED // 2]
-            if len(self.rows) + len(part) > REMEMBERED:
+            new = set(part).difference(self.rows)
+            if len(self.rows) + len(new) > REMEMBERED:
                 self.rows.clear()
-            total += self.scores[list(map(self._row, part))].sum(axis=0)
+                new = set(part)
+            if new:
+                self._learn(sorted(new))
+            total += self.scores.take(list(map(self.rows.__getitem__, part)), axis=0).sum(axis=0)
         share = np.exp(total - total.max())
         best = int(share.argmax())
-        return self.model.languages[best], float(share[best] / share.sum())
+        return self.languages[best], float(share[best] / share.sum())
 
 
 def _top_log_frequencies(counts: DataFrame, item: str, kept: int, languages: list[str]) -> dict[str, np.ndarray]:
