@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -47,9 +47,9 @@ def anchor_rows(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.Rec
 ANCHOR_COLUMNS = "key long, salt long, doc_id long, place long"
 
 
-def repeated_places(anchors: DataFrame, place: Column) -> DataFrame:
-    """``(doc_id, places)``: per document, the anchors whose key occurs more than once in the corpus."""
-    times = F.count("*").over(Window.partitionBy("key", "salt"))
+def repeated_places(anchors: DataFrame, place: Column, same: Sequence[str] = ("key", "salt")) -> DataFrame:
+    """``(doc_id, places)``: per document, the anchors that occur more than once in the corpus, by the columns ``same``."""
+    times = F.count("*").over(Window.partitionBy(*same))
     return (anchors.withColumn("times", times).where("place % 2 = 1 OR times > 1")
             .withColumn("place", F.shiftright("place", 1))
             .groupBy("doc_id").agg(F.collect_list(place).alias("places")))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricwatch.llm.repeats import ANCHOR_COLUMNS, anchor_rows, covered, repeated_places, texts_of
+from metricwatch.llm.repeats import anchor_rows, covered, repeated_places, texts_of
 
 #: Any two positions reach the cover together within PERIOD - 1 steps: each difference modulo PERIOD occurs in it.
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -37,19 +37,28 @@ def window_hashes(words: np.ndarray, size: int, which: int = 0) -> np.ndarray:
 
 
 def anchors_of(docs: DataFrame) -> DataFrame:
-    """``(key, salt, doc_id, place)``: the anchors at cover positions of every text."""
+    """``(key, doc_id, place)``: the anchors at cover positions of every text.
+
+    Repeats that are known already need no comparison, so their salt is part
+    of the key.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in texts_of(batches):
             hashes = [window_hashes(word_hashes(text), ANCHOR) for _, text in group]
             places = [np.flatnonzero(np.isin(np.arange(len(h)) % PERIOD, COVER)) for h in hashes]
             ids = np.repeat(np.array([r[0] for r in group], np.int64), list(map(len, places)))
-            yield anchor_rows(np.concatenate([h[at] for h, at in zip(hashes, places)]), ids, np.concatenate(places))
+            # 48 bits make a small shuffle; anchors that collide only cost a comparison.
+            keys = np.concatenate([h[at] for h, at in zip(hashes, places)]) >> np.uint64(16)
+            rows = anchor_rows(keys, ids, np.concatenate(places))
+            salt = rows.column("salt").to_numpy().view(np.uint64) * _FACTORS[0, 2] >> np.uint64(16)
+            yield pa.record_batch([pa.array((keys ^ salt).view(np.int64)), rows.column("doc_id"), rows.column("place")],
+                                  names=["key", "doc_id", "place"])
 
-    return docs.mapInArrow(run, ANCHOR_COLUMNS)
+    return docs.mapInArrow(run, "key long, doc_id long, place long")
 
 
 def candidate_windows(texts: DataFrame) -> DataFrame:
-    """``(key, check, doc_id, start, n, later)`` of the windows around repeated anchors.
+    """``(key, check, here, n, later)`` of the windows around repeated anchors; ``here`` is the document and the start.
 
     Of equal windows in a group of texts, only the earliest is a row of its
     own, to be compared with the rest of the corpus.  The others are known to
@@ -68,7 +77,7 @@ def candidate_windows(texts: DataFrame) -> DataFrame:
                     at = np.asarray(places) - back
                     near[at[(at >= 0) & (at < n)]] = True
                 start = np.flatnonzero(near[:n])
-                found.append((window_hashes(words, WINDOW)[start], window_hashes(words, WINDOW, 1)[start],
+                found.append((window_hashes(words, WINDOW)[start], window_hashes(words, WINDOW, 1)[start].astype(np.uint32),
                               np.full(len(start), doc_id, np.int64), start))
             if not found:
                 continue
@@ -79,21 +88,24 @@ def candidate_windows(texts: DataFrame) -> DataFrame:
             first[1:] = (key[1:] != key[:-1]) | (check[1:] != check[:-1])
             leader = np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))
             later = (ids > ids[leader]) | (start > start[leader])
-            yield _rows(key[~later], check[~later], ids[~later], start[~later], np.ones((~later).sum(), np.int64), False)
+            # In the order of the texts, so that neighbours compress well in the shuffle.
+            own = np.flatnonzero(~later)
+            own = own[np.lexsort((start[own], ids[own]))]
+            yield _rows(key[own], check[own], ids[own], start[own], np.ones(len(own), np.int64), False)
             again = np.lexsort((start[later], ids[later]))
             ids, start = ids[later][again], start[later][again]
             if len(ids):
                 heads = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (start[1:] != start[:-1] + 1)]))
                 salt = (ids[heads] * 1_000_003 + start[heads]).astype(np.uint64)
-                yield _rows(salt * _FACTORS[0, 1], salt, ids[heads], start[heads], np.diff(np.append(heads, len(ids))), True)
+                yield _rows(salt * _FACTORS[0, 1], salt.astype(np.uint32), ids[heads], start[heads], np.diff(np.append(heads, len(ids))), True)
 
-    return texts.mapInArrow(run, "key long, check long, doc_id long, start int, n int, later boolean")
+    return texts.mapInArrow(run, "key long, check int, here struct<doc_id: long, start: int>, n int, later boolean")
 
 
 def _rows(key, check, ids, start, n, later: bool) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(key.view(np.int64)), pa.array(check.view(np.int64)), pa.array(ids),
-                            pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)),
-                            pa.array(np.full(len(key), later))], names=["key", "check", "doc_id", "start", "n", "later"])
+    here = pa.StructArray.from_arrays([pa.array(ids), pa.array(start.astype(np.int32))], names=["doc_id", "start"])
+    return pa.record_batch([pa.array(key.view(np.int64)), pa.array(check.view(np.int32)), here, pa.array(n.astype(np.int32)),
+                            pa.array(np.full(len(key), later))], names=["key", "check", "here", "n", "later"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -108,11 +120,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     # Left joins, so that both read the same exchange of the texts.
-    near = texts.join(repeated_places(anchors_of(texts), F.col("place")), "doc_id", "left").select("doc_id", "text", "places")
-    here = F.struct("doc_id", "start")
-    repeats = (candidate_windows(near).withColumn("first", F.min(here).over(Window.partitionBy("key", "check")))
-               .where(F.col("later") | (F.col("first") < here))
-               .groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans")))
+    near = texts.join(repeated_places(anchors_of(texts), F.col("place"), ["key"]), "doc_id", "left").select("doc_id", "text", "places")
+    repeats = (candidate_windows(near).withColumn("first", F.min("here").over(Window.partitionBy("key", "check")))
+               .where("later OR first < here")
+               .groupBy("here.doc_id").agg(F.collect_set(F.struct("here.start", "n")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in texts_of(batches):
