@@ -18,6 +18,10 @@ from metricwatch.llm.suffix_sort import sorted_suffixes
 WINDOW, MARK = 100, 24
 #: Bytes of text whose suffixes are sorted together, unless one mark has more.
 SHARD = 1 << 20
+#: A mark is frequent if so many stretches have it in one of SAMPLED documents; all of them have some 16,000, or 2 MB of text.
+FREQUENT, SAMPLED = 256, 64
+#: Rows, and pieces known in a group of texts, that are held at a time.
+HELD = 200_000
 #: Window starts whose marks are chosen at a time.
 CHOSEN_AT_ONCE = 1 << 22
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -78,25 +82,59 @@ def _spans(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
                            names=["doc_id", "start", "n"])
 
 
-def stretches_to_compare(near: DataFrame) -> DataFrame:
+def frequent_marks(texts: DataFrame) -> frozenset[int]:
+    """Marks that so many stretches have that one task should not compare them all.
+
+    They are counted in a sample, with all texts that are long enough to make
+    a mark frequent alone.  A miscount changes how stretches are compared, not
+    what is found.
+    """
+    some = texts.where((F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0) | (F.length("text") > SHARD))
+    return frozenset(r.key for r in marks_of(some).groupBy("key").count().where(F.col("count") >= FREQUENT).select("key").collect())
+
+
+def stretches_to_compare(near: DataFrame, frequent: frozenset[int] = frozenset()) -> DataFrame:
     """``(mark, doc_id, start, n, at, piece)``: text of the stretches whose mark repeats, and where in it the mark is.
 
     Of equal pieces in a group of texts only the earliest is kept for
     comparison; the others repeat it whole and have a NULL ``piece``.
+
+    A stretch with a ``frequent`` mark is dealt out window by window.  Half of
+    the window's digest is then its mark and the other half its piece, so
+    equal windows meet, and different surroundings of a common line do not.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows) if rows else [()] * 6
+            return pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names)
+
         for group in texts_of(batches):
-            first: dict[tuple[int, bytes], tuple[int, int]] = {}
+            first: dict[bytes, tuple[int, int]] = {}
             rows = []
+
+            def known(piece: bytes, here: tuple[int, int]) -> tuple[bytes, bool]:
+                digest = blake2b(piece, digest_size=16).digest()
+                return digest, first.setdefault(digest, here) < here
+
             for doc_id, text, places in sorted((r for r in group if r[2]), key=lambda r: r[0]):
                 for mark, place in sorted(((p["key"], p["place"]) for p in places), key=lambda p: p[1]):
                     start, n, at = place >> 16, place >> 8 & 255, place & 255
                     piece = text[start:start + n + WINDOW - 1]
-                    here = (doc_id, start)
-                    again = first.setdefault((mark, blake2b(piece, digest_size=16).digest()), here) < here
-                    rows.append((mark, doc_id, start, n, at, None if again else piece))
-            columns = zip(*rows) if rows else [()] * 6
-            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names)
+                    again = known(piece, (doc_id, start))[1]
+                    if again or mark not in frequent:
+                        rows.append((mark, doc_id, start, n, at, None if again else piece))
+                    else:
+                        for k in range(n):
+                            # A piece of one window is known already, as itself.
+                            digest, again = known(piece[k:k + WINDOW], (doc_id, start + k))
+                            rows.append((int.from_bytes(digest[:8], "little", signed=True), doc_id, start + k, 1, 0,
+                                         None if again else digest[8:]))
+                    if len(rows) >= HELD:
+                        yield batch_of(rows)
+                        rows = []
+                    if len(first) >= HELD:
+                        first.clear()
+            yield batch_of(rows)
 
     names = ["mark", "doc_id", "start", "n", "at", "piece"]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
@@ -175,7 +213,8 @@ def repeated_windows(stretches: DataFrame) -> DataFrame:
 
     All pieces with one mark meet in one partition.  Equal pieces are one
     piece there, the earliest, and parts that no other piece has are cut off.
-    The rest is sorted by suffix, shard by shard.
+    The rest is sorted by suffix, shard by shard.  Of windows dealt out by
+    their digest, all but the earliest repeat it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size, rows = [], 0, []
@@ -230,7 +269,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     # Left joins, so that both read the same exchange of the texts.
     near = texts.join(repeated_places(marks_of(texts), F.struct("key", "place")), "doc_id", "left") \
         .select("doc_id", "text", "places")
-    repeats = repeated_windows(stretches_to_compare(near)).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    repeats = repeated_windows(stretches_to_compare(near, frequent_marks(texts))).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in texts_of(batches):

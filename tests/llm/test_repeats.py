@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricwatch.llm import byte_repeats, suffix_sort, word_repeats
 from tests.llm.rows import TEXTS, documents
@@ -36,6 +37,25 @@ def test_repeated_bytes_match_a_plain_search(spark):
     assert got == {k: bytes(v) for k, v in want.items()}
 
 
+def test_surroundings_of_a_common_line_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(byte_repeats, "FREQUENT", 20)
+    monkeypatch.setattr(byte_repeats, "SAMPLED", 1)
+    rng = random.Random(4)
+    around = ["".join(rng.choices("abcdefgh ", k=90)) for _ in range(80)]
+    line = "All rights reserved. This line of ninety bytes stands in every document of the collection."[:90]
+    # Every tenth document shares more than the line with the one before.
+    texts = {i: around[i - (i % 10 == 9)] + line + around[-1 - i + (i % 20 == 19)] for i in range(40)}
+    docs = documents(spark, texts)
+    binary = docs.selectExpr("doc_id", "cast(text as binary) AS text")
+    frequent = byte_repeats.frequent_marks(binary)
+    near = binary.join(byte_repeats.repeated_places(byte_repeats.marks_of(binary), F.struct("key", "place")), "doc_id")
+    rows = byte_repeats.stretches_to_compare(near, frequent).where("piece IS NOT NULL").groupBy("mark").count()
+    assert frequent and rows.agg(F.max("count")).first()[0] < 20
+    want = kept_items(texts, list, byte_repeats.WINDOW)
+    got = {r.doc_id: bytes(r.kept) for r in byte_repeats.without_repeats(docs).collect()}
+    assert got == {k: bytes(v) for k, v in want.items()} and any(len(got[i]) < len(texts[i]) for i in texts)
+
+
 @pytest.mark.parametrize("module", [word_repeats, byte_repeats])
 def test_empty_table_and_repeated_rows(spark, module):
     docs = documents(spark)
