@@ -15,8 +15,9 @@ from metricwatch.llm.scratch import Scratch
 
 #: Reference points (a bit each of a 64-bit set), vectors they are picked from, and the most alike two of them may be.
 PIVOTS, PIVOT_SAMPLE, PIVOT_COSINE = 64, 4096, 0.5
-#: A vector is described by its nearest pivots; a pair that shares so many of them is compared.
-NEAREST, SHARED = 6, 4
+#: A vector is described by its nearest pivots; a pair that shares so many of them is compared.  Of pairs at a cosine
+#: of LINK in 64 dimensions, 98 % do.
+NEAREST, SHARED = 6, 3
 LINK = 0.93
 #: Vectors of one list that are compared in one go; longer lists are compared block against block.
 BLOCK = 1024

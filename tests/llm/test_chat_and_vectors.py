@@ -43,3 +43,18 @@ def test_near_vectors_match_all_comparisons(spark, monkeypatch, block):
     assert (found <= want).all() and found.sum() >= 0.9 * want.sum() > 0
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(900, 906))
     assert pivots.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_links_near_the_threshold_are_found(spark):
+    rng = np.random.default_rng(7)
+    base, away = rng.normal(size=(2, 1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    away -= (away * base).sum(axis=1, keepdims=True) * base
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosines = rng.uniform(0.9301, 0.95, size=(1500, 1))
+    vectors = np.concatenate([base, cosines * base + np.sqrt(1 - cosines ** 2) * away])
+    want = (vectors @ vectors.T >= pivots.LINK).sum() - len(vectors)
+    rows = [(i, v.tolist(), "a") for i, v in enumerate(vectors)]
+    found = pivots.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    links = sum(r.n_links for r in found.collect())
+    assert 0.95 * want <= links <= want
