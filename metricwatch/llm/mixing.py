@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,26 +36,31 @@ def share_out(sizes: list[int], weights: list[float], total: float, most: float
     return shares
 
 
-def fit_budget(lengths: list[int], counts: list[int], budget: int) -> list[int]:
+def fit_budget(lengths: list[int], counts: list[int], budget: int, seed: int = 42) -> list[int]:
     """How many documents of each length to take so that their words come as near below ``budget`` as they can.
 
-    An even share of every length fills most of the budget.  What remains is
-    topped up with the longest documents that fit until it is shorter than
-    the longest length or all are used, and a last bounded knapsack over the
-    remaining budget finds the nearest sum that the documents left can reach.
+    From the longest to the shortest, every length gives its even share of
+    the words still wanted.  A part of a document is rounded by a seeded draw,
+    and the shorter lengths make up for it, so rare lengths are taken as often
+    as common ones.  About four documents' words are left to a bounded
+    knapsack, which finds the nearest sum that the other documents can reach.
     """
     words = sum(length * n for length, n in zip(lengths, counts))
     if budget >= words:
         return list(counts)
-    taken = [n * budget // words for n in counts]
-    left = budget - sum(length * n for length, n in zip(lengths, taken))
+    draw = random.Random(seed)
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
+    taken = [0] * len(lengths)
+    spare = min(budget, 4 * words // sum(counts))
+    left, rest = budget - spare, words
     for i in order:
-        if left <= 2 * lengths[order[0]]:
-            break
-        more = min(counts[i] - taken[i], max(0, left - 2 * lengths[order[0]]) // lengths[i])
-        taken[i] += more
-        left -= more * lengths[i]
+        share = int(counts[i] * left / rest + draw.random())
+        rest -= lengths[i] * counts[i]
+        # Shorter documents may not suffice for what is left.
+        least = -((rest - left) // lengths[i])
+        taken[i] = min(max(share, least), counts[i], left // lengths[i])
+        left -= taken[i] * lengths[i]
+    left += spare
     # Bit s of a set stands for the sum s; binary multiples of a length cover every count of it.
     mask = (1 << left + 1) - 1
     sums, steps = 1, []
@@ -96,7 +103,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     sources by ``weights``, at most twice a source's own size each.  A source
     is taken whole as often as its target allows; for the rest of the target,
     documents are counted by exact length, ``fit_budget`` picks how many of
-    each length to take, and a seeded hash of ``doc_id`` picks which.
+    each length to take by seeded draws, and a seeded hash of ``doc_id`` picks
+    which.
     Documents of size 0 are not taken.  Repeated rows of a document are
     documents of their own.  Equal input gives equal results.
     """
@@ -112,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         rows = rows.sort_values("size")
         size, target = int(rows.source_size.iloc[0]), float(rows.target.iloc[0])
         passes = min(MOST_PASSES, int(target // size))
-        extra = fit_budget(rows["size"].tolist(), rows.n.tolist(), round(target) - passes * size) \
+        extra = fit_budget(rows["size"].tolist(), rows.n.tolist(), round(target) - passes * size, seed) \
             if passes < MOST_PASSES else [0] * len(rows)
         return rows.assign(passes=passes, extra=extra)[["source", "size", "n", "source_size", "target", "passes", "extra"]]
 

@@ -124,6 +124,19 @@ def test_budgets_are_shared_and_fitted():
         assert all(0 <= t <= n for t, n in zip(taken, counts)) and budget - max(lengths) <= total <= budget
 
 
+def test_rare_lengths_are_taken_as_often_as_common_ones():
+    lengths = list(range(100, 600))
+    budget = 3 * sum(lengths) // 10
+    mixes = [mixing.fit_budget(lengths, [1] * 500, budget, seed) for seed in range(20)]
+    for taken in mixes:
+        assert sum(a * b for a, b in zip(lengths, taken)) == budget
+        assert 0.2 < np.mean(taken[:250]) < 0.4 and 0.2 < np.mean(taken[250:]) < 0.4
+    assert np.ptp(np.mean(mixes, axis=0)) < 0.8
+    # One long document does not decide over the others.
+    taken = mixing.fit_budget([*lengths, 60_000], [1] * 501, budget)
+    assert 0 < sum(taken[:250])
+
+
 def test_mix_takes_whole_documents_near_the_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "RANKED_TOGETHER", 7)
     docs = documents(spark, {i: "w " * (1 + i % 9) for i in range(300)} | {300: None})
