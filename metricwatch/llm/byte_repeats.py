@@ -254,16 +254,25 @@ def repeated_windows(stretches: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, start int, n int"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def whole_characters_of(text: bytes, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with all bytes of the UTF-8 characters of which it has some."""
+    character = np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
+    cut = np.zeros(len(text) + 1, bool)
+    cut[character[gone]] = True
+    return cut[character]
+
+
+def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)``: every text without the passages that occur earlier.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A byte of
     the UTF-8 text is removed if WINDOW bytes around it also start earlier, in
     a document with a smaller ``doc_id`` or further up in the same one; all
     passages are judged on the texts as given, and overlaps count.  ``n_spans``
-    counts the runs of removed bytes and ``kept`` has the bytes left.  A NULL
-    text is empty.  Repeated rows of a document count as one document and give
-    equal rows.
+    counts the runs of removed bytes and ``kept`` has the bytes left.  With
+    ``whole_characters``, what is left of a character that was cut is removed
+    too.  A NULL text is empty.  Repeated rows of a document count as one
+    document and give equal rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     # Left joins, so that both read the same exchange of the texts.
@@ -277,6 +286,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             for doc_id, text, spans in group:
                 text = text or b""
                 gone = covered(len(text), WINDOW, [(s["start"], s["n"]) for s in spans or ()])
+                if whole_characters and spans:
+                    gone = whole_characters_of(text, gone)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
                 rows.append((doc_id, len(text), len(text) - len(kept), len(runs(gone)[0]), kept))
             ids, total, removed, spans, kept = zip(*rows)
@@ -291,11 +302,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns and rows, and in ``text`` only what ``without_repeats`` keeps.
 
-    Characters of which a part was cut are dropped.  A column ``n_chars``
-    follows the new text.  A text of repeats only becomes empty.
+    Characters of which a part was cut are dropped; all others stay.  Bytes
+    that were no valid UTF-8 before become replacement characters.  A column
+    ``n_chars`` follows the new text.  A text of repeats only becomes empty.
     """
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    kept = without_repeats(docs).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("kept_id"), whole.alias("kept_text"))
+    kept = without_repeats(docs, whole_characters=True).dropDuplicates(["doc_id"]) \
+        .select(F.col("doc_id").alias("kept_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
     cut = docs.drop("text").join(kept, F.col("doc_id") == F.col("kept_id")).withColumn("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -72,6 +72,14 @@ def test_cut_texts_keep_rows_and_columns(spark):
     assert len(rows) == len(TEXTS) and rows[1].text == TEXTS[1] and rows[3].text == "" and rows[3].n_chars == 0
 
 
+def test_only_cut_characters_are_dropped(spark):
+    # Made-up text with replacement characters.  The passage is repeated from the last byte of one character to the first of another.
+    passage = "".join(random.Random(2).choices("abcdefgh", k=120))
+    texts = {1: f"\ufffd one \u00e9{passage}\u00e9", 2: f"\ufffd two \u00a9{passage}\u00e8 \ufffd", 3: "three \ufffd"}
+    got = {r.doc_id: r.text for r in byte_repeats.cut_repeats(documents(spark, texts)).collect()}
+    assert got == {1: texts[1], 2: "\ufffd two  \ufffd", 3: texts[3]}
+
+
 @pytest.mark.parametrize("in_memory", [3, 1000])
 def test_suffixes_are_sorted_with_their_shared_prefixes(monkeypatch, in_memory):
     monkeypatch.setattr(suffix_sort, "BLOCK", 2)
