@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,29 +50,31 @@ def _lowest_shared(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return common ^ rest
 
 
-def inverted_lists(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``(label, pivots, vec_id, owned)``: every vector in the lists of all SHARED pivots out of its nearest ones."""
-    take = min(SHARED, len(pivots))
+def inverted_lists(classes: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """``(label, pivots, vec_id, owned)``: every vector in the lists of all SHARED pivots out of its nearest ones.
 
+    ``pivots`` has those for each length of vectors.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            bits = np.uint64(1) << describe(_vectors(batch.column(2)), pivots).astype(np.uint64)
-            lists = np.stack([bits[:, list(c)].sum(axis=1, dtype=np.uint64)
-                              for c in combinations(range(bits.shape[1]), take)], axis=1)
-            times = lists.shape[1]
-            rows = np.repeat(np.arange(batch.num_rows), times)
-            yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(lists.ravel().view(np.int64)),
-                                   batch.column(1).take(pa.array(rows)),
-                                   pa.array(np.repeat(bits.sum(axis=1, dtype=np.uint64), times).view(np.int64))],
-                                  names=["label", "pivots", "vec_id", "owned"])
+        for mixed in batches:
+            lengths = pc.list_value_length(mixed.column(2)).to_numpy()
+            for length in np.unique(lengths).tolist():
+                batch = mixed.filter(pa.array(lengths == length))
+                bits = np.uint64(1) << describe(_vectors(batch.column(2)), pivots[length]).astype(np.uint64)
+                lists = np.stack([bits[:, list(c)].sum(axis=1, dtype=np.uint64)
+                                  for c in combinations(range(bits.shape[1]), min(SHARED, len(pivots[length])))], axis=1)
+                times = lists.shape[1]
+                rows = np.repeat(np.arange(batch.num_rows), times)
+                yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(lists.ravel().view(np.int64)),
+                                       batch.column(1).take(pa.array(rows)),
+                                       pa.array(np.repeat(bits.sum(axis=1, dtype=np.uint64), times).view(np.int64))],
+                                      names=["label", "pivots", "vec_id", "owned"])
 
     return classes.select("label", "vec_id", "embedding") \
         .mapInArrow(run, "label string, pivots long, vec_id long, owned long")
 
 
-def compare_lists(members: DataFrame, take: int) -> DataFrame:
+def compare_lists(members: DataFrame) -> DataFrame:
     """``(vec_id, n, low)``: links of each vector in one list, and the smallest vector it reaches there.
 
     A pair that shares several lists counts in the one of its lowest shared
@@ -82,7 +85,7 @@ def compare_lists(members: DataFrame, take: int) -> DataFrame:
         norms = np.sqrt((vectors * vectors).sum(axis=1))
         near = (vectors @ vectors.T) / np.outer(norms, norms) >= LINK
         i, j = np.nonzero(np.triu(near, 1))
-        own = _lowest_shared(owned[i], owned[j], take) == np.uint64(pivots)
+        own = _lowest_shared(owned[i], owned[j], int(pivots).bit_count()) == np.uint64(pivots)
         # In a comparison of two blocks, pairs inside a block belong to the block's own comparison.
         own &= (side[i] != side[j]) | one_block
         i, j = i[own], j[own]
@@ -102,10 +105,12 @@ def compare_lists(members: DataFrame, take: int) -> DataFrame:
             cuts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
             ids, copies, side = (table.column(c).to_numpy() for c in ("vec_id", "copies", "side"))
             owned = table.column("owned").to_numpy().view(np.uint64)
-            vectors = _vectors(table.column("embedding").combine_chunks())
+            embedding = table.column("embedding").combine_chunks()
+            numbers = np.asarray(embedding.flatten(), np.float64)
+            at = np.concatenate([[0], np.cumsum(pc.list_value_length(embedding).to_numpy(), dtype=np.int64)])
             rows = [row for s, e in zip(cuts[:-1], cuts[1:]) if e - s > 1
                     for row in links(keys[s, 1].view(np.uint64), keys[s, 2] == keys[s, 3], ids[s:e], owned[s:e],
-                                     copies[s:e], side[s:e], vectors[s:e])]
+                                     copies[s:e], side[s:e], numbers[at[s]:at[e]].reshape(e - s, -1))]
             columns = zip(*rows) if rows else ((), (), ())
             return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["vec_id", "n", "low"])
 
@@ -128,30 +133,33 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)``: direct links and component of every vector.
 
     ``embeddings`` has ``vec_id`` (unique), ``embedding`` and ``label``; other
-    columns are ignored.  Vectors with equal, non-NULL labels and a cosine of
-    LINK or more are linked; every link reported is checked, and pairs that
+    columns are ignored.  Vectors of one length with equal, non-NULL labels and
+    a cosine of LINK or more are linked; every link reported is checked, and pairs that
     share fewer than SHARED of their NEAREST pivots are missed.  Vectors that
-    are NULL, zero, of another length than most, or hold NULL or non-finite
-    values link with nothing.  Equal vectors are one node with copies.  The
-    pivots come from PIVOT_SAMPLE vectors picked by a hash; all vectors are
-    indexed.
+    are NULL or zero, or hold NULL or non-finite values, link with nothing.
+    Equal vectors are one node with copies.  Each length has pivots of its own,
+    from about PIVOT_SAMPLE vectors picked by a hash; all vectors are indexed.
     """
     spark = embeddings.sparkSession
     scratch = Scratch(spark, "pivots")
-    vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
+    # With its length in the label, a vector only meets others of that length.
+    label = F.concat(F.size("embedding").cast("string"), F.lit(" "), F.col("label").cast("string"))
+    vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), label.alias("label"),
                                 F.col("embedding").cast("array<double>").alias("embedding"))
     alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    common = vectors.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        return alone
-    sound = F.coalesce((F.size("embedding") == common.n) & F.col("label").isNotNull()
+    sound = F.coalesce(F.col("label").isNotNull()
                        & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
                        & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    sample = vectors.where(sound).select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).collect()
+    sized = vectors.where(sound).select("vec_id", "embedding", F.size("embedding").alias("length"), F.xxhash64("vec_id").alias("hash"))
+    picked = F.pmod("hash", F.lit(1 << 30)) * F.col("count") < F.lit(PIVOT_SAMPLE << 30)
+    sample: dict[int, list] = {}
+    for r in sorted(sized.join(F.broadcast(sized.groupBy("length").count()), "length").where(picked).collect(),
+                    key=lambda r: (r.hash, r.vec_id)):
+        sample.setdefault(r.length, []).append(r.embedding)
     if not sample:
         return alone
-    pivots = pick_pivots(np.array([r.embedding for r in sample]))
+    pivots = {length: pick_pivots(np.array(rows)) for length, rows in sample.items()}
     classes = scratch.save(vectors.where(sound).groupBy("label", "embedding")
                            .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     lists = inverted_lists(classes, pivots)
@@ -164,7 +172,7 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
                       F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))
               .join(classes.select("vec_id", "copies", "embedding"), "vec_id"))
     key = ["list", "pivots", "a", "b"]
-    links = scratch.save(compare_lists(placed.repartition(*key).sortWithinPartitions(*key), min(SHARED, len(pivots))))
+    links = scratch.save(compare_lists(placed.repartition(*key).sortWithinPartitions(*key)))
     counts = links.groupBy("vec_id").agg(F.sum("n").alias("n"))
     groups = connected_components(links, "vec_id", "low")
     known = (classes.select("label", "embedding", "vec_id", "copies").join(counts, "vec_id", "left")

@@ -58,3 +58,12 @@ def test_links_near_the_threshold_are_found(spark):
     found = pivots.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
     links = sum(r.n_links for r in found.collect())
     assert 0.95 * want <= links <= want
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, v.tolist(), "a") for i, v in enumerate(rng.normal(size=(30, 16)))]
+    rows += [(100 + i, v.tolist(), "a") for i, v in enumerate(np.repeat(rng.normal(size=(5, 24)), 2, axis=0) * ([[1], [2]] * 5))]
+    found = pivots.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
+    assert all(got[100 + i] == (1, 100 + i - i % 2) for i in range(10)) and len(got) == 40
