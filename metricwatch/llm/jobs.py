@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.llm import bpe, byte_repeats, language, mixing, pivots, simhash, toxicity, word_repeats
+from metricwatch.llm import (bpe, byte_repeats, fill_middle, language, mixing, pivots, simhash, token_counts, toxicity,
+                             word_repeats)
 from metricwatch.llm.folds import held_out
 from metricwatch.sources.tables import read_table
 
+#: Tokens that a model reads at once.
+TOKEN_LIMIT = 2048
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
@@ -56,3 +60,18 @@ def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> Data
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of near duplicates and component of every embedding."""
     return pivots.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = TOKEN_LIMIT) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than a model reads at once."""
+    counts = token_counts.token_counts(read_table(spark, data_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def documents_with_moved_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cuts of every document, with digests of its output and of the text rebuilt from that."""
+    made = fill_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = fill_middle.original_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
