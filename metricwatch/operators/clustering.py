@@ -229,6 +229,20 @@ def model_from_catalog(models: DataFrame, centroids: DataFrame, model_id: int,
     return model.with_normal(hand)
 
 
+def catalog_models(models: DataFrame, centroids: DataFrame) -> dict[int, CentroidModel]:
+    """Every model of the catalog by id, from one read of each table; fails when one has no centres."""
+    rows = centroids.select("model_id", "cluster", "center", "size").orderBy("model_id", "cluster").collect()
+    found = {}
+    for row in models.orderBy("model_id").collect():
+        own = [r for r in rows if r["model_id"] == row["model_id"]]
+        if not own:
+            raise LookupError(f"model {row['model_id']} has no centres")
+        found[row["model_id"]] = CentroidModel(
+            tuple(row["features"]), tuple(r["cluster"] for r in own), tuple(tuple(r["center"]) for r in own),
+            tuple(r["size"] for r in own), k=row["k"], name=row["name"], model_id=row["model_id"]).with_normal(row["normal_label"])
+    return found
+
+
 def centres_frame(spark, model: CentroidModel, by_name: bool = False) -> DataFrame:
     """The model's centres as a small DataFrame (k rows), for reports and saving."""
     rows = []

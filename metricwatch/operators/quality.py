@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,3 +70,32 @@ def alert_episodes(verdicts: DataFrame, keys: Sequence[str] = ("host",), start_c
                  F.count(F.lit(1)).alias("n_windows"), F.max("distance").alias("peak_distance"),
                  F.array_sort(F.collect_set("cluster")).alias("clusters"))
             .drop("__episode"))
+
+
+def blind_spells(windows: DataFrame, hosts: DataFrame, start: datetime, end: datetime, seconds: int = 3600) -> DataFrame:
+    """The unbroken spells from ``start`` to ``end`` in which a host could not be judged.
+
+    ``windows`` has one row per ``host`` and window of ``seconds`` that holds
+    readings: ``window_start`` and ``complete``, whether every metric has a mean.
+    A window is blind if it has no row (silent) or is not complete.  ``hosts``
+    lists every host, also those without windows; a host that is never
+    blind has no row.  Returns ``host, blind_from, blind_to, n_hours, n_silent,
+    n_incomplete`` (windows of the given length).
+
+    Only existing rows are ordered, never a row for each host and hour: a
+    spell is what lies between one complete window and the next.
+    """
+    closing = hosts.select("host").distinct().select("host", F.lit(end).cast("timestamp").alias("window_start"),
+                                                     F.lit(True).alias("complete"))
+    ordered = Window.partitionBy("host").orderBy("window_start")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    judged = windows.select("host", "window_start", "complete").unionByName(closing)
+    # Incomplete windows share a number with the complete one, or the end, that follows them.
+    runs = judged.withColumn("run", F.coalesce(F.sum(F.col("complete").cast("int")).over(before), F.lit(0)))
+    closed = (runs.groupBy("host", "run").agg(F.max("window_start").alias("blind_to"),
+                                              F.count(F.when(~F.col("complete"), 1)).alias("n_incomplete"))
+              .withColumn("blind_from", F.coalesce(F.lag("blind_to").over(Window.partitionBy("host").orderBy("run"))
+                                                   + F.expr(f"INTERVAL {seconds} SECONDS"), F.lit(start).cast("timestamp"))))
+    n_hours = F.floor((F.unix_seconds("blind_to") - F.unix_seconds("blind_from")) / seconds)
+    return closed.where("blind_from < blind_to").withColumn("n_hours", n_hours).select(
+        "host", "blind_from", "blind_to", "n_hours", (F.col("n_hours") - F.col("n_incomplete")).alias("n_silent"), "n_incomplete")

@@ -33,15 +33,16 @@ def extract_value_field(df: DataFrame, line_col: str = "line", out_col: str = "r
     return df.withColumn(out_col, strip_blanks(field))
 
 
-def csv_value_field(line_col: str = "line"):
-    """Second field of a CSV line as Spark's CSV reader sees it.
+def csv_field(line_col: str = "line", index: int = 1):
+    """First or second field (``index`` 0 or 1) of a CSV line as Spark's CSV reader sees it.
 
     Double quotes around a field are removed, then spaces and tabs are
-    stripped; an empty field is NULL, and so is a line without a comma.
+    stripped; an empty field is NULL, and so is the second of a line without a
+    comma.  Only lines with a double quote need the CSV parser.
     """
     parsed = F.from_csv(F.col(line_col), "f0 STRING, f1 STRING", {"mode": "PERMISSIVE"})
-    value = strip_blanks(parsed["f1"])
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+    plain = F.get(comma_fields(F.col(line_col)), index)
+    return F.nullif(strip_blanks(F.when(F.contains(F.col(line_col), F.lit('"')), parsed[f"f{index}"]).otherwise(plain)), F.lit(""))
 
 
 def file_name(path_col: str = "file_path"):

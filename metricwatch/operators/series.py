@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch import METRICS
-from metricwatch.operators.records import classify_by_path, csv_value_field, extract_value_field, file_name
+from metricwatch.functions.metrics import is_finite
+from metricwatch.functions.text import is_number
+from metricwatch.functions.time import utc_instant
+from metricwatch.operators.records import classify_by_path, csv_field, extract_value_field, file_name
 
 # Which file of a host folder holds each metric's ordered series.
 SERIES_FILES = {"cpu": "cpu_utilization.csv", "disk": "disk_write_mbps.csv", "net": "network_in.csv"}
@@ -37,7 +40,22 @@ def scan_metric_archive(lines: DataFrame) -> DataFrame:
     """
     return (lines.where(archive_file_filter() & (F.col("line_no") > 0)
                         & (F.length("line") > 0))
-            .select("file_path", "line_no", csv_value_field("line").alias("raw_value")))
+            .select("file_path", "line_no", csv_field("line").alias("raw_value")))
+
+
+def archive_readings(lines: DataFrame) -> DataFrame:
+    """The archive as timed readings ``(host, type, ts, value)``: rows with a valid UTC time and a finite value.
+
+    Files are tagged by name as for the training set; a file named after two
+    metrics gives each line twice.
+    """
+    scanned = lines.where(archive_file_filter() & (F.col("line_no") > 0) & (F.length("line") > 0)) \
+        .select("file_path", csv_field("line", 0).alias("time"), csv_field("line", 1).alias("number"))
+    timed = scanned.where(F.col("time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z") & is_number(F.col("number")))
+    read = classify_by_path(timed, "name").select(
+        F.substring_index("file_path", "/", 1).alias("host"), "type",
+        utc_instant(F.col("time").try_cast("timestamp_ntz")).alias("ts"), F.col("number").try_cast("double").alias("value"))
+    return read.where(F.col("ts").isNotNull() & is_finite(F.col("value")))
 
 
 def scan_series(lines: DataFrame, files: Mapping[str, str] = SERIES_FILES) -> DataFrame:

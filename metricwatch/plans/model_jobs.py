@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch import METRICS
-from metricwatch.operators import clustering
-from metricwatch.operators.clustering import CentroidModel, model_from_catalog, nearest_centre
+from metricwatch.functions.time import floor_time
+from metricwatch.operators import clustering, series
+from metricwatch.operators.clustering import CentroidModel, catalog_models, model_from_catalog, nearest_centre
+from metricwatch.operators.features import feature_rows
+from metricwatch.operators.group_kmeans import fit_groups, group_costs, score_groups
 from metricwatch.operators.kmeans import fit_kmeans as fit
-from metricwatch.plans.expected_sql import NORMALS, point_scores_sql
+from metricwatch.plans.archive_jobs import CLASSIFY_BY_PATH_SQL
+from metricwatch.plans.expected_sql import NORMALS, NUMBER_REGEX, point_scores_sql
 from metricwatch.session import fresh_dir, path_exists
+from metricwatch.sources.models import load_group_models, save_group_models, saved_centres
 from metricwatch.sources.models import load_model as load_saved
 from metricwatch.sources.models import save_model as save_saved
-from metricwatch.sources.models import saved_centres
 from metricwatch.sources.tables import read_table
 from metricwatch.sources.training import scan_feature_table as strict_rows
 from metricwatch.sources.training import training_lines
@@ -117,6 +121,26 @@ def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 13), max_it
                                        "iterations int, converged boolean")
 
 
+def host_models(spark: SparkSession, data_dir: str, k: int = K, max_iter: int = MAX_ITER, seed: int = 42,
+                model_path: str | None = None) -> DataFrame:
+    """One k-means model per host group, fitted together, and every training row judged by its group's model.
+
+    For fleets whose machines have different normal loads.  The models are
+    saved under ``<model_path>/centres`` (an existing one is refused before the
+    fit) and each cluster's size and distance sums under
+    ``<model_path>/costs``.  The rows are scored with the saved models.
+    """
+    path = model_path or fresh_dir(spark, "group-models")
+    if path_exists(spark, path):
+        raise FileExistsError(f"model location already exists: {path}")
+    keys = ["host_group"]
+    points = strict_rows(read_table(spark, data_dir, "group_training_points"))
+    save_group_models(fit_groups(points, keys, METRICS, k, max_iter, seed), keys, METRICS, f"{path}/centres")
+    scored = score_groups(points, load_group_models(spark, f"{path}/centres", keys, METRICS), keys, METRICS, k)
+    group_costs(scored, keys).write.parquet(f"{path}/costs")
+    return scored.select("point_id", "host_group", "cluster", "distance", "status")
+
+
 def assign_cluster(spark: SparkSession, data_dir: str, model_id: int = SCORING_MODEL) -> DataFrame:
     """Nearest centre of a catalog model for every training point."""
     model = catalog_model(spark, data_dir, model_id)
@@ -171,10 +195,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     projection; one global aggregate then sums them all, and the result is
     unpivoted to one row per model.  The models are the catalog's few rows.
     """
-    models = read_table(spark, data_dir, "models")
-    centroids = read_table(spark, data_dir, "centroids")
-    ids = [int(r[0]) for r in models.select("model_id").orderBy("model_id").collect()]
-    loaded = {i: model_from_catalog(models, centroids, i) for i in ids}
+    loaded = catalog_models(read_table(spark, data_dir, "models"), read_table(spark, data_dir, "centroids"))
     scored = _points(spark, data_dir)
     aggs = [F.count(F.lit(1)).alias("n_points")]
     for i, model in loaded.items():
@@ -192,6 +213,27 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
                     "m.normal_share"))
 
 
+def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each saved model would have alerted over the archive's history, per host, before one goes live.
+
+    The archive is read and averaged once; every host's hours are then judged
+    by all models of the catalog in the same pass.
+    """
+    loaded = catalog_models(read_table(spark, data_dir, "models"), read_table(spark, data_dir, "centroids"))
+    history = series.archive_readings(read_table(spark, data_dir, "archive_lines"))
+    hours = feature_rows(history, ["host", floor_time(F.col("ts"), 3600).alias("hour")])
+    for i, model in loaded.items():
+        hours = clustering.flag_anomalies(hours, model).withColumnRenamed("status", f"status_{i}").drop("cluster", "distance", "missing")
+    counts = [F.count(F.when(F.col(f"status_{i}") == status, 1)).alias(f"{status}_{i}")
+              for i in loaded for status in ("normal", "anomaly", "incomplete")]
+    hosts = hours.groupBy("host").agg(F.count("*").alias("n_hours"), *counts)
+    per_model = F.explode(F.array(*(F.struct(F.lit(i).cast("long").alias("model_id"), *(
+        F.col(f"{status}_{i}").alias(f"n_{status}") for status in ("normal", "anomaly", "incomplete"))) for i in loaded)))
+    return hosts.select("host", "n_hours", per_model.alias("m")).select(
+        "m.model_id", "host", "n_hours", "m.n_normal", "m.n_anomaly", "m.n_incomplete",
+        F.try_divide("m.n_anomaly", F.col("m.n_normal") + F.col("m.n_anomaly")).alias("anomaly_share"))
+
+
 def save_model(spark: SparkSession, data_dir: str, model_id: int = SCORING_MODEL,
                path: str | None = None) -> DataFrame:
     """Save a catalog model to a new location (refusing an existing one) and read it back."""
@@ -275,3 +317,30 @@ SAVE_MODEL_SQL = f"""
 SELECT ce.cluster, ce.center, ce.size, m.features, n.normal
 FROM centroids ce JOIN models m ON ce.model_id = m.model_id JOIN ({NORMALS}) n ON n.model_id = m.model_id
 WHERE m.model_id = {SCORING_MODEL}"""
+
+_TIME = """regexp_replace(regexp_replace(string_split(l.line, ',')[1], '^[ \\t]+|[ \\t]+$', '', 'g'), '^"(.*)"$', '\\1')"""
+
+BACKTEST_MODELS_SQL = f"""
+WITH r AS (
+  SELECT split_part(t.file_path, '/', 1) AS host, t.type, CAST(t.raw_value AS DOUBLE) AS value,
+         date_trunc('hour', try_strptime({_TIME}, '%Y-%m-%d %H:%M:%S')) AS hour
+  FROM ({CLASSIFY_BY_PATH_SQL}) t JOIN archive_lines l USING (file_path, line_no)
+  WHERE regexp_full_match(t.raw_value, '{NUMBER_REGEX}') AND t.raw_value <> 'NaN'
+    AND regexp_full_match({_TIME}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')),
+h AS (
+  SELECT host, hour, avg(value) FILTER (type = 'cpu') AS cpu, avg(value) FILTER (type = 'disk') AS disk,
+         avg(value) FILTER (type = 'net') AS net
+  FROM r WHERE hour IS NOT NULL GROUP BY host, hour),
+d AS (
+  SELECT h.host, h.hour, m.model_id, ce.cluster,
+         (h.cpu - ce.center[list_position(m.features, 'cpu')]) ^ 2 + (h.disk - ce.center[list_position(m.features, 'disk')]) ^ 2
+         + (h.net - ce.center[list_position(m.features, 'net')]) ^ 2 AS d2
+  FROM h, models m JOIN centroids ce ON ce.model_id = m.model_id),
+b AS (
+  SELECT model_id, host, hour, arg_min(cluster, struct_pack(d := d2, l := cluster)) FILTER (d2 IS NOT NULL) AS cluster
+  FROM d GROUP BY model_id, host, hour)
+SELECT b.model_id, b.host, count(*) AS n_hours, count(*) FILTER (b.cluster = n.normal) AS n_normal,
+       count(*) FILTER (b.cluster <> n.normal) AS n_anomaly, count(*) FILTER (b.cluster IS NULL) AS n_incomplete,
+       count(*) FILTER (b.cluster <> n.normal) / nullif(count(b.cluster), 0) AS anomaly_share
+FROM b JOIN ({NORMALS}) n ON b.model_id = n.model_id
+GROUP BY b.model_id, b.host"""

@@ -11,12 +11,12 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch import METRICS
 from metricwatch.functions.time import floor_time, utc_day
-from metricwatch.operators import features, quality, records
+from metricwatch.operators import features, lateness, quality, records
 from metricwatch.operators.clustering import CentroidModel, assign_cluster, flag_anomalies
 from metricwatch.plans.model_jobs import catalog_model
 from metricwatch.plans.expected_sql import (HOUR, KNOWN, NORMALS, NUMBER_REGEX, hourly_feature_rows_sql,
@@ -191,27 +191,13 @@ def readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- lateness --------------------------------------------------------------------------
 
-def arrival_watermarks(readings: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """Watermark of every arrival batch (UTC hour of ``arrived_at``) of the stream.
-
-    A batch's watermark is the largest event time of all earlier batches minus
-    the delay; the first batch has none.  One small row per arrival hour.
-    """
-    per_batch = (readings.groupBy(floor_time(F.col("arrived_at"), 3600).alias("batch"))
-                 .agg(F.max("ts").alias("max_ts")))
-    # One row per arrival hour: a single ordered window over it is cheap.
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select("batch", (F.max("max_ts").over(earlier)
-                                      - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark"))
-
-
 def late_readings(spark: SparkSession, data_dir: str, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """Known-tag readings whose event time is behind their arrival batch's watermark.
 
     These are the rows a windowed stream with that watermark drops.
     """
     readings = _readings(spark, data_dir)
-    marks = arrival_watermarks(readings, delay_seconds)
+    marks = lateness.arrival_watermarks(readings, delay_seconds)
     kept = (records.filter_known_metrics(readings).where(F.col("ts").isNotNull())
             .withColumn("batch", floor_time(F.col("arrived_at"), 3600)))
     return (kept.join(marks, "batch")
@@ -219,6 +205,28 @@ def late_readings(spark: SparkSession, data_dir: str, delay_seconds: int = WATER
             .select("reading_id", "host", "type", "ts", "arrived_at", "watermark"))
 
 
+def late_verdict_changes(spark: SparkSession, data_dir: str, model_id: int = SCORING_MODEL,
+                         delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """Per host and 3-second window that lost rows to the watermark: would they have changed the verdict?
+
+    Helps to choose the delay: ``delay_needed`` says how long it would have to be.
+    """
+    return lateness.late_verdict_changes(_readings(spark, data_dir), catalog_model(spark, data_dir, model_id), delay_seconds)
+
+
+def blind_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a host sent nothing or lacked a metric, so that a silent machine does not pass for a healthy one.
+
+    The span runs from the first to the last hour in which any host has a reading.
+    """
+    readings = _readings(spark, data_dir)
+    timed = records.filter_known_metrics(readings).where(F.col("ts").isNotNull())
+    hour = floor_time(F.col("ts"), 3600)
+    first, last = timed.agg(F.min(hour), F.max(hour) + F.expr("INTERVAL 1 HOUR")).first()
+    hours = features.check_completeness(features.window_feature_rows(readings, "1 hour"))
+    return quality.blind_spells(hours, readings, first, last)
+
+
 # --- expected results in SQL (DuckDB) ----------------------------------------------
 
 
@@ -363,3 +371,46 @@ d AS (
 SELECT host, day, n_hours, n_anomaly, n_anomaly / n_hours AS anomaly_share, t.share AS training_share,
        CASE WHEN t.share > 0 THEN (n_anomaly / n_hours) / t.share END AS ratio
 FROM d, t"""
+
+BLIND_SPELLS_SQL = f"""
+WITH w AS (SELECT host, window_start, complete FROM ({CHECK_COMPLETENESS_SQL})),
+span AS (SELECT min(window_start) AS a, max(window_start) AS b FROM w),
+grid AS (
+  SELECT h.host, g.hour FROM (SELECT DISTINCT host FROM readings) h,
+         (SELECT unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS hour FROM span WHERE a IS NOT NULL) g),
+blind AS (
+  SELECT grid.host, hour, w.complete IS NULL AS silent,
+         epoch(hour) / 3600 - row_number() OVER (PARTITION BY grid.host ORDER BY hour) AS run
+  FROM grid LEFT JOIN w ON grid.host = w.host AND grid.hour = w.window_start
+  WHERE w.complete IS DISTINCT FROM true)
+SELECT host, min(hour) AS blind_from, max(hour) + INTERVAL 1 HOUR AS blind_to, count(*) AS n_hours,
+       count(*) FILTER (silent) AS n_silent, count(*) FILTER (NOT silent) AS n_incomplete
+FROM blind GROUP BY host, run"""
+
+_WINDOWS_WITH_LATE_ROWS = f"""
+WITH b AS (SELECT floor(epoch(arrived_at) / 3600) AS batch, max(ts) AS max_ts FROM readings GROUP BY 1),
+m AS (SELECT batch, max(max_ts) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM b),
+x AS (
+  SELECT r.host, r.type, r.value, to_timestamp(floor(epoch(r.ts)) - t.s) AS window_start, m.seen
+  FROM readings r JOIN m ON floor(epoch(r.arrived_at) / 3600) = m.batch, range(0, 3) AS t(s)
+  WHERE r.{KNOWN} AND r.ts IS NOT NULL),
+y AS (SELECT *, coalesce(window_start + INTERVAL 3 SECOND <= seen - INTERVAL 10 MINUTE, false) AS late FROM x)
+SELECT host, window_start, count(*) FILTER (late) AS n_dropped, count(*) FILTER (NOT late) AS n_kept,
+       max(epoch(seen) - epoch(window_start) - 3) FILTER (late) AS delay_needed,
+       {", ".join(f"avg(value) FILTER (type = '{m}' AND NOT late) AS live_{m}, avg(value) FILTER (type = '{m}') AS full_{m}"
+                  for m in METRICS)}
+FROM y GROUP BY host, window_start HAVING count(*) FILTER (late) > 0"""
+
+
+def _late_statuses(which: str) -> str:
+    means = ", ".join(f"{which}_{m} AS {m}" for m in METRICS)
+    return verdicts_sql(f"SELECT host, window_start, {means} FROM ({_WINDOWS_WITH_LATE_ROWS})", ["host", "window_start"],
+                        SCORING_MODEL)
+
+
+LATE_VERDICT_CHANGES_SQL = f"""
+SELECT d.host, d.window_start, d.window_start + INTERVAL 3 SECOND AS window_end, d.n_dropped,
+       CASE WHEN d.n_kept > 0 THEN l.status END AS live_status, f.status AS full_status,
+       (CASE WHEN d.n_kept > 0 THEN l.status END) IS DISTINCT FROM f.status AS changed, d.delay_needed
+FROM ({_WINDOWS_WITH_LATE_ROWS}) d JOIN ({_late_statuses("live")}) l USING (host, window_start)
+JOIN ({_late_statuses("full")}) f USING (host, window_start)"""

@@ -7,7 +7,10 @@ name and never relies on a hand-copied label.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricwatch.operators.clustering import CentroidModel
 from metricwatch.session import path_exists
@@ -55,3 +58,20 @@ def load_model(spark: SparkSession, path: str) -> CentroidModel:
 def saved_centres(spark: SparkSession, path: str) -> DataFrame:
     """The saved model read back: ``(cluster, center, size, features, normal)``."""
     return read_model_frame(spark, path).select("cluster", "center", "size", "features", "normal")
+
+
+def save_group_models(models: DataFrame, keys: Sequence[str], features: Sequence[str], path: str) -> None:
+    """Save the models of ``fit_groups`` as one table, a row per group and centre; refuse a location that exists."""
+    if path_exists(models.sparkSession, path):
+        raise FileExistsError(f"model location already exists: {path}")
+    centres = models.select(*keys, "normal", F.posexplode("centres").alias("cluster", "centre"))
+    centres.select(*keys, "cluster", F.array(*(F.col("centre")[f] for f in features)).alias("center"), "centre.size",
+                   F.array(*map(F.lit, features)).alias("features"), "normal").write.parquet(path)
+
+
+def load_group_models(spark: SparkSession, path: str, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Read saved group models as ``score_groups`` takes them, coordinates bound to ``features`` by name."""
+    saved = read_model_frame(spark, path)
+    value = lambda f: F.element_at("center", F.array_position("features", F.lit(f)).cast("int")).alias(f)
+    centre = F.struct("cluster", *(value(f) for f in features), "size")
+    return saved.groupBy(*keys).agg(F.array_sort(F.collect_list(centre)).alias("centres"), F.max("normal").alias("normal"))

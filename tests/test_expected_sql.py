@@ -58,6 +58,9 @@ CASES = {
     "export_timed_feeds": (reading_jobs.export_timed_feeds, reading_jobs.EXPORT_TIMED_FEEDS_SQL),
     "export_metric_feeds": (archive_jobs.export_metric_feeds, archive_jobs.EXPORT_METRIC_FEEDS_SQL),
     "write_metric_feeds": (archive_jobs.write_metric_feeds, archive_jobs.WRITE_METRIC_FEEDS_SQL),
+    "backtest_models": (model_jobs.backtest_models, model_jobs.BACKTEST_MODELS_SQL),
+    "blind_spells": (reading_jobs.blind_spells, reading_jobs.BLIND_SPELLS_SQL),
+    "late_verdict_changes": (reading_jobs.late_verdict_changes, reading_jobs.LATE_VERDICT_CHANGES_SQL),
     "save_model": (model_jobs.save_model, model_jobs.SAVE_MODEL_SQL),
 }
 
