@@ -3,9 +3,9 @@
 Three meanings of "the mean" are offered, each one stateful step at most:
 
 * per batch (``monitor_batches``, ``batch_means``): the files that landed in
-  one slot of some seconds.  Update mode: files of a slot that a later trigger
-  picks up revise the slot's row, and ``read_newest_rows`` returns the last
-  one.  A slot's sums are dropped once newer files make it old enough;
+  one slot of some seconds.  The stream holds no state; every trigger stores
+  the sums of its own files.  Files of a slot that a later trigger picks up
+  revise the slot's row, and ``read_newest_rows`` returns the last one;
 * running (``monitor_running``, ``running_means``): everything since start-up,
   a complete-mode aggregate whose state is one row per key;
 * event-time windows (``monitor_windows_live``, ``window_means_live``):
@@ -14,14 +14,15 @@ Three meanings of "the mean" are offered, each one stateful step at most:
 
 The model is compiled to column expressions.  Scoring runs inside
 ``foreachBatch`` and the verdicts go to the idempotent batch sink, which also
-hands anomalies to the alert hook; a windowed monitor without a hook scores
-in the plan itself and writes through Spark's exactly-once file sink.  Every
-query checkpoints, so a restart resumes from the last committed batch.
+hands anomalies to the alert hook.  A windowed monitor scores in the plan
+itself and writes through Spark's exactly-once file sink; ``alert_on_verdicts``
+watches what it wrote and calls the hook.  Every query checkpoints, so a
+restart resumes from the last committed batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,15 +31,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricwatch import METRICS
 from metricwatch.functions.metrics import is_known_metric, metric_columns
+from metricwatch.functions.time import floor_time
 from metricwatch.operators.clustering import CentroidModel, flag_anomalies
 from metricwatch.operators.features import event_window
 from metricwatch.operators.records import filter_known_metrics, invalid_lines, parse_metric_lines
-from metricwatch.streaming.sink import AlertHook, BatchSink
+from metricwatch.streaming.sink import AlertHook, BatchSink, SlotTable
 
 VERDICT_COLUMNS = ("cpu", "disk", "net", "cluster", "distance", "status", "missing")
 
 
-def _start(df: DataFrame, sink: BatchSink, checkpoint: str, trigger: dict | None, output_mode: str,
+def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None, output_mode: str,
            query_name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     if query_name:
@@ -64,55 +66,51 @@ def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def _slots(lines: DataFrame, seconds: int, time_col: str, metrics: Sequence[str]) -> DataFrame:
-    """Parsed lines of known metrics with their arrival slot ``w``."""
+def slot_sums(lines: DataFrame, seconds: int = 3, keys: Sequence[str] = ("host",), time_col: str = "arrived_at",
+              metrics: Sequence[str] = METRICS) -> DataFrame:
+    """``total`` and ``n`` of untimed lines per arrival slot, key and metric; zeros from bad values count."""
     parsed = filter_known_metrics(parse_metric_lines(lines), metrics=metrics)
-    return parsed.withColumn("w", F.window(time_col, f"{seconds} seconds"))
+    return parsed.groupBy(floor_time(F.col(time_col), seconds).alias("batch_start"), *keys, "type") \
+        .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"))
 
 
-def batch_feature_rows(lines: DataFrame, seconds: int = 3, keys: Sequence[str] = ("host",),
-                       time_col: str = "arrived_at", metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Means of untimed lines per arrival slot and key, one column per metric."""
-    rows = _slots(lines, seconds, time_col, metrics).groupBy("w", *keys).agg(*metric_columns("type", "value", metrics))
-    return rows.select(F.col("w.start").alias("batch_start"), *keys, *metrics)
+def _start_slots(lines: DataFrame, out_path: str, checkpoint: str, seconds: int, keys: Sequence[str], trigger: dict | None,
+                 time_col: str, rows: Callable[[DataFrame], DataFrame], on_alert: AlertHook | None = None) -> StreamingQuery:
+    table = SlotTable(f"{out_path.rstrip('/')}-sums", ("batch_start", *keys), ("type",))
+    sink = BatchSink(out_path, rows, on_alert)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sink(table.add(slot_sums(batch, seconds, keys, time_col), batch_id), batch_id)
 
-def batch_metric_means(lines: DataFrame, seconds: int = 3, keys: Sequence[str] = ("host",),
-                       time_col: str = "arrived_at", metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Means of untimed lines per arrival slot, key and metric; zeros from bad values count."""
-    rows = _slots(lines, seconds, time_col, metrics).groupBy("w", *keys, "type") \
-        .agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n"))
-    return rows.select(F.col("w.start").alias("batch_start"), *keys, "type", "mean", "n")
-
-
-def _start_slots(rows: DataFrame, sink: BatchSink, checkpoint: str, seconds: int, trigger: dict | None) -> StreamingQuery:
-    # Without new files no slot changes, so no batch is run only to drop old slots.
-    with _session_settings(rows.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        return _start(rows, sink, checkpoint, trigger or {"processingTime": f"{seconds} seconds"}, "update")
+    return _start(lines, store, checkpoint, trigger or {"processingTime": f"{seconds} seconds"}, "append")
 
 
 def monitor_batches(lines: DataFrame, model: CentroidModel, verdict_path: str, checkpoint: str,
                     seconds: int = 3, keys: Sequence[str] = ("host",), on_alert: AlertHook | None = None,
-                    trigger: dict | None = None, time_col: str = "arrived_at", lateness: str = "1 hour") -> StreamingQuery:
+                    trigger: dict | None = None, time_col: str = "arrived_at") -> StreamingQuery:
     """Score every arrival slot of the untimed feed on its own.
 
     The default trigger is a processing-time trigger of ``seconds``; lines are
-    grouped by their arrival slot and key.  If two triggers share the files of
-    a slot, the second writes the verdict on all of them, under its own batch
-    id, and alerts again if that is an anomaly.  Files that arrived more than
-    ``lateness`` before the newest one are not read into closed slots.
+    grouped by their arrival slot and key.  If a later trigger brings more
+    files of a slot, however late, it writes the verdict on all of them under
+    its own batch id, and alerts again if that is an anomaly.  The sums behind
+    the verdicts are kept in ``<verdict_path>-sums``.
     """
-    rows = batch_feature_rows(lines.withWatermark(time_col, lateness), seconds, keys, time_col, METRICS)
-    sink = BatchSink(verdict_path, lambda b: flag_anomalies(b, model), on_alert)
-    return _start_slots(rows, sink, checkpoint, seconds, trigger)
+    def verdicts(sums: DataFrame) -> DataFrame:
+        means = metric_columns("type", "mean", METRICS, agg=F.max)
+        return flag_anomalies(sums.withColumn("mean", F.col("total") / F.col("n")).groupBy("batch_start", *keys).agg(*means), model)
+
+    return _start_slots(lines, verdict_path, checkpoint, seconds, keys, trigger, time_col, verdicts, on_alert)
 
 
 def batch_means(lines: DataFrame, out_path: str, checkpoint: str, seconds: int = 3,
                 keys: Sequence[str] = ("host",), trigger: dict | None = None,
-                time_col: str = "arrived_at", lateness: str = "1 hour") -> StreamingQuery:
-    """Means per arrival slot, key and metric; slots shared by two triggers are revised as in ``monitor_batches``."""
-    rows = batch_metric_means(lines.withWatermark(time_col, lateness), seconds, keys, time_col)
-    return _start_slots(rows, BatchSink(out_path), checkpoint, seconds, trigger)
+                time_col: str = "arrived_at") -> StreamingQuery:
+    """Means per arrival slot, key and metric; slots shared by triggers are revised as in ``monitor_batches``."""
+    def means(sums: DataFrame) -> DataFrame:
+        return sums.select("batch_start", *keys, "type", (F.col("total") / F.col("n")).alias("mean"), "n")
+
+    return _start_slots(lines, out_path, checkpoint, seconds, keys, trigger, time_col, means)
 
 
 def quarantine_lines(lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -56,6 +56,40 @@ class AlertTable:
         write_batch(rows, self.path, batch_id)
 
 
+class SlotTable:
+    """Sums per time slot, written batch by batch, that add up to each slot's totals when they are read.
+
+    The folders ``span=<n>/batch_id=<id>`` hold the slots of ten minutes each, so
+    a batch reads back only the spans that it has slots in.  A replayed batch
+    replaces its own sums.
+    """
+
+    SPAN_SECONDS = 600
+
+    def __init__(self, path: str, slot: Sequence[str], parts: Sequence[str]):
+        self.path = path
+        self.slot = list(slot)
+        self.parts = list(parts)
+
+    def add(self, sums: DataFrame, batch_id: int) -> DataFrame:
+        """Store ``total`` and ``n`` per slot and part, and return the totals over all batches of the same slots."""
+        span = F.floor(F.unix_seconds(self.slot[0]) / self.SPAN_SECONDS)
+        sums = sums.withColumn("span", span).withColumn("batch_id", F.lit(int(batch_id))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (sums.hint("rebalance", "span").write.partitionBy("span", "batch_id").mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").parquet(self.path))
+            spans = [row.span for row in sums.select("span").distinct().collect()]
+        finally:
+            sums.unpersist()
+        if not spans:
+            return sums.drop("span", "batch_id")
+        kept = sums.sparkSession.read.schema(sums.schema).option("basePath", self.path) \
+            .parquet(*(f"{self.path}/span={n}" for n in spans))
+        slots = kept.where(F.col("batch_id") == int(batch_id)).select(*self.slot).distinct()
+        return kept.join(slots, self.slot, "left_semi").groupBy(*self.slot, *self.parts) \
+            .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Every stored batch's rows."""
     return spark.read.parquet(path)

@@ -88,6 +88,27 @@ def test_files_of_one_slot_in_two_triggers_give_one_verdict(spark, scratch):
     assert [r["line"] for r in spark.read.parquet(out + "-bad").collect()] == ["net"]
 
 
+def test_a_file_two_hours_late_revises_its_slot(spark, scratch):
+    root, out, means = (os.path.join(scratch, p) for p in ("feed", "out", "means"))
+    folder = os.path.join(root, "host=h1", "feed=mixed")
+    os.makedirs(folder)
+    once = {"availableNow": True}
+    for name, age, text in (("a", 7200, "cpu,10\ndisk,100\nnet,200"), ("b", 0, "cpu,10\ndisk,100\nnet,200"), ("c", 7200, "cpu,990\ndisk,1900")):
+        path = os.path.join(folder, f"{name}.csv")
+        with open(path, "w") as f:
+            f.write(text)
+        os.utime(path, (BASE - age,) * 2)
+        lines = stream_text_lines(spark, root)
+        _run(monitors.monitor_batches(lines, MODEL, out, out + "-ckpt", on_alert=AlertTable(out + "-alerts"), trigger=once))
+        _run(monitors.batch_means(lines, means, means + "-ckpt", trigger=once))
+    got = read_newest_rows(spark, out, ["batch_start", "host"]).orderBy("batch_start").collect()
+    assert [(r["batch_id"], r["cpu"], r["disk"], r["status"]) for r in got] == \
+        [(2, 500.0, 1000.0, "anomaly"), (1, 10.0, 100.0, "normal")]
+    assert [r["cpu"] for r in read_batches(spark, out + "-alerts").collect()] == [500.0]
+    got = read_newest_rows(spark, means, ["batch_start", "host", "type"]).where("type = 'cpu'").orderBy("batch_start").collect()
+    assert [(r["mean"], r["n"]) for r in got] == [(500.0, 2), (10.0, 1)]
+
+
 def test_window_monitor_emits_closed_windows(spark, scratch):
     root, out, ckpt = (os.path.join(scratch, p) for p in ("feed", "out", "ckpt"))
     for i in range(3):
