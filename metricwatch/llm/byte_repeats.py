@@ -8,10 +8,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricwatch.llm.repeats import ANCHOR_COLUMNS, anchor_rows, covered, repeated_places, runs, texts_of
+from metricwatch.llm.repeats import ANCHOR_COLUMNS, anchor_rows, covered, packed_spans, repeated_places, runs, spans_of, texts_of
 from metricwatch.llm.suffix_sort import sorted_suffixes
 
 #: Bytes of a passage that counts as repeated, and of the mark that stands for it.
@@ -28,6 +29,19 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 _PLACE = np.uint64((1 << 23) - 1)
 
 
+def _mark_hashes(eights: list[np.ndarray]) -> np.ndarray:
+    """Hashes of marks, each given by its bytes in eights."""
+    hashes = sum((part ^ part >> np.uint64(29)) * factor for part, factor in zip(eights, _FACTORS))
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _FACTORS[0]
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def _eights(text: bytes) -> np.ndarray:
+    """The eight bytes from every position on, as one number."""
+    return np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
+
+
 def marked_stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same mark: its hash, the first window's start, the number of windows and the mark's start.
 
@@ -38,14 +52,8 @@ def marked_stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     found = []
     for start in range(0, len(text) - WINDOW + 1, CHOSEN_AT_ONCE):
         part = text[start:start + CHOSEN_AT_ONCE + WINDOW - 1]
-        eight = np.ndarray((len(part) - 7,), "<u8", part, strides=(1,))
-        n = len(part) - MARK + 1
-        hashes = np.zeros(n, np.uint64)
-        for k in range(MARK // 8):
-            hashes += (eight[8 * k:8 * k + n] ^ eight[8 * k:8 * k + n] >> np.uint64(29)) * _FACTORS[k]
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= _FACTORS[0]
-        hashes ^= hashes >> np.uint64(29)
+        eight, n = _eights(part), len(part) - MARK + 1
+        hashes = _mark_hashes([eight[k:k + n] for k in range(0, MARK, 8)])
         # The low bits give way to the place, counted down, so the least number is the last of the least hashes.
         least = (hashes & ~_PLACE) | (_PLACE - np.arange(n, dtype=np.uint64))
         wide, width = WINDOW - MARK + 1, 1
@@ -117,7 +125,11 @@ def stretches_to_compare(near: DataFrame, frequent: frozenset[int] = frozenset()
                 return digest, first.setdefault(digest, here) < here
 
             for doc_id, text, places in sorted((r for r in group if r[2]), key=lambda r: r[0]):
-                for mark, place in sorted(((p["key"], p["place"]) for p in places), key=lambda p: p[1]):
+                places = np.sort(np.array(places, np.int64))
+                marks = (places >> 16) + (places & 255)
+                eight = _eights(text)
+                hashes = _mark_hashes([eight[marks + k] for k in range(0, MARK, 8)]).view(np.int64)
+                for mark, place in zip(hashes.tolist(), places.tolist()):
                     start, n, at = place >> 16, place >> 8 & 255, place & 255
                     piece = text[start:start + n + WINDOW - 1]
                     again = known(piece, (doc_id, start))[1]
@@ -211,10 +223,10 @@ def narrowed(pieces: dict[bytes, tuple[int, int, int]]) -> tuple[list[tuple[int,
 def repeated_windows(stretches: DataFrame) -> DataFrame:
     """``(doc_id, start, n)``: runs of windows that start earlier in the corpus.
 
-    All pieces with one mark meet in one partition.  Equal pieces are one
-    piece there, the earliest, and parts that no other piece has are cut off.
-    The rest is sorted by suffix, shard by shard.  Of windows dealt out by
-    their digest, all but the earliest repeat it.
+    All pieces with one mark meet in one partition.  Where they are all equal,
+    all but the earliest repeat it.  Of the others, equal pieces are one
+    piece, the earliest, and parts that no other piece has are cut off.  The
+    rest is sorted by suffix, shard by shard.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size, rows = [], 0, []
@@ -231,10 +243,9 @@ def repeated_windows(stretches: DataFrame) -> DataFrame:
             return sum(len(x[2]) for x in left)
 
         for batch in batches:
-            for new, doc_id, start, n, at, piece in zip(*(c.to_pylist() for c in batch.columns)):
-                if piece is None:
-                    rows.append((doc_id, start, n))
-                    continue
+            known = batch.filter(pc.is_null(batch.column("piece")))
+            yield known.select(["doc_id", "start", "n"])
+            for new, doc_id, start, n, at, piece in zip(*(c.to_pylist() for c in batch.filter(pc.is_valid(batch.column("piece"))).columns)):
                 if new != mark:
                     size += close()
                     mark, own = new, {}
@@ -250,8 +261,13 @@ def repeated_windows(stretches: DataFrame) -> DataFrame:
 
     # Stretches known to repeat need no comparison and are spread over all partitions.
     spread = F.when(F.col("piece").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("mark"))
-    return (stretches.withColumn("mark", spread).repartition("mark").sortWithinPartitions("mark", "doc_id", "start")
-            .mapInArrow(run, "doc_id long, start int, n int"))
+    met = stretches.withColumn("mark", spread).repartition("mark").sortWithinPartitions("mark", "doc_id", "start")
+    same = Window.partitionBy("mark")
+    alike = (met.withColumn("alike", F.min("piece").over(same) == F.max("piece").over(same))
+             .withColumn("first", F.min(F.struct("doc_id", "start")).over(same))
+             .where("piece IS NULL OR NOT alike OR first < struct(doc_id, start)"))
+    return alike.select("mark", "doc_id", "start", "n", "at", F.expr("CASE WHEN NOT alike THEN piece END AS piece")) \
+        .mapInArrow(run, "doc_id long, start int, n int")
 
 
 def whole_characters_of(text: bytes, gone: np.ndarray) -> np.ndarray:
@@ -276,16 +292,16 @@ def without_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFram
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     # Left joins, so that both read the same exchange of the texts.
-    near = texts.join(repeated_places(marks_of(texts), F.struct("key", "place")), "doc_id", "left") \
+    near = texts.join(repeated_places(marks_of(texts), F.col("place")), "doc_id", "left") \
         .select("doc_id", "text", "places")
-    repeats = repeated_windows(stretches_to_compare(near, frequent_marks(texts))).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    repeats = repeated_windows(stretches_to_compare(near, frequent_marks(texts))).groupBy("doc_id").agg(packed_spans().alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in texts_of(batches):
             rows = []
             for doc_id, text, spans in group:
                 text = text or b""
-                gone = covered(len(text), WINDOW, [(s["start"], s["n"]) for s in spans or ()])
+                gone = covered(len(text), WINDOW, spans_of(spans))
                 if whole_characters and spans:
                     gone = whole_characters_of(text, gone)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
@@ -304,11 +320,14 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     Characters of which a part was cut are dropped; all others stay.  Bytes
     that were no valid UTF-8 before become replacement characters.  A column
-    ``n_chars`` follows the new text.  A text of repeats only becomes empty.
+    ``n_chars`` follows the new text.  A text of repeats only becomes empty,
+    and so does a NULL text.
     """
     kept = without_repeats(docs, whole_characters=True).dropDuplicates(["doc_id"]) \
-        .select(F.col("doc_id").alias("kept_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
-    cut = docs.drop("text").join(kept, F.col("doc_id") == F.col("kept_id")).withColumn("text", F.col("kept_text"))
+        .select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+    # The other columns travel as one, so none can clash with the new ones.
+    others = docs.drop("text").select("doc_id", F.struct("*").alias("others"))
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return others.join(kept, "doc_id").select(*(new.get(c, F.col("others")[c].alias(c)) for c in docs.columns))

@@ -148,6 +148,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, seed: int = 42) -> DataFrame:
     """The documents of the mix with all their columns, each as many times as the mix repeats it."""
-    copies = mix_sources(docs, weights, share, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    return docs.join(copies.withColumnRenamed("doc_id", "mix_id"), F.col("doc_id") == F.col("mix_id")) \
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
+    copies = mix_sources(docs, weights, share, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # A document's columns travel as one, so none can clash with the number of copies.
+    return (docs.select("doc_id", F.struct("*").alias("document")).join(copies, "doc_id")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*"))

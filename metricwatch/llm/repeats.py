@@ -40,11 +40,12 @@ def anchor_rows(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.Rec
     salt, known = np.zeros(len(keys), np.int64), np.empty(len(keys), np.int64)
     salt[order] = np.where(same[:-1], np.arange(len(keys)), 0)
     known[order] = same[:-1] | same[1:]
-    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(salt), pa.array(ids), pa.array(places << 1 | known)],
-                           names=["key", "salt", "doc_id", "place"])
+    return pa.record_batch([pa.array(salt), pa.array(ids), pa.array(keys.view(np.int64)), pa.array(places << 1 | known)],
+                           names=["salt", "doc_id", "key", "place"])
 
 
-ANCHOR_COLUMNS = "key long, salt long, doc_id long, place long"
+#: What differs from row to row, the key and the low bytes of the place, lies side by side, so that a shuffle compresses well.
+ANCHOR_COLUMNS = "salt long, doc_id long, key long, place long"
 
 
 def repeated_places(anchors: DataFrame, place: Column, same: Sequence[str] = ("key", "salt")) -> DataFrame:
@@ -61,6 +62,16 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def packed_spans(start: str = "start", n: str = "n") -> Column:
+    """The different runs of windows of a group, each one number; ``spans_of`` reads them."""
+    return F.collect_set(F.shiftleft(F.col(start).cast("long"), 32).bitwiseOR(F.col(n).cast("long")))
+
+
+def spans_of(packed: list[int] | None) -> list[tuple[int, int]]:
+    """First window and number of windows of each run."""
+    return [(span >> 32, span & 0xFFFFFFFF) for span in packed or ()]
+
+
 def covered(length: int, window: int, spans: list[tuple[int, int]]) -> np.ndarray:
     """Items covered by windows; ``spans`` has the first window's start and the number of windows of each run."""
     steps = np.zeros(length + 1, np.int64)

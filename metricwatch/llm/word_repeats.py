@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricwatch.llm.repeats import anchor_rows, covered, repeated_places, texts_of
+from metricwatch.llm.repeats import anchor_rows, covered, packed_spans, repeated_places, spans_of, texts_of
 
 #: Any two positions reach the cover together within PERIOD - 1 steps: each difference modulo PERIOD occurs in it.
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -18,6 +18,7 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 WINDOW = 20
 #: Words of an anchor: wherever a passage starts, it holds a whole anchor at a cover position.
 ANCHOR = WINDOW - PERIOD + 1
+_KEY = np.uint64((1 << 64) - (1 << 16))
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 63, (2, WINDOW), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -47,18 +48,18 @@ def anchors_of(docs: DataFrame) -> DataFrame:
             hashes = [window_hashes(word_hashes(text), ANCHOR) for _, text in group]
             places = [np.flatnonzero(np.isin(np.arange(len(h)) % PERIOD, COVER)) for h in hashes]
             ids = np.repeat(np.array([r[0] for r in group], np.int64), list(map(len, places)))
-            # 48 bits make a small shuffle; anchors that collide only cost a comparison.
-            keys = np.concatenate([h[at] for h, at in zip(hashes, places)]) >> np.uint64(16)
+            # The high 48 bits make a small shuffle; anchors that collide only cost a comparison.
+            keys = np.concatenate([h[at] for h, at in zip(hashes, places)]) & _KEY
             rows = anchor_rows(keys, ids, np.concatenate(places))
-            salt = rows.column("salt").to_numpy().view(np.uint64) * _FACTORS[0, 2] >> np.uint64(16)
-            yield pa.record_batch([pa.array((keys ^ salt).view(np.int64)), rows.column("doc_id"), rows.column("place")],
-                                  names=["key", "doc_id", "place"])
+            salt = rows.column("salt").to_numpy().view(np.uint64) * _FACTORS[0, 2] & _KEY
+            yield pa.record_batch([rows.column("doc_id"), pa.array((keys ^ salt).view(np.int64)), rows.column("place")],
+                                  names=["doc_id", "key", "place"])
 
-    return docs.mapInArrow(run, "key long, doc_id long, place long")
+    return docs.mapInArrow(run, "doc_id long, key long, place long")
 
 
 def candidate_windows(texts: DataFrame) -> DataFrame:
-    """``(key, check, here, n, later)`` of the windows around repeated anchors; ``here`` is the document and the start.
+    """``(doc_id, check, key, start, n, later)`` of the windows around repeated anchors.
 
     Of equal windows in a group of texts, only the earliest is a row of its
     own, to be compared with the rest of the corpus.  The others are known to
@@ -99,13 +100,15 @@ def candidate_windows(texts: DataFrame) -> DataFrame:
                 salt = (ids[heads] * 1_000_003 + start[heads]).astype(np.uint64)
                 yield _rows(salt * _FACTORS[0, 1], salt.astype(np.uint32), ids[heads], start[heads], np.diff(np.append(heads, len(ids))), True)
 
-    return texts.mapInArrow(run, "key long, check int, here struct<doc_id: long, start: int>, n int, later boolean")
+    return texts.mapInArrow(run, "doc_id long, check long, key long, start int, n int, later boolean")
 
 
 def _rows(key, check, ids, start, n, later: bool) -> pa.RecordBatch:
-    here = pa.StructArray.from_arrays([pa.array(ids), pa.array(start.astype(np.int32))], names=["doc_id", "start"])
-    return pa.record_batch([pa.array(key.view(np.int64)), pa.array(check.view(np.int32)), here, pa.array(n.astype(np.int32)),
-                            pa.array(np.full(len(key), later))], names=["key", "check", "here", "n", "later"])
+    # The check is in the high half, next to the key: what is random lies together and the rest compresses well.
+    high = (check.astype(np.uint64) << np.uint64(32)).view(np.int64)
+    return pa.record_batch([pa.array(ids), pa.array(high), pa.array(key.view(np.int64)), pa.array(start.astype(np.int32)),
+                            pa.array(n.astype(np.int32)), pa.array(np.full(len(key), later))],
+                           names=["doc_id", "check", "key", "start", "n", "later"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -121,9 +124,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     # Left joins, so that both read the same exchange of the texts.
     near = texts.join(repeated_places(anchors_of(texts), F.col("place"), ["key"]), "doc_id", "left").select("doc_id", "text", "places")
-    repeats = (candidate_windows(near).withColumn("first", F.min("here").over(Window.partitionBy("key", "check")))
-               .where("later OR first < here")
-               .groupBy("here.doc_id").agg(F.collect_set(F.struct("here.start", "n")).alias("spans")))
+    # Dealt out first, so that the place is put together only behind the shuffle.
+    repeats = (candidate_windows(near).repartition("key", "check").withColumn("here", F.struct("doc_id", "start"))
+               .withColumn("first", F.min("here").over(Window.partitionBy("key", "check")))
+               .where("later OR first < here").groupBy("doc_id").agg(packed_spans().alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in texts_of(batches):
@@ -131,7 +135,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             for doc_id, text, spans in group:
                 words = (text or b"").split()
                 if spans:
-                    gone = covered(len(words), WINDOW, [(s["start"], s["n"]) for s in spans])
+                    gone = covered(len(words), WINDOW, spans_of(spans))
                     left = [w for w, g in zip(words, gone.tolist()) if not g]
                 else:
                     left = words

@@ -48,7 +48,7 @@ def test_surroundings_of_a_common_line_are_spread(spark, monkeypatch):
     docs = documents(spark, texts)
     binary = docs.selectExpr("doc_id", "cast(text as binary) AS text")
     frequent = byte_repeats.frequent_marks(binary)
-    near = binary.join(byte_repeats.repeated_places(byte_repeats.marks_of(binary), F.struct("key", "place")), "doc_id")
+    near = binary.join(byte_repeats.repeated_places(byte_repeats.marks_of(binary), F.col("place")), "doc_id")
     rows = byte_repeats.stretches_to_compare(near, frequent).where("piece IS NOT NULL").groupBy("mark").count()
     assert frequent and rows.agg(F.max("count")).first()[0] < 20
     want = kept_items(texts, list, byte_repeats.WINDOW)
