@@ -55,7 +55,8 @@ def frequent_words(texts: DataFrame, n: int = FREQUENT) -> list[str]:
 
     counts = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word string, n long")
     top = counts.where("word <> ''").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
-    return [row.word for row in top.select("word").collect()]
+    # Put together by a task: only the n words reach the driver, not every partition's own n.
+    return sorted(top.agg(F.collect_list("word")).first()[0])
 
 
 class WordLengths:
