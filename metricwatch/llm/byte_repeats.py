@@ -102,7 +102,7 @@ def frequent_marks(texts: DataFrame) -> frozenset[int]:
 
 
 def stretches_to_compare(near: DataFrame, frequent: frozenset[int] = frozenset()) -> DataFrame:
-    """``(mark, doc_id, start, n, at, piece)``: text of the stretches whose mark repeats, and where in it the mark is.
+    """``(doc_id, mark, place, piece)``: text of the stretches whose mark repeats, with their places as packed before.
 
     Of equal pieces in a group of texts only the earliest is kept for
     comparison; the others repeat it whole and have a NULL ``piece``.
@@ -113,7 +113,7 @@ def stretches_to_compare(near: DataFrame, frequent: frozenset[int] = frozenset()
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            columns = zip(*rows) if rows else [()] * 6
+            columns = zip(*rows) if rows else [()] * 4
             return pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=names)
 
         for group in texts_of(batches):
@@ -130,16 +130,16 @@ def stretches_to_compare(near: DataFrame, frequent: frozenset[int] = frozenset()
                 eight = _eights(text)
                 hashes = _mark_hashes([eight[marks + k] for k in range(0, MARK, 8)]).view(np.int64)
                 for mark, place in zip(hashes.tolist(), places.tolist()):
-                    start, n, at = place >> 16, place >> 8 & 255, place & 255
+                    start, n = place >> 16, place >> 8 & 255
                     piece = text[start:start + n + WINDOW - 1]
                     again = known(piece, (doc_id, start))[1]
                     if again or mark not in frequent:
-                        rows.append((mark, doc_id, start, n, at, None if again else piece))
+                        rows.append((doc_id, mark, place, None if again else piece))
                     else:
                         for k in range(n):
                             # A piece of one window is known already, as itself.
                             digest, again = known(piece[k:k + WINDOW], (doc_id, start + k))
-                            rows.append((int.from_bytes(digest[:8], "little", signed=True), doc_id, start + k, 1, 0,
+                            rows.append((doc_id, int.from_bytes(digest[:8], "little", signed=True), start + k << 16 | 1 << 8,
                                          None if again else digest[8:]))
                     if len(rows) >= HELD:
                         yield batch_of(rows)
@@ -148,9 +148,9 @@ def stretches_to_compare(near: DataFrame, frequent: frozenset[int] = frozenset()
                         first.clear()
             yield batch_of(rows)
 
-    names = ["mark", "doc_id", "start", "n", "at", "piece"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-    return near.mapInArrow(run, "mark long, doc_id long, start int, n int, at int, piece binary")
+    names = ["doc_id", "mark", "place", "piece"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    return near.mapInArrow(run, "doc_id long, mark long, place long, piece binary")
 
 
 def repeats_in_shard(pieces: list[tuple[int, int, bytes]]) -> list[tuple[int, int, int]]:
@@ -195,11 +195,10 @@ def _reach(parts: list[bytes]) -> list[int]:
 
 
 def common_prefix_of(a: bytes, b: bytes) -> int:
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
-    return low
+    """How many bytes two texts share from their start."""
+    n = min(len(a), len(b))
+    differing = int.from_bytes(a[:n], "big") ^ int.from_bytes(b[:n], "big")
+    return n - (differing.bit_length() + 7) // 8
 
 
 def narrowed(pieces: dict[bytes, tuple[int, int, int]]) -> tuple[list[tuple[int, int, bytes]], list[tuple[int, int, int]]]:
@@ -237,7 +236,8 @@ def repeated_windows(stretches: DataFrame) -> DataFrame:
                 return 0
             left, again = narrowed(own)
             rows.extend(again)
-            if len(left) < 2 and not again:
+            if len(left) < 2:
+                # Different windows around one mark differ, so a single piece repeats nothing.
                 return 0
             shard.extend(left)
             return sum(len(x[2]) for x in left)
@@ -260,8 +260,10 @@ def repeated_windows(stretches: DataFrame) -> DataFrame:
         yield _spans(rows + (repeats_in_shard(shard) if shard else []))
 
     # Stretches known to repeat need no comparison and are spread over all partitions.
-    spread = F.when(F.col("piece").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("mark"))
-    met = stretches.withColumn("mark", spread).repartition("mark").sortWithinPartitions("mark", "doc_id", "start")
+    spread = F.when(F.col("piece").isNull(), F.xxhash64("doc_id", "place")).otherwise(F.col("mark"))
+    met = (stretches.withColumn("mark", spread).repartition("mark").sortWithinPartitions("mark", "doc_id", "place")
+           .selectExpr("mark", "doc_id", "cast(shiftright(place, 16) AS int) AS start", "cast(shiftright(place, 8) & 255 AS int) AS n",
+                       "cast(place & 255 AS int) AS at", "piece"))
     same = Window.partitionBy("mark")
     alike = (met.withColumn("alike", F.min("piece").over(same) == F.max("piece").over(same))
              .withColumn("first", F.min(F.struct("doc_id", "start")).over(same))
