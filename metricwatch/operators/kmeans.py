@@ -10,7 +10,8 @@ Empty clusters are dropped and the rest relabelled 0, 1, ... in order.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import dist
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -40,6 +41,44 @@ def _close(a: Sequence[float], b: Sequence[float], rel: float) -> bool:
     return all(abs(x - y) <= rel * max(1.0, abs(x), abs(y)) for x, y in zip(a, b))
 
 
+@dataclass(frozen=True)
+class Refit:
+    """A model fitted again from its old centres; ``moved`` is each centre's way, in the order of its labels."""
+
+    model: CentroidModel
+    moved: tuple[float, ...]
+    rounds: int
+    sum_distance: float
+    sum_squared_distance: float
+
+
+def refit_kmeans(df: DataFrame, old: CentroidModel, tol: float = 1e-4, max_rounds: int = 1000) -> Refit:
+    """Move a model's centres to fit ``df``, keeping their labels and feature order.
+
+    Every round assigns the points to their nearest centre and moves each
+    centre to the mean of its points; a centre without points stays.  The last
+    round is the first that moves no centre by more than ``tol``.  Nothing is
+    drawn at random, so equal rows give equal models.  The normal cluster is
+    the largest one of the new model.
+    """
+    points = df.select(*(F.col(c).cast("double").alias(c) for c in old.features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, rounds, step = replace(old, sizes=()), 0, float("inf")
+        while step > tol and rounds < max_rounds:
+            means = {label: mean for label, (_, mean) in _cluster_stats(points, model, old.features).items()}
+            centers = tuple(means.get(label, center) for label, center in zip(model.labels, model.centers))
+            step = max(map(dist, model.centers, centers))
+            model, rounds = replace(model, centers=centers), rounds + 1
+        scored = nearest_centre(points, model, squared_col="squared").groupBy("cluster").agg(
+            F.count("*").alias("size"), F.sum("distance").alias("distance"), F.sum("squared").alias("squared")).collect()
+    finally:
+        points.unpersist()
+    sizes = {r["cluster"]: r["size"] for r in scored}
+    model = replace(model, sizes=tuple(sizes.get(label, 0) for label in model.labels)).with_normal()
+    return Refit(model, tuple(map(dist, old.centers, model.centers)), rounds, sum(r["distance"] for r in scored),
+                 sum(r["squared"] for r in scored))
+
+
 def fit_kmeans(df: DataFrame, cols: Sequence[str] = METRICS, k: int = 10, max_iter: int = 1000,
                seed: int | None = None, tol: float = 1e-4, init_mode: str = "random",
                settle_rel: float = 1e-4, persist: bool = True) -> FitResult:

@@ -22,6 +22,7 @@ from metricwatch.operators.clustering import CentroidModel, catalog_models, mode
 from metricwatch.operators.features import feature_rows
 from metricwatch.operators.group_kmeans import fit_groups, group_costs, score_groups
 from metricwatch.operators.kmeans import fit_kmeans as fit
+from metricwatch.operators.kmeans import refit_kmeans as refit
 from metricwatch.plans.archive_jobs import CLASSIFY_BY_PATH_SQL
 from metricwatch.plans.expected_sql import NORMALS, NUMBER_REGEX, point_scores_sql
 from metricwatch.session import fresh_dir, path_exists
@@ -97,6 +98,31 @@ def train_baseline(spark: SparkSession, data_dir: str, k: int = K, max_iter: int
     return saved.select("cluster", "center", "size", (F.col("cluster") == F.col("normal")).alias("is_normal"))
 
 
+def refresh_model(spark: SparkSession, data_dir: str, model_id: int = SCORING_MODEL, model_path: str | None = None,
+                  report: dict | None = None) -> DataFrame:
+    """Fit a saved model again to the current training table and show how far each of its clusters has moved.
+
+    Starts from the old centres, so that retraining is repeatable.  A missing
+    model and an existing ``model_path`` are refused before the fit; the new
+    model is saved there.  ``report`` receives the distance sums, the number of
+    rounds and the path.
+    """
+    path = model_path or fresh_dir(spark, "model")
+    if path_exists(spark, path):
+        raise FileExistsError(f"model location already exists: {path}")
+    old = catalog_model(spark, data_dir, model_id)
+    new = refit(strict_rows(_points(spark, data_dir)), old)
+    summary = dict(sum_distance=new.sum_distance, sum_squared_distance=new.sum_squared_distance, rounds=new.rounds, path=path)
+    LOG.info("refreshed model %s: %s", model_id, summary)
+    if report is not None:
+        report.update(summary)
+    save_saved(spark, new.model, path)
+    before = spark.createDataFrame(list(zip(old.labels, map(list, old.centers), new.moved)),
+                                   "cluster int, old_center array<double>, moved double")
+    return saved_centres(spark, path).join(before, "cluster").select(
+        "cluster", "old_center", "center", "moved", "size", (F.col("cluster") == F.col("normal")).alias("is_normal"))
+
+
 def k_sweep(spark: SparkSession, data_dir: str, ks: range = range(2, 13), max_iter: int = MAX_ITER,
             parallel_fits: int = 4) -> DataFrame:
     """Fit k-means for every k and report each fit's distance sums and centre count, to choose k.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from metricwatch import METRICS
 from metricwatch.functions.time import floor_time, utc_day
-from metricwatch.operators import features, lateness, quality, records
+from metricwatch.operators import causes, features, lateness, quality, records
 from metricwatch.operators.clustering import CentroidModel, assign_cluster, flag_anomalies
 from metricwatch.plans.model_jobs import catalog_model
 from metricwatch.plans.expected_sql import (HOUR, KNOWN, NORMALS, NUMBER_REGEX, hourly_feature_rows_sql,
@@ -157,6 +157,12 @@ def alert_episodes(spark: SparkSession, data_dir: str, model_id: int = HOURLY_MO
     return quality.alert_episodes(monitor_windows_hourly(spark, data_dir, model_id))
 
 
+def explain_anomalies(spark: SparkSession, data_dir: str, model_id: int = HOURLY_MODEL) -> DataFrame:
+    """For each anomalous hour, the metric and the reading that were furthest off, and whether that reading alone caused it."""
+    return causes.explain_anomalies(monitor_windows_hourly(spark, data_dir, model_id), _readings(spark, data_dir),
+                                    catalog_model(spark, data_dir, model_id))
+
+
 def monitor_drift(spark: SparkSession, data_dir: str, model_id: int = HOURLY_MODEL) -> DataFrame:
     """Per host and UTC day: share of complete hours outside the normal cluster against the training share.
 
@@ -350,6 +356,36 @@ SELECT host, min(window_start) AS episode_start, max(window_end) AS episode_end,
        max(distance) AS peak_distance, list_sort(list_distinct(list(cluster))) AS clusters
 FROM e GROUP BY host, episode"""
 
+_OFF = f"""
+WITH n AS (
+  SELECT ce.center[list_position(m.features, 'cpu')] AS n_cpu, ce.center[list_position(m.features, 'disk')] AS n_disk,
+         ce.center[list_position(m.features, 'net')] AS n_net
+  FROM models m JOIN ({NORMALS}) k USING (model_id) JOIN centroids ce ON ce.model_id = m.model_id AND ce.cluster = k.normal
+  WHERE m.model_id = {HOURLY_MODEL}),
+a AS (
+  SELECT v.host, v.window_start, v.cpu, v.disk, v.net, n.*,
+         CASE WHEN abs(cpu - n_cpu) >= greatest(abs(disk - n_disk), abs(net - n_net)) THEN 'cpu'
+              WHEN abs(disk - n_disk) >= abs(net - n_net) THEN 'disk' ELSE 'net' END AS metric
+  FROM ({MONITOR_WINDOWS_HOURLY_SQL}) v, n WHERE v.status = 'anomaly'),
+e AS (
+  SELECT *, CASE metric WHEN 'cpu' THEN cpu WHEN 'disk' THEN disk ELSE net END AS mean,
+         CASE metric WHEN 'cpu' THEN n_cpu WHEN 'disk' THEN n_disk ELSE n_net END AS expected
+  FROM a),
+o AS (
+  SELECT e.*, r.reading_id, r.ts, r.value, row_number() OVER own AS place, first(r.reading_id) OVER own AS worst
+  FROM e JOIN readings r ON r.host = e.host AND r.type = e.metric AND {HOUR} = e.window_start
+  WHERE r.value IS NOT NULL
+  WINDOW own AS (PARTITION BY e.host, e.window_start ORDER BY abs(r.value - e.expected) DESC, r.ts, r.reading_id))
+SELECT *, avg(value) FILTER (reading_id <> worst) OVER (PARTITION BY host, window_start) AS rest FROM o QUALIFY place = 1"""
+
+_WITHOUT_WORST = "SELECT host, window_start, " + ", ".join(
+    f"CASE WHEN metric = '{m}' THEN rest ELSE {m} END AS {m}" for m in METRICS) + f" FROM ({_OFF})"
+
+EXPLAIN_ANOMALIES_SQL = f"""
+SELECT o.host, o.window_start, o.metric, o.mean, o.expected, o.reading_id, o.ts AS reading_ts, o.value AS reading_value,
+       w.status = 'normal' AS one_off
+FROM ({_OFF}) o JOIN ({verdicts_sql(_WITHOUT_WORST, ["host", "window_start"], HOURLY_MODEL)}) w USING (host, window_start)"""
+
 _TIMED_LINE = ("type || ',' || coalesce(strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '') || ',' || "
                "coalesce(CASE WHEN isnan(value) THEN 'NaN' ELSE CAST(value AS VARCHAR) END, '')")
 

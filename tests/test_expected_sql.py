@@ -24,6 +24,7 @@ CASES = {
     "monitor_windows": (reading_jobs.monitor_windows, reading_jobs.MONITOR_WINDOWS_SQL),
     "anomaly_hours_by_host": (reading_jobs.anomaly_hours_by_host, reading_jobs.ANOMALY_HOURS_BY_HOST_SQL),
     "alert_episodes": (reading_jobs.alert_episodes, reading_jobs.ALERT_EPISODES_SQL),
+    "explain_anomalies": (reading_jobs.explain_anomalies, reading_jobs.EXPLAIN_ANOMALIES_SQL),
     "monitor_drift": (reading_jobs.monitor_drift, reading_jobs.MONITOR_DRIFT_SQL),
     "flag_anomalies": (reading_jobs.flag_anomalies_daily, reading_jobs.FLAG_ANOMALIES_DAILY_SQL),
     "readings_quality_report": (reading_jobs.readings_quality_report, reading_jobs.READINGS_QUALITY_REPORT_SQL),
