@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,80 +16,137 @@ from pyspark.sql import functions as F
 from metricwatch.llm.components import connected_components
 from metricwatch.llm.scratch import Scratch
 
-#: Reference points (a bit each of a 64-bit set), vectors they are picked from, and the most alike two of them may be.
-PIVOTS, PIVOT_SAMPLE, PIVOT_COSINE = 64, 4096, 0.5
-#: A vector is described by its nearest pivots; a pair that shares so many of them is compared.  Of pairs at a cosine
-#: of LINK in 64 dimensions, 98 % do.
-NEAREST, SHARED = 6, 3
+#: Vectors that an index is fitted on, at most about; half of them can become reference points.
+SAMPLE, PROBES = 4096, 1024
 LINK = 0.93
+#: Share of pairs at a cosine of LINK that an index has to find among its probes.
+RECALL = 0.97
+#: Indexes to choose from: numbers of pivots, of nearest pivots that describe a vector, and of those a pair must share.
+PIVOTS, NEAREST, SHARED = (64, 128, 256, 512, 1024, 2048), range(3, 17), range(1, 5)
+#: Comparisons that cost as much as one more entry in a list.
+ENTRY_COST = 100
 #: Vectors of one list that are compared in one go; longer lists are compared block against block.
 BLOCK = 1024
 
 
-def pick_pivots(vectors: np.ndarray) -> np.ndarray:
-    """Up to PIVOTS unit vectors, in the order given, none of which is close to another."""
-    picked: list[np.ndarray] = []
-    for v in vectors / np.linalg.norm(vectors, axis=1, keepdims=True):
-        if len(picked) < PIVOTS and (not picked or np.max(np.array(picked) @ v) < PIVOT_COSINE):
-            picked.append(v)
-    return np.array(picked)
+class Index(NamedTuple):
+    """Unit vectors as pivots, how many of them describe a vector, and how many a pair shares to be compared."""
 
+    pivots: np.ndarray
+    nearest: int
+    shared: int
 
-def describe(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The nearest pivots of each vector, nearest first."""
-    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :min(NEAREST, len(pivots))]
+
+def pick_pivots(unit: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` of the given unit vectors, in their order, no two of which would be linked."""
+    picked = unit[:1]
+    for v in unit[1:]:
+        if len(picked) < most and np.max(picked @ v) < LINK:
+            picked = np.vstack([picked, v])
+    return picked
+
+
+def describe(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
+    """The ``nearest`` pivots of each vector, nearest first."""
+    found = [np.zeros((0, min(nearest, len(pivots))), np.int64)]
+    for start in range(0, len(vectors), BLOCK):
+        far = -(vectors[start:start + BLOCK] @ pivots.T)
+        near = np.argpartition(far, nearest - 1, axis=1)[:, :nearest] if nearest < len(pivots) else np.argsort(far, axis=1)
+        found.append(np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, 1), axis=1, kind="stable"), 1))
+    return np.concatenate(found)
+
+
+def fit_index(sample: np.ndarray, others: float) -> Index:
+    """The cheapest index that finds RECALL of the pairs at a cosine of LINK.
+
+    ``others`` is the number of vectors that one has to be told apart from.
+    Half of the sample gives pivots; every other vector gets partners at a
+    cosine of LINK in random directions, and the shared pivots are counted for
+    partners and for strangers.  More vectors make more pivots and longer
+    descriptions worth their cost, so lists stay short.
+    """
+    rng = np.random.default_rng(0)
+    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    pivots = pick_pivots(unit[:(len(unit) + 1) // 2], max(PIVOTS))
+    probes = unit[len(unit) // 2:][:PROBES]
+    strangers = np.triu(probes @ probes.T < LINK, 1)
+    probes = np.tile(probes, (-(-PROBES // len(probes)), 1))
+    away = rng.normal(size=probes.shape)
+    away -= (away * probes).sum(axis=1, keepdims=True) * probes
+    partners = LINK * probes + np.sqrt(1 - LINK ** 2) * away / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    choices = []
+    for count in sorted({min(n, len(pivots)) for n in PIVOTS}):
+        most = min(max(NEAREST), count)
+        own, theirs = (describe(v, pivots[:count], most) for v in (probes, partners))
+        for nearest in sorted({min(n, count) for n in NEAREST}):
+            a, b = np.zeros((2, len(probes), count), np.float32)
+            np.put_along_axis(a, own[:, :nearest], 1, axis=1)
+            np.put_along_axis(b, theirs[:, :nearest], 1, axis=1)
+            found = (a * b).sum(axis=1)
+            alike = np.bincount((a[:len(strangers)] @ a[:len(strangers)].T)[strangers].astype(int), minlength=nearest + 1)
+            for shared in (n for n in SHARED if n <= nearest):
+                compared = sum(n * comb(i, shared) for i, n in enumerate(alike)) / max(1, alike.sum())
+                recall = float((found >= shared).mean())
+                choices.append((-min(recall, RECALL), ENTRY_COST * comb(nearest, shared) + compared * others, count, nearest, shared))
+    _, _, count, nearest, shared = min(choices)
+    return Index(pivots[:count], nearest, shared)
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def _lowest_shared(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` lowest pivots that two sets have in common, as a set."""
-    rest = common = a & b
-    for _ in range(n):
-        rest = rest & (rest - np.uint64(1))
-    return common ^ rest
+def _list_keys(pivots: np.ndarray) -> np.ndarray:
+    """One number for each row of up to four pivots in ascending order."""
+    return (pivots << 16 * np.arange(pivots.shape[1])).sum(axis=1)
+
+
+def _lowest_common(a: np.ndarray, b: np.ndarray, shared: int) -> np.ndarray:
+    """The list of the ``shared`` lowest pivots that two descriptions in ascending order have in common."""
+    common = (a[:, :, None] == b[:, None, :]).any(axis=2)
+    place = np.cumsum(common, axis=1)
+    return np.where(common & (place <= shared), a << 16 * np.clip(place - 1, 0, 3), 0).sum(axis=1)
 
 
-def inverted_lists(classes: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
-    """``(label, pivots, vec_id, owned)``: every vector in the lists of all SHARED pivots out of its nearest ones.
+def described(classes: DataFrame, indexes: dict[int, Index]) -> DataFrame:
+    """``classes`` with ``near``, the nearest pivots of each vector in ascending order, and ``lists``, its inverted lists.
 
-    ``pivots`` has those for each length of vectors.
+    A vector is in the list of every combination of as many of its nearest
+    pivots as a pair must share.  ``indexes`` has one for each length of vectors.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for mixed in batches:
-            lengths = pc.list_value_length(mixed.column(2)).to_numpy()
+            lengths = pc.list_value_length(mixed.column("embedding")).to_numpy()
             for length in np.unique(lengths).tolist():
                 batch = mixed.filter(pa.array(lengths == length))
-                bits = np.uint64(1) << describe(_vectors(batch.column(2)), pivots[length]).astype(np.uint64)
-                lists = np.stack([bits[:, list(c)].sum(axis=1, dtype=np.uint64)
-                                  for c in combinations(range(bits.shape[1]), min(SHARED, len(pivots[length])))], axis=1)
-                times = lists.shape[1]
-                rows = np.repeat(np.arange(batch.num_rows), times)
-                yield pa.record_batch([batch.column(0).take(pa.array(rows)), pa.array(lists.ravel().view(np.int64)),
-                                       batch.column(1).take(pa.array(rows)),
-                                       pa.array(np.repeat(bits.sum(axis=1, dtype=np.uint64), times).view(np.int64))],
-                                      names=["label", "pivots", "vec_id", "owned"])
+                pivots, nearest, shared = indexes[length]
+                near = np.sort(describe(_vectors(batch.column("embedding")), pivots, nearest), axis=1)
+                lists = np.stack([_list_keys(near[:, list(c)]) for c in combinations(range(near.shape[1]), shared)], axis=1)
+                added = [pa.ListArray.from_arrays(pa.array(np.arange(len(v) + 1, dtype=np.int32) * v.shape[1]), pa.array(v.ravel()))
+                         for v in (near, lists)]
+                yield pa.record_batch([*batch.columns, *added], names=[*batch.schema.names, "near", "lists"])
 
-    return classes.select("label", "vec_id", "embedding") \
-        .mapInArrow(run, "label string, pivots long, vec_id long, owned long")
+    return classes.select("label", "vec_id", "copies", "embedding").mapInArrow(
+        run, "label string, vec_id long, copies long, embedding array<double>, near array<long>, lists array<long>")
 
 
-def compare_lists(members: DataFrame) -> DataFrame:
+def compare_lists(members: DataFrame, shared: dict[int, int]) -> DataFrame:
     """``(vec_id, n, low)``: links of each vector in one list, and the smallest vector it reaches there.
 
     A pair that shares several lists counts in the one of its lowest shared
     pivots only.  Links are counted, not listed, so a crowd of near copies
-    makes no row for each pair.
+    makes no row for each pair.  ``shared`` is the number of pivots that name a
+    list, for each length of vectors.
     """
-    def links(pivots, one_block, ids, owned, copies, side, vectors) -> list[tuple[int, int, int]]:
+    def links(pivots, one_block, ids, near, copies, side, vectors) -> list[tuple[int, int, int]]:
         norms = np.sqrt((vectors * vectors).sum(axis=1))
-        near = (vectors @ vectors.T) / np.outer(norms, norms) >= LINK
-        i, j = np.nonzero(np.triu(near, 1))
-        own = _lowest_shared(owned[i], owned[j], int(pivots).bit_count()) == np.uint64(pivots)
-        # In a comparison of two blocks, pairs inside a block belong to the block's own comparison.
-        own &= (side[i] != side[j]) | one_block
+        linked = np.triu((vectors @ vectors.T) / np.outer(norms, norms) >= LINK, 1)
+        if not one_block:
+            # Pairs inside a block belong to the block's own comparison.
+            linked &= side[:, None] != side
+        i, j = np.nonzero(linked)
+        own = np.concatenate([_lowest_common(near[i[s:s + BLOCK * 64]], near[j[s:s + BLOCK * 64]], shared[vectors.shape[1]]) == pivots
+                              for s in range(0, max(1, len(i)), BLOCK * 64)])
         i, j = i[own], j[own]
         n = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         low, before = ids.copy(), None
@@ -104,13 +163,10 @@ def compare_lists(members: DataFrame) -> DataFrame:
             keys = np.stack([table.column(c).to_numpy() for c in ("list", "pivots", "a", "b")], axis=1)
             cuts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
             ids, copies, side = (table.column(c).to_numpy() for c in ("vec_id", "copies", "side"))
-            owned = table.column("owned").to_numpy().view(np.uint64)
-            embedding = table.column("embedding").combine_chunks()
-            numbers = np.asarray(embedding.flatten(), np.float64)
-            at = np.concatenate([[0], np.cumsum(pc.list_value_length(embedding).to_numpy(), dtype=np.int64)])
-            rows = [row for s, e in zip(cuts[:-1], cuts[1:]) if e - s > 1
-                    for row in links(keys[s, 1].view(np.uint64), keys[s, 2] == keys[s, 3], ids[s:e], owned[s:e],
-                                     copies[s:e], side[s:e], numbers[at[s]:at[e]].reshape(e - s, -1))]
+            near, embedding = (table.column(c).combine_chunks() for c in ("near", "embedding"))
+            rows = [row for s, e in zip(cuts[:-1].tolist(), cuts[1:].tolist()) if e - s > 1
+                    for row in links(keys[s, 1], keys[s, 2] == keys[s, 3], ids[s:e], np.asarray(near[s:e].flatten()).reshape(e - s, -1),
+                                     copies[s:e], side[s:e], _vectors(embedding[s:e]))]
             columns = zip(*rows) if rows else ((), (), ())
             return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["vec_id", "n", "low"])
 
@@ -135,10 +191,10 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     ``embeddings`` has ``vec_id`` (unique), ``embedding`` and ``label``; other
     columns are ignored.  Vectors of one length with equal, non-NULL labels and
     a cosine of LINK or more are linked; every link reported is checked, and pairs that
-    share fewer than SHARED of their NEAREST pivots are missed.  Vectors that
+    share too few of their nearest pivots are missed, about 1 - RECALL of those at LINK.  Vectors that
     are NULL or zero, or hold NULL or non-finite values, link with nothing.
-    Equal vectors are one node with copies.  Each length has pivots of its own,
-    from about PIVOT_SAMPLE vectors picked by a hash; all vectors are indexed.
+    Equal vectors are one node with copies.  Each length has an index of its own,
+    fitted on about SAMPLE vectors picked by a hash; all vectors are indexed.
     """
     spark = embeddings.sparkSession
     scratch = Scratch(spark, "pivots")
@@ -151,28 +207,33 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     sound = F.coalesce(F.col("label").isNotNull()
                        & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
                        & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    sized = vectors.where(sound).select("vec_id", "embedding", F.size("embedding").alias("length"), F.xxhash64("vec_id").alias("hash"))
-    picked = F.pmod("hash", F.lit(1 << 30)) * F.col("count") < F.lit(PIVOT_SAMPLE << 30)
+    sized = vectors.where(sound).select("vec_id", "label", "embedding", F.size("embedding").alias("length"), F.xxhash64("vec_id").alias("hash"))
+    picked = F.pmod("hash", F.lit(1 << 30)) * F.col("count") < F.lit(SAMPLE << 30)
+    # A vector's label has so many vectors, on average over all vectors of a length.
+    counts = sized.groupBy("length", "label").count().groupBy("length").agg(
+        F.sum("count").alias("count"), (F.sum(F.col("count").cast("double") * F.col("count")) / F.sum("count")).alias("others"))
     sample: dict[int, list] = {}
-    for r in sorted(sized.join(F.broadcast(sized.groupBy("length").count()), "length").where(picked).collect(),
-                    key=lambda r: (r.hash, r.vec_id)):
+    others: dict[int, float] = {}
+    for r in sorted(sized.join(F.broadcast(counts), "length").where(picked).collect(), key=lambda r: (r.hash, r.vec_id)):
         sample.setdefault(r.length, []).append(r.embedding)
+        others[r.length] = r.others
     if not sample:
         return alone
-    pivots = {length: pick_pivots(np.array(rows)) for length, rows in sample.items()}
-    classes = scratch.save(vectors.where(sound).groupBy("label", "embedding")
-                           .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    lists = inverted_lists(classes, pivots)
+    indexes = {length: fit_index(np.array(rows), others[length]) for length, rows in sample.items()}
+    classes = scratch.save(described(vectors.where(sound).groupBy("label", "embedding")
+                                     .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), indexes))
+    lists = classes.select("label", "vec_id", F.explode("lists").alias("pivots"))
     sizes = lists.groupBy("label", "pivots").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("size")) \
         .where("size > 1").drop("size")
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
     placed = (lists.join(sizes, ["label", "pivots"]).withColumn("side", block)
               .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-              .select(F.xxhash64("label").alias("list"), "pivots", "vec_id", "owned", "side",
+              .select(F.xxhash64("label").alias("list"), "pivots", "vec_id", "side",
                       F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))
-              .join(classes.select("vec_id", "copies", "embedding"), "vec_id"))
+              .join(classes.select("vec_id", "copies", "near", "embedding"), "vec_id"))
     key = ["list", "pivots", "a", "b"]
-    links = scratch.save(compare_lists(placed.repartition(*key).sortWithinPartitions(*key)))
+    links = scratch.save(compare_lists(placed.repartition(*key).sortWithinPartitions(*key),
+                                        {length: index.shared for length, index in indexes.items()}))
     counts = links.groupBy("vec_id").agg(F.sum("n").alias("n"))
     groups = connected_components(links, "vec_id", "low")
     known = (classes.select("label", "embedding", "vec_id", "copies").join(counts, "vec_id", "left")

@@ -67,3 +67,40 @@ def test_vectors_of_every_length_are_compared(spark):
     found = pivots.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
     got = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
     assert all(got[100 + i] == (1, 100 + i - i % 2) for i in range(10)) and len(got) == 40
+
+
+def partners_at(vectors, cosines, rng):
+    away = rng.normal(size=vectors.shape)
+    away -= (away * vectors).sum(axis=1, keepdims=True) * vectors
+    return cosines * vectors + np.sqrt(1 - cosines ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+
+
+def compared_and_found(index, vectors, partners):
+    """Strangers that share a list with a vector, on average, and the share of partners that do."""
+    a, b = (np.zeros((len(v), len(index.pivots)), np.float32) for v in (vectors, partners))
+    for bits, v in ((a, vectors), (b, partners)):
+        np.put_along_axis(bits, pivots.describe(v, index.pivots, index.nearest), 1, axis=1)
+    return (a[:500] @ a.T >= index.shared).mean(), ((a * b).sum(axis=1) >= index.shared).mean()
+
+
+def test_lists_grow_far_slower_than_the_table():
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(8000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    partners = partners_at(vectors, 0.931, rng)
+    compared = []
+    for others in (10_000, 250_000):
+        share, found = compared_and_found(pivots.fit_index(vectors[:4096], others), vectors[4096:], partners[4096:])
+        assert found > 0.95
+        compared.append(share * others)
+    assert compared[1] < 5 * compared[0] and compared[1] < 0.005 * 250_000
+
+
+def test_vectors_that_are_all_alike_are_told_apart():
+    rng = np.random.default_rng(11)
+    vectors = 0.7 ** 0.5 * np.eye(64)[0] + 0.3 ** 0.5 * rng.normal(size=(8000, 64)) / 8
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert 0.65 < (vectors[:500] @ vectors[500:1000].T).mean() < 0.75
+    index = pivots.fit_index(vectors[:4096], 250_000)
+    share, found = compared_and_found(index, vectors[4096:], partners_at(vectors, 0.931, rng)[4096:])
+    assert found > 0.9 and share < 0.05
