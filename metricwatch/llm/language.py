@@ -34,8 +34,8 @@ class LanguageModel(NamedTuple):
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters, in lower case."""
-    return [w for w in _WORDS(text.lower()) if w[0].isalpha()]
+    """Runs of letters, in lower case; number signs such as a half may stand among them, but not alone."""
+    return [w for w in _WORDS(text.lower()) if w[0].isalpha() or any(map(str.isalpha, w))]
 
 
 def grams_of(word: str, n: int) -> list[str]:

@@ -13,6 +13,8 @@ from metricwatch.llm.scratch import Scratch
 WORD = r"[^\x20\x09-\x0D]+"
 #: A source is repeated at most so often.
 MOST_PASSES = 2
+#: Average documents whose words are left to the knapsack: first so many, then more if the budget is not met.
+LEFT_TO_KNAPSACK = (4, 16, 64)
 #: Documents of one length that are ranked in one group.
 RANKED_TOGETHER = 10_000
 
@@ -44,14 +46,26 @@ def fit_budget(lengths: list[int], counts: list[int], budget: int, seed: int = 4
     and the shorter lengths make up for it, so rare lengths are taken as often
     as common ones.  About four documents' words are left to a bounded
     knapsack, which finds the nearest sum that the other documents can reach.
+    Where that falls short of the budget, more documents' words are left to it.
     """
-    words = sum(length * n for length, n in zip(lengths, counts))
-    if budget >= words:
+    if budget >= sum(length * n for length, n in zip(lengths, counts)):
         return list(counts)
+    tries = []
+    for left_over in LEFT_TO_KNAPSACK:
+        taken = _draw_and_fill(lengths, counts, budget, left_over, seed)
+        tries.append((budget - sum(length * n for length, n in zip(lengths, taken)), left_over, taken))
+        if tries[-1][0] == 0:
+            break
+    return min(tries)[2]
+
+
+def _draw_and_fill(lengths: list[int], counts: list[int], budget: int, left_over: int, seed: int) -> list[int]:
+    """Draw even shares of all but ``left_over`` documents' words of the budget and fill the rest by a knapsack."""
+    words = sum(length * n for length, n in zip(lengths, counts))
     draw = random.Random(seed)
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
     taken = [0] * len(lengths)
-    spare = min(budget, 4 * words // sum(counts))
+    spare = min(budget, left_over * words // sum(counts))
     left, rest = budget - spare, words
     for i in order:
         share = int(counts[i] * left / rest + draw.random())

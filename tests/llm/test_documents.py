@@ -3,10 +3,12 @@
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from metricwatch.llm import bpe, components, language, mixing, simhash, toxicity, winnowing
@@ -51,6 +53,19 @@ def simple_groups(links, nodes):
     return low
 
 
+def test_fingerprints_match_the_definition(spark):
+    rng = random.Random(3)
+    texts = {i: " ".join(rng.choices(["A", "b", "Ünï", "É", "x\x1cy", "c\t", "漢字"], k=rng.randint(0, 12))) for i in range(40)} | TEXTS
+    got = {r.doc_id: r.fingerprint for r in simhash.near_duplicates(documents(spark, texts)).collect()}
+    for doc_id, text in texts.items():
+        lower = "".join(c.lower() if c.isascii() else c for c in text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert got[doc_id] == f"{bits:016x}"
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = {r.doc_id: r for r in simhash.near_duplicates(documents(spark)).collect()}
     assert set(got) == set(TEXTS)
@@ -88,10 +103,11 @@ def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(words[lang], k=8)), lang) for i in range(80) for lang in [("en", "de")[i % 2]]]
     model = language.train(spark.createDataFrame(rows[:60], "doc_id long, text string, lang string"))
-    test = spark.createDataFrame([(r[0], r[1]) for r in rows[60:]] + [(90, None), (91, "12 !"), (92, "katzen")], "doc_id long, text string")
+    test = spark.createDataFrame([(r[0], r[1]) for r in rows[60:]] + [(90, None), (91, "12 ½ !"), (92, "katzen"), (93, "½hund")],
+                                 "doc_id long, text string")
     got = {r.doc_id: r for r in language.identify_languages(test, model).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows[60:])
-    assert got[90].lang_pred == got[91].lang_pred == "und" and got[92].lang_pred == "de"
+    assert got[90].lang_pred == got[91].lang_pred == "und" and got[92].lang_pred == got[93].lang_pred == "de"
     empty = language.train(documents(spark, {}))
     assert {r.lang_pred for r in language.identify_languages(test, empty).collect()} == {"und"}
 
@@ -121,7 +137,8 @@ def test_budgets_are_shared_and_fitted():
         budget = rng.randint(0, sum(a * b for a, b in zip(lengths, counts)))
         taken = mixing.fit_budget(lengths, counts, budget)
         total = sum(a * b for a, b in zip(lengths, taken))
-        assert all(0 <= t <= n for t, n in zip(taken, counts)) and budget - max(lengths) <= total <= budget
+        sums = {sum(a * b for a, b in zip(lengths, some)) for some in itertools.product(*(range(n + 1) for n in counts))}
+        assert all(0 <= t <= n for t, n in zip(taken, counts)) and total == max(s for s in sums if s <= budget)
 
 
 def test_rare_lengths_are_taken_as_often_as_common_ones():
