@@ -150,6 +150,11 @@ def archive_candidates(lines: DataFrame, match_on: str = "name") -> DataFrame:
     return classify_by_path(scan_metric_archive(lines), match_on).where(F.col("raw_value").isNotNull())
 
 
+def finite_candidates(candidates: DataFrame) -> DataFrame:
+    """Candidates whose value reads as a finite number by the feeds' number grammar (``1.5d`` and ``.5`` do not)."""
+    return candidates.where(is_number(F.col("raw_value")) & is_finite(F.col("raw_value").try_cast("double")))
+
+
 def profile_archive(files: DataFrame, lines: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Files considered overall and per metric, and scanned records per metric.
 

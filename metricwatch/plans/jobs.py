@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from metricwatch import METRICS
-from metricwatch.functions.metrics import is_finite
 from metricwatch.operators import clustering, series
 from metricwatch.operators.clustering import CentroidModel
 from metricwatch.operators.features import default_slide
@@ -43,7 +42,7 @@ def archive_to_model(spark: SparkSession, lines: DataFrame, files: DataFrame, tr
     profile = [r.asDict() for r in series.profile_archive(files, lines).collect()]
     candidates = series.archive_candidates(lines)
     if numeric_only:
-        candidates = candidates.where(is_finite(candidates["raw_value"].try_cast("double")))
+        candidates = series.finite_candidates(candidates)
     sample = series.sample_exact(candidates, n, seed)
     write_text_rows(series.training_rows(sample).orderBy("pos"), training_path)
     points = read_feature_csv(spark, training_path, METRICS)

@@ -8,6 +8,7 @@ import pytest
 from metricwatch.operators.causes import explain_anomalies
 from metricwatch.operators.clustering import CentroidModel
 from metricwatch.operators.kmeans import refit_kmeans
+from metricwatch.operators.series import finite_candidates
 from metricwatch.plans import model_jobs, reading_jobs
 
 MODEL = CentroidModel(("net", "cpu", "disk"), (0, 1), ((30.0, 10.0, 20.0), (90.0, 90.0, 90.0)), (5, 2)).with_normal()
@@ -33,6 +34,21 @@ def test_the_reading_behind_an_anomaly_is_named(spark):
                    (0, "net", 900.0, 30.0, 920, 900.0, False)]
 
 
+def test_only_plain_finite_numbers_are_drawn_for_training(spark):
+    texts = ["1", "-2.5", "3e2", "1.5d", ".5", "5.", "NaN", "Infinity", "1e999", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "raw_value string")
+    assert [r.raw_value for r in finite_candidates(rows).collect()] == ["1", "-2.5", "3e2"]
+
+
+def test_k_sweep_reports_every_k(spark, scratch):
+    values = np.array([float(i // 10 * 100 + i % 3) for i in range(40)])
+    spark.createDataFrame([(i, v, v, v) for i, v in enumerate(values.tolist())], "point_id long, cpu double, disk double, net double") \
+        .write.parquet(f"{scratch}/training_points.parquet")
+    rows = model_jobs.k_sweep(spark, scratch, range(2, 5)).orderBy("k").collect()
+    assert [r.k for r in rows] == [2, 3, 4] and all(2 <= r.n_centers <= r.k and r.converged for r in rows)
+    assert all(0 < r.sum_squared_distance < 3 * len(values) * values.var() for r in rows)
+
+
 def test_refit_matches_plain_rounds(spark):
     rng = np.random.default_rng(4)
     points = np.concatenate([rng.normal(c, 3, size=(n, 3)) for c, n in ((10, 60), (50, 90), (80, 30))])
