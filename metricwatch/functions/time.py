@@ -31,6 +31,12 @@ def utc_text(col: Column, pattern: str = "yyyy-MM-dd HH:mm:ss", session_zone: st
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), col.cast("timestamp_ntz")), pattern)
 
 
+def read_utc(text: Column) -> Column:
+    """The instant that ``yyyy-MM-dd HH:mm:ss`` text names in UTC; NULL for any other text and for days that don't exist."""
+    exact = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), text)
+    return utc_instant(exact.try_cast("timestamp_ntz"))
+
+
 def utc_instant(naive: Column) -> Column:
     """Read a zone-less timestamp as UTC.
 

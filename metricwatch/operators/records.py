@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from metricwatch import METRICS
 from metricwatch.functions.metrics import is_known_metric, is_unknown_metric
-from metricwatch.functions.time import utc_text
+from metricwatch.functions.time import read_utc, utc_text
 from metricwatch.functions.text import comma_fields, is_number, lenient_number, plain_decimal, strip_blanks
 
 # Substrings that tag an archive file with a metric, tested case-sensitively in
@@ -80,6 +80,29 @@ def parse_metric_lines(df: DataFrame, line_col: str = "line", default: float = 0
             .drop("__parts"))
 
 
+def parse_timed_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Read timed feed lines ``type,yyyy-MM-dd HH:mm:ss,value`` (UTC); every line is kept.
+
+    Adds ``type`` as written, ``ts`` and ``value``, each NULL where the line
+    has no such field or it cannot be read.  Further fields are ignored, and
+    double quotes around a whole field are removed.
+    """
+    parts = F.transform(comma_fields(F.col(line_col)), lambda part: F.regexp_replace(part, r'(?s)^"(.*)"\z', "$1"))
+    number = strip_blanks(F.get("__parts", 2))
+    return (df.withColumn("__parts", parts)
+            .withColumn("type", F.get("__parts", 0))
+            .withColumn("ts", read_utc(F.get("__parts", 1)))
+            .withColumn("value", F.when(is_number(number), number.try_cast("double")))
+            .drop("__parts"))
+
+
+def invalid_timed_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Quarantine of the timed feed: lines whose time (``bad_time``) or else value (``bad_value``) cannot be read."""
+    read = parse_timed_lines(df, line_col)
+    reason = F.when(F.col("ts").isNull(), F.lit("bad_time")).when(F.col("value").isNull(), F.lit("bad_value"))
+    return read.select(*df.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def line_reason(line_col: str = "line"):
     """``bad_arity``, ``bad_value`` or NULL for a valid ``type,value`` line."""
     parts = comma_fields(F.col(line_col))

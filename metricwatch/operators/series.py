@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from metricwatch import METRICS
 from metricwatch.functions.metrics import is_finite
 from metricwatch.functions.text import is_number
-from metricwatch.functions.time import utc_instant
+from metricwatch.functions.time import read_utc
 from metricwatch.operators.records import classify_by_path, csv_field, extract_value_field, file_name
 
 # Which file of a host folder holds each metric's ordered series.
@@ -51,10 +51,10 @@ def archive_readings(lines: DataFrame) -> DataFrame:
     """
     scanned = lines.where(archive_file_filter() & (F.col("line_no") > 0) & (F.length("line") > 0)) \
         .select("file_path", csv_field("line", 0).alias("time"), csv_field("line", 1).alias("number"))
-    timed = scanned.where(F.col("time").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z") & is_number(F.col("number")))
+    timed = scanned.where(is_number(F.col("number")))
     read = classify_by_path(timed, "name").select(
         F.substring_index("file_path", "/", 1).alias("host"), "type",
-        utc_instant(F.col("time").try_cast("timestamp_ntz")).alias("ts"), F.col("number").try_cast("double").alias("value"))
+        read_utc(F.col("time")).alias("ts"), F.col("number").try_cast("double").alias("value"))
     return read.where(F.col("ts").isNotNull() & is_finite(F.col("value")))
 
 

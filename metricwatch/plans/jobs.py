@@ -15,12 +15,14 @@ from metricwatch.operators import clustering, series
 from metricwatch.operators.clustering import CentroidModel
 from metricwatch.operators.features import default_slide
 from metricwatch.operators.kmeans import fit_kmeans
+from metricwatch.operators.records import invalid_timed_lines, parse_timed_lines
 from metricwatch.plans.reading_jobs import window_verdicts
 from metricwatch.session import path_exists
-from metricwatch.sources.feeds import stream_metric_csv, stream_text_lines
+from metricwatch.sources.feeds import number_lines, stream_metric_csv, stream_text_lines
 from metricwatch.sources.models import load_model, save_model
 from metricwatch.sources.training import read_feature_csv, write_text_rows
 from metricwatch.streaming import monitors
+from metricwatch.streaming.rollup import roll_up_feed
 from metricwatch.streaming.sink import AlertHook
 
 
@@ -76,6 +78,37 @@ def monitor_feed_running(spark: SparkSession, feed_root: str, model_path: str, v
                                     on_alert=on_alert)
 
 
+def monitor_feed_windows(spark: SparkSession, feed_root: str, model_path: str, verdict_path: str, checkpoint: str,
+                         seconds: int = 3, watermark: str = "10 minutes") -> StreamingQuery:
+    """Window monitor on timed feed folders: a verdict per host and closed window of ``seconds``.
+
+    ``monitors.alert_on_verdicts`` calls an alert hook for the anomalies among
+    them, and ``quarantine_timed_lines`` collects the lines that it cannot read.
+    """
+    model = load_model(spark, model_path)
+    return monitors.monitor_windows_live(parse_timed_lines(stream_text_lines(spark, feed_root)), model, verdict_path, checkpoint,
+                                         f"{seconds} seconds", f"{default_slide(seconds)} seconds", watermark)
+
+
+def quarantine_timed_lines(spark: SparkSession, feed_root: str, quarantine_path: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Collect the lines of timed feed folders whose time or value cannot be read, with the reason."""
+    lines = stream_text_lines(spark, feed_root).drop("file_block_start", "file_path")
+    return monitors.copy_stream(invalid_timed_lines(lines), quarantine_path, checkpoint, trigger)
+
+
+def archive_feed(spark: SparkSession, feed_root: str, archive_root: str, store_path: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Roll timed feed folders up into the metric archive, one line per five minutes.
+
+    A reading is known by its file's name and its place in it, so a file that
+    lands again under its own name counts once.
+    """
+    return roll_up_feed(stream_text_lines(spark, feed_root), archive_root, store_path, checkpoint,
+                        ids=("feed", "file_name", "line_no"), read=lambda batch: parse_timed_lines(number_lines(batch)),
+                        trigger=trigger)
+
+
 def monitor_windows(readings: DataFrame, model: CentroidModel, seconds: int = 3, slide: int | None = None,
                     keys=("host",)) -> DataFrame:
     """Event-time window verdicts of a table: windows of ``seconds`` sliding by ``seconds - 2`` by default."""
