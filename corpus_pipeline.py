@@ -35,7 +35,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix."""
-    return bpe.encode_texts(docs, os.environ.get("TOKENIZER_DIR")).select("doc_id", "ids")
+    return bpe.encode_texts(docs, os.environ.get("TOKENIZER_DIR"), decode=False)
 
 
 STAGES = [

@@ -143,8 +143,8 @@ def _worker_codec(tokens: tuple[bytes, ...]) -> ByteBpe:
     return ByteBpe(list(tokens))
 
 
-def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, rank_file: str = RANK_FILE) -> DataFrame:
-    """``(doc_id, ids, decoded)``: the token ids of every whole text and the bytes they decode to.
+def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, rank_file: str = RANK_FILE, decode: bool = True) -> DataFrame:
+    """``(doc_id, ids, decoded)``: the token ids of every whole text and, with ``decode``, the bytes they decode to.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A NULL
     or empty text has no ids and decodes to no bytes.  Repeated rows are
@@ -152,22 +152,26 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, rank_file: s
     TOKENIZER_DIR on the driver; the vocabulary, of fixed size, is sent to the
     executors, so they need no access to that folder.
     """
-    return _per_text(docs, tokenizer_dir, rank_file, {"ids": ("array<int>", pa.list_(pa.int32())),
-                                                      "decoded": ("binary", pa.binary())},
-                     lambda ids, data: (ids, data))
+    columns = {"ids": ("array<int>", pa.list_(pa.int32()))}
+    if not decode:
+        return _per_text(docs, tokenizer_dir, rank_file, columns, lambda ids, _: (ids,))
+    return _per_text(docs, tokenizer_dir, rank_file, {**columns, "decoded": ("binary", pa.binary())},
+                     lambda ids, codec: (ids, codec.decode(ids)))
+
+
+def _digests(ids: np.ndarray, codec: ByteBpe) -> tuple[int, str, str]:
+    return len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(), sha256(codec.decode(ids)).hexdigest()
 
 
 def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None, rank_file: str = RANK_FILE) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: digests of what ``encode_texts`` returns."""
     return _per_text(docs, tokenizer_dir, rank_file, {"n_tokens": ("long", pa.int64()),
                                                       "ids_sha256": ("string", pa.string()),
-                                                      "decoded_sha256": ("string", pa.string())},
-                     lambda ids, data: (len(ids), sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
-                                        sha256(data).hexdigest()))
+                                                      "decoded_sha256": ("string", pa.string())}, _digests)
 
 
 def _per_text(docs: DataFrame, tokenizer_dir: str | None, rank_file: str, columns: dict[str, tuple[str, pa.DataType]],
-              result: Callable[[np.ndarray, bytes], tuple]) -> DataFrame:
+              result: Callable[[np.ndarray, ByteBpe], tuple]) -> DataFrame:
     tokens = tuple(read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], rank_file)))
     sent = docs.sparkSession.sparkContext.broadcast(tokens)
 
@@ -176,7 +180,7 @@ def _per_text(docs: DataFrame, tokenizer_dir: str | None, rank_file: str, column
         for batch in batches:
             for part in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
                 encoded = codec.encode([text or "" for text in part.column(1).to_pylist()])
-                rows = [result(ids, codec.decode(ids)) for ids in encoded]
+                rows = [result(ids, codec) for ids in encoded]
                 yield pa.record_batch([part.column(0), *(pa.array(values, kind) for values, (_, kind)
                                                          in zip(zip(*rows), columns.values()))],
                                       names=["doc_id", *columns])
