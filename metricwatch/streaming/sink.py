@@ -76,9 +76,11 @@ class SlotTable:
         span = F.floor(F.unix_seconds(self.slot[0]) / self.SPAN_SECONDS)
         sums = sums.withColumn("span", span).withColumn("batch_id", F.lit(int(batch_id))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            (sums.hint("rebalance", "span").write.partitionBy("span", "batch_id").mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").parquet(self.path))
             spans = [row.span for row in sums.select("span").distinct().collect()]
+            # Every span has a folder, and making folders takes longer than filling them; so all cores share them.
+            tasks = max(1, min(len(spans), sums.sparkSession.sparkContext.defaultParallelism))
+            (sums.repartition(tasks, "span").write.partitionBy("span", "batch_id").mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").parquet(self.path))
         finally:
             sums.unpersist()
         if not spans:
