@@ -51,7 +51,7 @@ def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: st
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Settings for the streams started inside; a stream keeps the settings that it started with."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
@@ -177,7 +177,7 @@ def window_means_live(readings: DataFrame, out_path: str, checkpoint: str, lengt
     rows = (kept.groupBy(*keys, "type", w).agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n"))
             .select(*keys, "type", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "mean", "n"))
-    with _session_settings(readings.sparkSession, CURRENT_WATERMARK):
+    with session_settings(readings.sparkSession, CURRENT_WATERMARK):
         return copy_stream(rows, out_path, checkpoint, trigger)
 
 
@@ -195,7 +195,7 @@ def monitor_windows_live(readings: DataFrame, model: CentroidModel, verdict_path
     kept = kept.where(_timed_metric(metrics))
     rows = (kept.groupBy(*keys, w).agg(*metric_columns("type", "value", metrics))
             .select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *metrics))
-    with _session_settings(readings.sparkSession, CURRENT_WATERMARK):
+    with session_settings(readings.sparkSession, CURRENT_WATERMARK):
         return copy_stream(flag_anomalies(rows, model, metrics), verdict_path, checkpoint, trigger)
 
 
