@@ -25,6 +25,8 @@ from metricwatch.session import fresh_dir
 STEPS_TOGETHER = 2
 #: Different values of a group, at most, that its first centres are fitted to.
 START_VALUES = 1000
+#: The models of up to so many groups are sent to every executor, so a step shuffles no points, only partial means.
+SENT_GROUPS = 50_000
 
 
 def _join_groups(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,9 +44,10 @@ def _label(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
             .withColumn("cluster", F.expr("cast(array_position(_squares, squared) - 1 AS int)")).drop("_squares"))
 
 
-def _move(points: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str], k: int) -> DataFrame:
+def _move(points: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str], k: int, send: bool) -> DataFrame:
     """One step: the means and sizes of the points nearest to each centre."""
-    labelled = _label(_join_groups(points, models.select(*keys, "centres"), keys), features, k)
+    models = models.select(*keys, "centres")
+    labelled = _label(_join_groups(points, F.broadcast(models) if send else models, keys), features, k)
     means = labelled.groupBy(*keys, "cluster").agg(*(F.avg(f).alias(f) for f in features), F.count("*").alias("size"))
     return means.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("cluster", *features, "size"))).alias("centres"))
 
@@ -99,12 +102,15 @@ def fit_groups(df: DataFrame, keys: Sequence[str], features: Sequence[str] = MET
     points = df.select(*keys, *(F.col(f).cast("double").alias(f) for f in features)).persist(StorageLevel.MEMORY_AND_DISK)
     root = fresh_dir(df.sparkSession, "group-steps")
     try:
-        now, steps = _first_centres(points, keys, features, k, seed, max_iter), 0
+        starts = fresh_dir(df.sparkSession, "group-starts")
+        _first_centres(points, keys, features, k, seed, max_iter).write.parquet(starts)
+        now, steps = df.sparkSession.read.parquet(starts), 0
+        send = now.count() <= SENT_GROUPS
         while True:
             ahead = min(STEPS_TOGETHER, max_iter - steps)
             for _ in range(ahead - 1):
-                now = _move(points, now, keys, features, k)
-            moved = _move(points, now, keys, features, k).withColumnRenamed("centres", "moved")
+                now = _move(points, now, keys, features, k, send)
+            moved = _move(points, now, keys, features, k, send).withColumnRenamed("centres", "moved")
             steps += ahead
             _join_groups(now, moved, keys).withColumn("converged", _settled(features, rel)) \
                 .write.parquet(f"{root}/iterations={steps}")
