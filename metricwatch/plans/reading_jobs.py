@@ -8,8 +8,6 @@ streaming monitors in ``metricwatch.streaming`` do the same on live folders.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,22 +72,23 @@ def export_timed_feeds(spark: SparkSession, data_dir: str, out_root: str | None
 
     The folders (``host=<h>/feed=<metric>/``) hold exactly the feed format, so
     the timed monitor's fixed schema reads them and takes the host from the
-    path.  The format has no room for ids: equal lines of a folder are counted
-    on both sides, any difference fails the job, and each line read back then
-    gets the ids of the readings it renders.  Returns ``(feed, reading_id, line)``.
+    path.  The format has no room for ids, so each line read back gets the ids
+    of the readings it renders.  Equal lines of a folder are counted on both
+    sides in the same pass, and any difference fails the job.  Returns
+    ``(feed, reading_id, line)``.
     """
     root = out_root or fresh_dir(spark, "timed-feeds")
     kept = records.filter_known_metrics(_readings(spark, data_dir))
     rendered = records.format_timed_lines(kept).select("host", F.col("type").alias("feed"), "reading_id", "line")
     write_feed_folders(rendered, root, folder_cols=("host", "feed"), order_col=None)
     keys = ["host", "feed", "line"]
-    written = read_feed_folders(spark, root).select(*keys)
-    both = written.withColumn("n", F.lit(1)).unionByName(rendered.select(*keys).withColumn("n", F.lit(-1)))
-    if not both.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0").isEmpty():
-        raise RuntimeError(f"feed folders at {root} do not hold the rendered lines")
-    lines, source = written.distinct().alias("w"), rendered.alias("r")
-    same = reduce(and_, (F.col(f"w.{key}").eqNullSafe(F.col(f"r.{key}")) for key in keys))
-    return lines.join(source, same).select("w.feed", "r.reading_id", "w.line")
+    written = read_feed_folders(spark, root).select(*keys, F.lit(None).alias("reading"))
+    both = written.unionByName(rendered.select(*keys, F.struct("reading_id").alias("reading")))
+    lines = both.repartition(*keys).groupBy(*keys).agg(F.collect_list("reading").alias("readings"), F.count(F.lit(1)).alias("n"))
+    same = F.col("n") == 2 * F.size("readings")
+    wrong = F.raise_error(F.lit(f"feed folders at {root} do not hold the rendered lines"))
+    return lines.select("feed", F.explode(F.when(same, F.col("readings")).otherwise(wrong)).alias("reading"), "line") \
+        .select("feed", "reading.reading_id", "line")
 
 
 # --- means -----------------------------------------------------------------------------
