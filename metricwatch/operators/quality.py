@@ -21,18 +21,23 @@ def readings_quality_report(readings: DataFrame, metrics: Sequence[str] = METRIC
     Repeats are rows minus distinct ``reading_id``; a redelivered file repeats
     its ids.  ``count_distinct`` per host is exact and is planned as two
     aggregations on (host, id) then host, so no id set is held per group.
+    Rows are dealt by id before that: ids hardly repeat within a part of the
+    input, so sums by id there would only fill the memory of its task.
     """
     v = F.col("value")
     late = F.col("ts").isNotNull() & (
         F.col("arrived_at") > F.col("ts") + F.expr(f"INTERVAL {int(late_after_seconds)} SECONDS"))
-    return (readings.groupBy("host")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count(F.when(is_unknown_metric(F.col("type"), metrics), 1)).alias("n_unknown_type"),
-                 F.count(F.when(F.col("ts").isNull(), 1)).alias("n_null_ts"),
-                 F.count(F.when(v.isNull(), 1)).alias("n_null_value"),
-                 F.count(F.when(v.isNotNull() & (F.isnan(v) | (F.abs(v) == float("inf"))), 1)).alias("n_nonfinite"),
-                 F.count_distinct("reading_id").alias("__ids"),
-                 F.count(F.when(late, 1)).alias("n_late"))
+    faults = {"n_unknown_type": is_unknown_metric(F.col("type"), metrics),
+              "n_null_ts": F.col("ts").isNull(),
+              "n_null_value": v.isNull(),
+              "n_nonfinite": v.isNotNull() & (F.isnan(v) | (F.abs(v) == float("inf"))),
+              "n_late": late}
+    dealt = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = readings.select("host", "reading_id", *(fault.alias(name) for name, fault in faults.items())) \
+        .repartition(dealt, "host", "reading_id")
+    return (marked.groupBy("host")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("reading_id").alias("__ids"),
+                 *(F.count_if(name).alias(name) for name in faults))
             .select("host", "n_rows", "n_unknown_type", "n_null_ts", "n_null_value", "n_nonfinite",
                     (F.col("n_rows") - F.col("__ids")).alias("n_repeated"), "n_late"))
 
