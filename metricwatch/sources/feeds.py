@@ -5,6 +5,10 @@ holds one host's lines of one metric; ``host`` and ``feed`` come from the path
 (partition discovery), the file name and its modification time (the arrival
 time) from the file metadata.  The untimed feed holds ``type,value`` lines, the
 timed feed ``type,timestamp,value`` CSV lines read with a fixed schema.
+
+A feed of very many small files can be landed as bundles instead: Parquet files
+that each hold the lines of many feed files (``BUNDLE``).  Opening a file takes
+far longer than reading a dozen lines.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ from metricwatch.schemas import TIMED_LINE
 
 _PARTS = [T.StructField("host", T.StringType()), T.StructField("feed", T.StringType())]
 
+#: Columns of a bundle.  The lines of one feed file follow one another, in order, within one bundle.
+BUNDLE = T.StructType([*_PARTS, T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
+                       T.StructField("line", T.StringType())])
+
 
 #: Files that are older than the newest one by more than this are not read; a running query remembers younger ones.
 #: Pass another ``maxFileAge`` in ``options`` to read older files, or to remember fewer.
@@ -36,13 +44,20 @@ def _stream(spark: SparkSession, max_files_per_trigger: int | None, options: dic
 
 
 def stream_text_lines(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                      options: dict | None = None) -> DataFrame:
+                      options: dict | None = None, bundled: bool = False) -> DataFrame:
     """Untimed feed: every line of every newly landed file, in arrival order.
 
     Columns ``host, feed, file_name, arrived_at, file_path, file_block_start,
     line``.  Line positions are numbered per micro-batch by ``number_lines``
     (a streaming plan cannot number rows itself).
+
+    With ``bundled``, the files under ``root`` are bundles, and the columns
+    describe the feed files in them.
     """
+    if bundled:
+        lines = _stream(spark, max_files_per_trigger, options).schema(BUNDLE).parquet(root)
+        return lines.select("host", "feed", "file_name", "arrived_at", F.concat_ws("/", "host", "feed", "file_name").alias("file_path"),
+                            F.col("_metadata.file_block_start").alias("file_block_start"), "line")
     schema = T.StructType([T.StructField("value", T.StringType()), *_PARTS])
     df = _stream(spark, max_files_per_trigger, options).schema(schema).text(root)
     return df.select("host", "feed", F.col("_metadata.file_name").alias("file_name"),

@@ -1,9 +1,11 @@
 """Reading raw archive files and writing feed folders and training lines."""
 
+import datetime as dt
 import os
 
 from metricwatch.sources.archive import list_files, read_text_lines
-from metricwatch.sources.feeds import number_lines, read_feed_folders, write_feed_folders
+from metricwatch.sources.feeds import BUNDLE, number_lines, read_feed_folders, stream_text_lines, write_feed_folders
+from metricwatch.streaming.sink import BatchSink, read_batches
 from metricwatch.sources.training import training_lines
 
 
@@ -53,6 +55,19 @@ def test_number_lines_within_a_batch(spark, scratch):
     assert got == sorted([(f"a.csv:{i}", i) for i in range(4)] + [(f"b.csv:{i}", i) for i in range(2)])
 
 
+def test_bundled_files_keep_their_names_and_line_numbers(spark, scratch):
+    root, out, checkpoint = (os.path.join(scratch, name) for name in ("bundles", "out", "checkpoint"))
+    at = dt.datetime(2024, 3, 4, 1, 2, 3, tzinfo=dt.timezone.utc)
+    files = {("h1", "f", "a.csv"): 4, ("h1", "f", "b.csv"): 2, ("h2", "f", "a.csv"): 3}
+    rows = [(*file, at, f"line {n}") for file, count in files.items() for n in range(count)]
+    spark.createDataFrame(rows, BUNDLE).coalesce(1).write.parquet(root)
+    lines = stream_text_lines(spark, root, bundled=True)
+    lines.writeStream.foreachBatch(BatchSink(out, number_lines)).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start().awaitTermination()
+    got = sorted((r.host, r.feed, r.file_name, r.arrived_at.timestamp(), r.line, r.line_no) for r in read_batches(spark, out).collect())
+    assert got == sorted((*file, at.timestamp(), f"line {n}", n) for file, count in files.items() for n in range(count))
+
+
 def test_training_lines_use_plain_decimals(spark):
     df = spark.createDataFrame([(33.48, 36.44, 202.91), (20.0, 96.97, 547457001.0)], "cpu double, disk double, net double")
     assert sorted(r["line"] for r in training_lines(df).collect()) == ["20.0,96.97,547457001.0", "33.48,36.44,202.91"]
