@@ -79,7 +79,9 @@ def write_archive_lines(lines: DataFrame, root: str) -> None:
             revise_file(files, f"{base}/{path}", map(itemgetter(1), group))
             yield pa.record_batch([pa.array([path])], names=["file_path"])
 
-    written = (lines.select("file_path", "line").repartition("file_path").sortWithinPartitions("file_path", "line")
+    # Few lines can revise many long files, so the tasks follow the cores and not the size of the lines.
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    written = (lines.select("file_path", "line").repartition(tasks, "file_path").sortWithinPartitions("file_path", "line")
                .mapInArrow(write, "file_path string"))
     written.write.format("noop").mode("overwrite").save()
 

@@ -9,6 +9,7 @@ from metricwatch.plans import jobs
 from metricwatch.sources.archive import read_text_lines
 from metricwatch.sources.models import save_model
 from metricwatch.streaming import monitors
+from metricwatch.streaming.rollup import write_archive_lines
 from metricwatch.streaming.sink import AlertTable
 
 ONCE = {"availableNow": True}
@@ -74,3 +75,18 @@ def test_window_monitor_job_alerts_on_raw_feed_files(spark, scratch):
     assert got == [("03", 91.0, 1), ("04", 91.0, 1), ("05", 91.0, 1)]
     _run(jobs.quarantine_timed_lines(spark, feed, bad, bad + "-ckpt", ONCE))
     assert [(r["line"], r["reason"]) for r in spark.read.parquet(bad).collect()] == [("cpu,soon,1", "bad_time")]
+
+
+def test_all_cores_share_the_files_that_few_lines_revise(spark, scratch):
+    context = spark.sparkContext
+    lines = spark.createDataFrame([(f"h{n}/cpu.csv", "2024-03-04 00:00:00,1") for n in range(40)], "file_path string, line string")
+    context.setJobGroup("revise", "revise archive files")
+    try:
+        write_archive_lines(lines, os.path.join(scratch, "archive"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("revise") for stage in tracker.getJobInfo(job).stageIds]
+    last = max((stage for stage in stages if stage), key=lambda stage: stage.stageId)
+    assert last.numTasks == context.defaultParallelism
+    assert len(os.listdir(os.path.join(scratch, "archive"))) == 40
